@@ -212,3 +212,84 @@ fx_open AS """ + _opening("fx", "cid, person_id", "0") + """
 SELECT cid AS cohort_definition_id, person_id AS subject_id, era_start AS cohort_start_date,
        era_end AS cohort_end_date
 FROM """ + _eras("fx", "cid, person_id", "0"))
+
+
+NEW_USER_CTES = """
+, nu_spec(cid, class_id, other) AS (
+  VALUES (967, 1004, 21), (968, 1001, 22), (968, 1002, 22), (966, 1001, 23), (965, 1002, 24)),
+nu_cand AS (
+  SELECT CAST(s.cid AS BIGINT) AS cohort_definition_id, e.person_id, e.drug_exposure_id,
+         e.start_date AS index_date, e.period_start, e.period_end, s.other
+  FROM entry_events e JOIN nu_spec s ON s.class_id = e.class_id
+),
+eligible_dx AS (
+  SELECT dx.person_id, dx.d FROM dx JOIN person p ON p.person_id = dx.person_id
+  WHERE p.gender_concept_id = 8532 AND year(dx.d) - p.year_of_birth >= 50
+),
+nu_scored AS (
+  SELECT c.*, CAST(
+      (CASE WHEN EXISTS (SELECT 1 FROM eligible_dx x WHERE x.person_id = c.person_id
+                           AND x.d BETWEEN c.period_start AND c.index_date) THEN 1 ELSE 0 END)
+    + (CASE WHEN NOT EXISTS (
+         SELECT 1 FROM condition_occurrence f WHERE f.person_id = c.person_id
+           AND f.condition_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 2)
+           AND f.condition_start_date BETWEEN c.period_start AND c.index_date) THEN 2 ELSE 0 END)
+    + (CASE WHEN NOT EXISTS (
+         SELECT 1 FROM cur o WHERE o.person_id = c.person_id
+           AND o.drug_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = c.other)
+           AND o.drug_exposure_start_date BETWEEN c.period_start AND c.index_date) THEN 4 ELSE 0 END)
+    AS INTEGER) AS inclusion_mask
+  FROM nu_cand c
+),
+nu_first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY cohort_definition_id, person_id
+                                 ORDER BY index_date, drug_exposure_id) AS rn FROM nu_scored)
+  WHERE rn = 1
+),
+nu_era_spec(cid, codeset_id, gap) AS (VALUES (967, 14, 210), (968, 17, 395), (966, 11, 395), (965, 12, 395)),
+nu_rx AS (
+  SELECT d.drug_exposure_id AS rid, d.person_id, CAST(k.cid AS BIGINT) AS cid, k.gap,
+         d.drug_exposure_start_date AS s,
+         CASE WHEN d.drug_exposure_end_date IS NOT NULL
+                   AND d.drug_exposure_end_date >= d.drug_exposure_start_date
+                THEN d.drug_exposure_end_date
+              WHEN d.days_supply > 0 THEN d.drug_exposure_start_date + d.days_supply
+              ELSE d.drug_exposure_start_date + 1 END AS e
+  FROM cur d JOIN nu_era_spec k
+    ON d.drug_concept_id IN (SELECT concept_id FROM codesets c WHERE c.codeset_id = k.codeset_id)
+    OR d.drug_source_concept_id IN (SELECT concept_id FROM codesets c WHERE c.codeset_id = k.codeset_id)
+),
+nu_rx_open AS """ + _opening("nu_rx", "person_id, cid", "y.gap") + """,
+nu_eras AS """ + _eras("nu_rx", "person_id, cid", "gap") + """,
+new_users AS (
+  SELECT m.cohort_definition_id, m.person_id AS subject_id, m.index_date AS cohort_start_date,
+         CASE WHEN r.era_end IS NULL OR m.period_end < r.era_end THEN m.period_end ELSE r.era_end END
+           AS cohort_end_date
+  FROM nu_first m
+  LEFT JOIN nu_eras r ON r.person_id = m.person_id AND r.cid = m.cohort_definition_id
+       AND r.era_start <= m.index_date AND m.index_date <= r.era_end
+  WHERE m.inclusion_mask = 7
+)
+"""
+
+INCLUSION_RULE_MASKS_SQL = _with(NEW_USER_CTES + """
+SELECT cohort_definition_id, person_id, drug_exposure_id, index_date, inclusion_mask FROM nu_first""")
+
+NEW_USER_COHORTS_SQL = _with(NEW_USER_CTES + "SELECT * FROM new_users")
+
+BEST_EVENT_PER_PERSON_SQL = _with(NEW_USER_CTES + """
+SELECT cohort_definition_id, person_id, drug_exposure_id, index_date, inclusion_mask,
+       CAST(bit_count(inclusion_mask) AS INTEGER) AS rules_passed
+FROM (SELECT *, row_number() OVER (PARTITION BY cohort_definition_id, person_id
+        ORDER BY bit_count(inclusion_mask) DESC, inclusion_mask, index_date, drug_exposure_id) AS rn
+      FROM nu_scored) WHERE rn = 1""")
+
+INCLUSION_RULE_STATISTICS_SQL = _with(NEW_USER_CTES + """
+, rules(rule_id) AS (VALUES (0), (1), (2))
+SELECT m.cohort_definition_id, CAST(r.rule_id AS INTEGER) AS rule_id,
+       CAST(sum(CASE WHEN (m.inclusion_mask >> r.rule_id) & 1 = 1 THEN 1 ELSE 0 END) AS BIGINT) AS pass_count,
+       CAST(sum(CASE WHEN m.inclusion_mask = 7 - (1 << r.rule_id) THEN 1 ELSE 0 END) AS BIGINT) AS gain_count,
+       CAST(count(*) AS BIGINT) AS base_count,
+       CAST(sum(CASE WHEN m.inclusion_mask = 7 THEN 1 ELSE 0 END) AS BIGINT) AS final_count
+FROM nu_first m, rules r GROUP BY ALL""")
