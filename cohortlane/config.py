@@ -91,7 +91,7 @@ class StudyConfig:
     caliper_sd: float = 0.2
     max_ratio: int = 1
     cv_folds: int = 10
-    reg_grid: tuple[float, ...] = (0.0005, 0.002, 0.008, 0.03)
+    reg_grid: tuple[float, ...] = (0.0002, 0.001, 0.004, 0.016)
     min_controls_for_calibration: int = 5
     follow_up_probs: tuple[float, ...] = (0.0, 0.10, 0.25, 0.50, 0.75, 0.90, 1.0)
 

@@ -124,11 +124,25 @@ def count_through(queries: DataFrame, events: DataFrame, keys: Sequence[str], qu
 
 def count_between(queries: DataFrame, events: DataFrame, keys: Sequence[str], lo: str, hi: str,
                   event_date: str, out: str = "n") -> DataFrame:
-    """For each distinct (keys, lo, hi): events with lo <= date <= hi, by two running counts."""
+    """For each distinct (keys, lo, hi): events with lo <= date <= hi.
+
+    Events are counted per key and day and merged with both window edges into
+    one per-key timeline; a single running count, read just before ``lo`` and
+    just after ``hi``, gives every window's count.  Returns (keys, lo, hi, out).
+    """
     keys = list(keys)
-    upper = count_through(queries, events, keys, hi, event_date, strict=False, out="_hi")
-    lower = count_through(queries, events, keys, lo, event_date, strict=True, out="_lo")
-    pairs = queries.select(*keys, lo, hi).distinct()
-    return (pairs.join(upper, [*keys, hi], "left").join(lower, [*keys, lo], "left")
-            .select(*keys, lo, hi,
-                    (F.coalesce("_hi", F.lit(0)) - F.coalesce("_lo", F.lit(0))).cast("long").alias(out)))
+    q = queries.select(*keys, lo, hi).distinct()
+    lo_rows = q.select(*keys, F.col(lo).alias("_d"), F.lit(0).alias("_f"), lo, hi,
+                       F.lit(0).cast("long").alias("_n"))
+    hi_rows = q.select(*keys, F.col(hi).alias("_d"), F.lit(2).alias("_f"), lo, hi,
+                       F.lit(0).cast("long").alias("_n"))
+    e = (events.groupBy(*keys, F.col(event_date).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+         .select(*keys, "_d", F.lit(1).alias("_f"), F.lit(None).cast(q.schema[lo].dataType).alias(lo),
+                 F.lit(None).cast(q.schema[hi].dataType).alias(hi), "_n"))
+    w = (Window.partitionBy(*keys).orderBy("_d", "_f")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = lo_rows.unionByName(hi_rows).unionByName(e).withColumn("_c", F.sum("_n").over(w))
+    return (running.filter(F.col("_f") != 1)
+            .groupBy(*keys, lo, hi)
+            .agg((F.max(F.when(F.col("_f") == 2, F.col("_c")))
+                  - F.max(F.when(F.col("_f") == 0, F.col("_c")))).cast("long").alias(out)))

@@ -215,3 +215,197 @@ def discontinuations(spark: SparkSession, location: str) -> DataFrame:
 
 def fracture_after_discontinuation(spark: SparkSession, location: str) -> DataFrame:
     return shared_study(spark, location).post_stop_fractures
+
+
+# ---------------------------------------------------------------- characterization
+
+def treated_demographics(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).demographics
+
+
+def enriched_prescriptions(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).enriched
+
+
+def monthly_utilization(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).monthly
+
+
+def population_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).funnel
+
+
+def fracture_history_covariates(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).fracture_history
+
+
+def long_term_drug_use_covariate(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).long_term_use
+
+
+def prior_conditions(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).prior_conditions
+
+
+def baseline_covariates(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).covariates
+
+
+def covariate_prevalence(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).prevalence
+
+
+# ---------------------------------------------------------------- estimation
+
+def settings_ingest(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).settings
+
+
+def control_catalog(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).catalog.select(
+        "target_cohort_id", "comparator_cohort_id", "outcome_id", "outcome_name", "true_effect_size")
+
+
+def comparison_grid(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).grid
+
+
+def study_population(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).population
+
+
+def propensity_model(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).scores
+
+
+def propensity_coefficients(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).coefficients
+
+
+def score_trimming(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.estimation import trim_by_score
+    return trim_by_score(shared_study(spark, location).scores)
+
+
+def score_stratification(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).strata
+
+
+def score_matching(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).matched
+
+
+def cox_outcome_model(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).cox
+
+
+def covariate_balance(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).balance
+
+
+def preference_score_density(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.estimation import preference_density
+    return preference_density(shared_study(spark, location).scores)
+
+
+def kaplan_meier_curves(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).km
+
+
+def adjusted_survival_curves(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).adjusted_km
+
+
+def survival_table(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.survival import survival_table as table
+    s = shared_study(spark, location)
+    return table(s.km, s.population)
+
+
+def calibrated_p_values(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).calibrated_p
+
+
+def calibrated_intervals(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).calibrated_ci
+
+
+def attrition_table(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).attrition
+
+
+def exposure_date_ranges(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.estimation import exposure_date_ranges as ranges
+    return ranges(shared_study(spark, location).persons)
+
+
+def follow_up_distribution(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.estimation import follow_up_distribution as dist
+    s = shared_study(spark, location)
+    return dist(s.population, s.grid, s.cfg.follow_up_probs)
+
+
+def approx_follow_up_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.estimation import approx_follow_up_quantiles as approx
+    return approx(shared_study(spark, location).population)
+
+
+# ---------------------------------------------------------------- results
+
+def main_results(spark: SparkSession, location: str) -> DataFrame:
+    return shared_study(spark, location).main
+
+
+def blinded_results(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import blinded_results as blind
+    return blind(shared_study(spark, location).main)
+
+
+def power_table(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import power_table as power
+    return power(shared_study(spark, location).main)
+
+
+def control_coverage(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import control_coverage as coverage
+    s = shared_study(spark, location)
+    return coverage(s.main, s.catalog)
+
+
+def effect_summary(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import effect_summary as summary
+    s = shared_study(spark, location)
+    return summary(s.main, s.cfg.min_cell_count)
+
+
+def balance_export(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import balance_export as export
+    s = shared_study(spark, location)
+    return export(s.balance, s.arm_sizes, s.cfg.min_cell_count)
+
+
+def result_dimensions(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import result_dimensions as dims
+    s = shared_study(spark, location)
+    return dims(s.cdm.comparison, s.cdm.negative_control, s.cohort_names)
+
+
+def available_comparisons(spark: SparkSession, location: str) -> DataFrame:
+    """Comparisons that involve the oral bisphosphonate new-user cohort in either arm."""
+    from cohortlane.operators.results import available_comparisons as available
+    return available(shared_study(spark, location).cdm.comparison, [966])
+
+
+def small_cell_suppression(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import suppressed_counts
+    s = shared_study(spark, location)
+    counts = s.cohort_counts.select("cohort_definition_id", "cohort_entries", "cohort_subjects")
+    return suppressed_counts(counts, ["cohort_entries", "cohort_subjects"], s.cfg.min_cell_count)
+
+
+def table_one(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.results import table_one as t1
+    s = shared_study(spark, location)
+    families = [("Gender", 1), ("Age group", 3), ("Race", 4), ("Ethnicity", 5),
+                ("Condition groups in the prior year", 210), ("Drug groups in the prior year", 410)]
+    return t1(s.balance, s.cdm.concept, families)

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlane.config import DEFAULT_STUDY, StudyConfig
+from cohortlane.operators import calibration as Cal
 from cohortlane.operators import cohorts as C
+from cohortlane.operators import estimation as E
+from cohortlane.operators import features as F_
+from cohortlane.operators import results as R
+from cohortlane.operators import survival as S
 from cohortlane.operators import pathways as P
 from cohortlane.operators import therapy as T
 from cohortlane.operators.vocabulary import resolve_concept_sets
@@ -256,3 +261,146 @@ class Study:
     def post_stop_fractures(self) -> DataFrame:
         return T.fracture_after_discontinuation(
             self.stops, self.condition_events(self.cfg.post_stop_fracture_codeset), self.cfg)
+
+    # ------------------------------------------------------------------ characterization
+    @cached_property
+    def demographics(self) -> DataFrame:
+        return F_.treated_demographics(self.cdm.person, self.periods, self.ledger, self.cfg)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return F_.enriched_prescriptions(self.ledger, self.demographics)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        ids = self.cdm.drug_class.select(F.col("ledger_cohort_id").alias("cohort_definition_id"))
+        return F_.monthly_utilization(self.enriched, ids, self.cfg)
+
+    @cached_property
+    def funnel(self) -> DataFrame:
+        dx = self.condition_events(self.cfg.diagnosis_codeset).select("person_id", "event_date")
+        return F_.population_funnel(self.spark, self.cdm.person, dx, self.cfg)
+
+    @cached_property
+    def fracture_history(self) -> DataFrame:
+        groups = self._frame(self.cfg.fracture_group_codesets(), "group long, codeset_id long")
+        members = self.resolved.join(F.broadcast(groups), "codeset_id").select("group", "concept_id")
+        return F_.fracture_history_covariates(self.new_users, self.cdm.condition_occurrence, members, self.cfg)
+
+    @cached_property
+    def long_term_use(self) -> DataFrame:
+        rx = (self.current_drugs
+              .join(F.broadcast(self.members(self.cfg.steroid_codeset).select(
+                  F.col("concept_id").alias("drug_concept_id"))), "drug_concept_id")
+              .select("person_id", F.col("drug_exposure_start_date").alias("start"),
+                      C.exposure_end().alias("end")))
+        return F_.long_term_drug_use(self.new_users, rx, self.cfg)
+
+    @cached_property
+    def prior_conditions(self) -> DataFrame:
+        return F_.prior_conditions(self.target, self.cdm.condition_occurrence, self.cdm.concept,
+                                   self.cdm.concept_ancestor)
+
+    @cached_property
+    def excluded(self) -> DataFrame:
+        return F_.excluded_concepts(self.cdm.comparison, self.cdm.concept_ancestor)
+
+    @cached_property
+    def covariates(self) -> DataFrame:
+        return materialize(F_.baseline_covariates(
+            self.new_users, self.cdm.person, self.cdm.condition_occurrence, self.current_drugs,
+            self.cdm.concept_ancestor, self.excluded))
+
+    @cached_property
+    def prevalence(self) -> DataFrame:
+        return F_.covariate_prevalence(self.covariates, self.new_users)
+
+    # ------------------------------------------------------------------ estimation
+    @cached_property
+    def settings(self) -> DataFrame:
+        return E.settings_ingest(self.cdm.comparison)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return E.control_catalog(self.cdm.negative_control)
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return materialize(E.comparison_grid(self.settings, self.catalog, self.cfg.analysis_id))
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return materialize(E.comparison_persons(self.settings, self.new_users))
+
+    @cached_property
+    def outcome_stats(self) -> DataFrame:
+        outcomes = self.fracture_outcomes.unionByName(self.negative_control_outcomes)
+        return materialize(E.outcome_stats(self.persons, self.grid, E.outcome_events(outcomes)))
+
+    @cached_property
+    def population(self) -> DataFrame:
+        return materialize(E.study_population(self.persons, self.grid, self.outcome_stats))
+
+    @cached_property
+    def attrition(self) -> DataFrame:
+        return E.attrition(self.persons, self.new_users, self.grid, self.outcome_stats, self.population,
+                           self.cfg.min_cell_count)
+
+    @cached_property
+    def _propensity(self):
+        feats = E.propensity_features(self.persons, self.covariates)
+        scores, coefs = E.fit_propensity(self.spark, feats, self.cfg)
+        return materialize(scores), materialize(coefs)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self._propensity[0]
+
+    @cached_property
+    def coefficients(self) -> DataFrame:
+        return E.ranked_coefficients(self._propensity[1], self.cdm.concept)
+
+    @cached_property
+    def strata(self) -> DataFrame:
+        return materialize(E.stratify(self.scores, self.cfg.strata_count))
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return E.match_on_score(self.scores, self.cfg.caliper_sd)
+
+    @cached_property
+    def cox(self) -> DataFrame:
+        return materialize(E.complete_grid(E.cox_outcome_model(self.population), self.grid))
+
+    @cached_property
+    def calibrated_p(self) -> DataFrame:
+        controls = self.grid.filter(~F.col("outcome_of_interest"))
+        return Cal.calibrate_p(self.cox, controls, self.cfg.min_controls_for_calibration)
+
+    @cached_property
+    def calibrated_ci(self) -> DataFrame:
+        return Cal.calibrate_intervals(self.cox, self.grid, self.cfg.min_controls_for_calibration)
+
+    @cached_property
+    def balance(self) -> DataFrame:
+        return materialize(E.covariate_balance(self.strata, self.persons, self.covariates))
+
+    @cached_property
+    def arm_sizes(self) -> DataFrame:
+        return self.persons.groupBy("target_cohort_id", "comparator_cohort_id").agg(
+            F.count_if(F.col("treatment") == 1).alias("n_target"),
+            F.count_if(F.col("treatment") == 0).alias("n_comparator"))
+
+    @cached_property
+    def km(self) -> DataFrame:
+        return materialize(S.kaplan_meier(self.population))
+
+    @cached_property
+    def adjusted_km(self) -> DataFrame:
+        return S.adjusted_kaplan_meier(self.population, S.stratum_weights(self.population, self.strata))
+
+    @cached_property
+    def main(self) -> DataFrame:
+        return materialize(R.main_results(self.cox, self.calibrated_p, self.calibrated_ci,
+                                          self.cfg.database_id, self.cfg.analysis_id,
+                                          self.cfg.min_cell_count))
