@@ -409,3 +409,38 @@ def table_one(spark: SparkSession, location: str) -> DataFrame:
     families = [("Gender", 1), ("Age group", 3), ("Race", 4), ("Ethnicity", 5),
                 ("Condition groups in the prior year", 210), ("Drug groups in the prior year", 410)]
     return t1(s.balance, s.cdm.concept, families)
+
+
+# ---------------------------------------------------------------- stages and runs
+
+def pathway_analysis(spark: SparkSession, location: str) -> DataFrame:
+    """Labelled path counts of all target cohorts (the pathway stage's main result)."""
+    return shared_study(spark, location).labelled_paths
+
+
+def persistence_analysis(spark: SparkSession, location: str) -> DataFrame:
+    """First-line persistence by class and stratum (the persistence stage's main summary)."""
+    s = shared_study(spark, location)
+    return T.persistence_summary(s.episodes, s.cfg)
+
+
+def comparative_effect_study(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard ratios with calibration for every comparison and outcome (unsuppressed)."""
+    s = shared_study(spark, location)
+    return (s.cox.join(s.calibrated_p.select("target_cohort_id", "comparator_cohort_id", "outcome_id",
+                                             "calibrated_p"),
+                       ["target_cohort_id", "comparator_cohort_id", "outcome_id"], "left")
+            .join(s.calibrated_ci, ["target_cohort_id", "comparator_cohort_id", "outcome_id"], "left"))
+
+
+def result_export(spark: SparkSession, location: str) -> DataFrame:
+    """The shareable main results, small counts suppressed."""
+    return shared_study(spark, location).main
+
+
+def study_run(spark: SparkSession, location: str) -> DataFrame:
+    """Run every stage into a fresh run folder; returns the tables written with their row counts."""
+    from cohortlane.plans.stages import run_study
+    from cohortlane.sources.writers import run_folder
+    return run_study(spark, location, run_folder(spark, "study-run"),
+                     study=shared_study(spark, location))
