@@ -361,24 +361,10 @@ COX_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outcome_id long
               "se_log_rr double, p double")
 
 
-def _cox_fit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Cox partial likelihood with Breslow ties for one binary regressor, from per-day counts.
-
-    Input rows: (time, treatment, n, d): persons leaving at ``time`` and events
-    among them.  Newton steps on beta; null when an arm has no event or the fit
-    does not converge.
-    """
-    key = pdf.iloc[0][["target_cohort_id", "comparator_cohort_id", "outcome_id"]]
-    out = {"target_cohort_id": int(key.iloc[0]), "comparator_cohort_id": int(key.iloc[1]),
-           "outcome_id": int(key.iloc[2]), "log_rr": None, "se_log_rr": None, "p": None}
-    wide = pdf.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
-                           fill_value=0).sort_index()
-    n1 = wide["n"][1].to_numpy(float) if 1 in wide["n"] else np.zeros(len(wide))
-    n0 = wide["n"][0].to_numpy(float) if 0 in wide["n"] else np.zeros(len(wide))
-    d1 = wide["d"][1].to_numpy(float) if 1 in wide["d"] else np.zeros(len(wide))
-    d0 = wide["d"][0].to_numpy(float) if 0 in wide["d"] else np.zeros(len(wide))
+def _cox_beta(n1, n0, d1, d0):
+    """(beta, se) of the Breslow partial likelihood for one binary regressor, or None."""
     if d1.sum() == 0 or d0.sum() == 0:
-        return pd.DataFrame([out])
+        return None
     r1 = np.cumsum(n1[::-1])[::-1]  # at risk: persons whose time is >= t
     r0 = np.cumsum(n0[::-1])[::-1]
     d = d1 + d0
@@ -391,21 +377,36 @@ def _cox_fit(pdf: pd.DataFrame) -> pd.DataFrame:
         score = float(np.sum(d1 - d * p))
         info = float(np.sum(d * p * (1 - p)))
         if info <= 0 or not np.isfinite(info):
-            return pd.DataFrame([out])
-        step = score / info
-        step = max(min(step, 5.0), -5.0)
+            return None
+        step = max(min(score / info, 5.0), -5.0)
         beta += step
         if abs(step) < 1e-9:
             e = math.exp(beta)
             p = r1 * e / (r1 * e + r0)
             info = float(np.sum(d * p * (1 - p)))
             if abs(beta) > 20 or info <= 0:
-                return pd.DataFrame([out])
-            se = 1.0 / math.sqrt(info)
-            out["log_rr"], out["se_log_rr"] = beta, se
-            out["p"] = math.erfc(abs(beta / se) / math.sqrt(2.0))
-            return pd.DataFrame([out])
-    return pd.DataFrame([out])
+                return None
+            return beta, 1.0 / math.sqrt(info)
+    return None
+
+
+def _cox_fitter(keys: list[str]):
+    """Per group of per-day counts (time, treatment, n, d): log hazard ratio, SE and Wald p."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = {k: pdf[k].iloc[0] for k in keys}
+        out.update({"log_rr": None, "se_log_rr": None, "p": None})
+        wide = pdf.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
+                               fill_value=0).sort_index()
+
+        def arr(v, arm):
+            return wide[v][arm].to_numpy(float) if arm in wide[v] else np.zeros(len(wide))
+        fit = _cox_beta(arr("n", 1), arr("n", 0), arr("d", 1), arr("d", 0))
+        if fit is not None:
+            beta, se = fit
+            out.update({"log_rr": beta, "se_log_rr": se,
+                        "p": math.erfc(abs(beta / se) / math.sqrt(2.0))})
+        return pd.DataFrame([out])
+    return run
 
 
 def cox_outcome_model(population: DataFrame) -> DataFrame:
@@ -416,7 +417,7 @@ def cox_outcome_model(population: DataFrame) -> DataFrame:
     """
     per_day = population.groupBy(*MODEL, "treatment", F.col("survival_time").alias("time")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome_count") > 0).alias("d"))
-    fits = per_day.groupBy(*MODEL).applyInPandas(_cox_fit, COX_SCHEMA)
+    fits = per_day.groupBy(*MODEL).applyInPandas(_cox_fitter(MODEL), COX_SCHEMA)
     t, c = F.col("treatment") == 1, F.col("treatment") == 0
     ev = F.col("outcome_count") > 0
     counts = population.groupBy(*MODEL).agg(
@@ -444,6 +445,48 @@ def complete_grid(model_rows: DataFrame, grid: DataFrame) -> DataFrame:
                         for c in model_rows.columns])
 
 
+def age_subgroup(population: DataFrame, person: DataFrame, min_age: int = 75) -> DataFrame:
+    """Subgroup level per comparison person: 1 when aged ``min_age`` or more at index, else 0."""
+    p = person.select(F.col("person_id").alias("subject_id"), "year_of_birth")
+    return (population.select(*PAIR, "subject_id", "index_date").distinct().join(p, "subject_id")
+            .select(*PAIR, "subject_id",
+                    F.when(F.year("index_date") - F.col("year_of_birth") >= min_age, 1).otherwise(0)
+                    .cast("int").alias("level")))
+
+
+SUBGROUP_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outcome_id long, level int, "
+                   "log_rr double, se_log_rr double, p double")
+
+
+def subgroup_interactions(population: DataFrame, levels: DataFrame, subgroup: str) -> DataFrame:
+    """Ratio of hazard ratios between subgroup levels 1 and 0, per comparison and outcome.
+
+    Each level gets its own Cox fit on per-day counts; the interaction is
+    exp(b1 - b0) with SE sqrt(se1^2 + se0^2) and a two-sided normal p-value.
+    """
+    pop = population.join(levels, PAIR + ["subject_id"])
+    per_day = pop.groupBy(*MODEL, "level", "treatment", F.col("survival_time").alias("time")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome_count") > 0).alias("d"))
+    fits = per_day.groupBy(*MODEL, "level").applyInPandas(_cox_fitter(MODEL + ["level"]), SUBGROUP_SCHEMA)
+    counts = pop.groupBy(*MODEL).agg(
+        *[F.count_if((F.col("level") == lv) & (F.col("treatment") == arm)).cast("long").alias(name)
+          for lv, arm, name in ((1, 1, "target_subgroup_subjects"), (1, 0, "comparator_subgroup_subjects"),
+                                (0, 1, "target_other_subjects"), (0, 0, "comparator_other_subjects"))])
+    f1 = fits.filter("level = 1").select(*MODEL, F.col("log_rr").alias("b1"), F.col("se_log_rr").alias("s1"))
+    f0 = fits.filter("level = 0").select(*MODEL, F.col("log_rr").alias("b0"), F.col("se_log_rr").alias("s0"))
+    d = F.col("b1") - F.col("b0")
+    se = F.sqrt(F.col("s1") * F.col("s1") + F.col("s0") * F.col("s0"))
+    z = d / se
+    return (counts.join(f1, MODEL, "left").join(f0, MODEL, "left")
+            .select(*MODEL, F.lit(subgroup).alias("subgroup"),
+                    F.exp(d).alias("rrr"), F.exp(d - F.lit(Z_975) * se).alias("ci95_lb"),
+                    F.exp(d + F.lit(Z_975) * se).alias("ci95_ub"),
+                    (F.lit(2.0) * F.least(_normal_cdf(z), F.lit(1.0) - _normal_cdf(z))).alias("p"),
+                    d.alias("log_rrr"), se.alias("se_log_rrr"),
+                    "target_subgroup_subjects", "comparator_subgroup_subjects",
+                    "target_other_subjects", "comparator_other_subjects"))
+
+
 def _normal_cdf(x):
     """Standard normal CDF as a column expression (Abramowitz-Stegun 7.1.26 erf, |error| < 1.5e-7)."""
     z = x / F.lit(math.sqrt(2.0))

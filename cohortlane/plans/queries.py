@@ -444,3 +444,29 @@ def study_run(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.sources.writers import run_folder
     return run_study(spark, location, run_folder(spark, "study-run"),
                      study=shared_study(spark, location))
+
+
+# ---------------------------------------------------------------- ingest and profiles
+
+def cdm_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Rows per clinical table and validation reason (valid, unknown person or concept, bad dates)."""
+    from cohortlane.sources.validation import validate_cdm, validation_report
+    return validation_report(validate_cdm(spark, location))
+
+
+def approx_concept_prevalence(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.approx import concept_prevalence
+    s = shared_study(spark, location)
+    return concept_prevalence(s.cdm.condition_occurrence, s.current_drugs, s.cdm.procedure_occurrence)
+
+
+def approx_monthly_active_users(spark: SparkSession, location: str) -> DataFrame:
+    from cohortlane.operators.approx import monthly_active_users
+    return monthly_active_users(shared_study(spark, location).qualifying)
+
+
+def subgroup_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard-ratio interaction between persons aged 75+ at index and younger ones."""
+    from cohortlane.operators.estimation import age_subgroup, subgroup_interactions as interactions
+    s = shared_study(spark, location)
+    return interactions(s.population, age_subgroup(s.population, s.cdm.person, 75), "age_75_plus")

@@ -25,13 +25,18 @@ def replace_partitions(df: DataFrame, path: str, key: str, ids: Iterable[int]) -
     with no rows gets an empty partition so that its old rows disappear.
     """
     ids = sorted({int(i) for i in ids})
-    (df.filter(F.col(key).isin(ids)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
-    present = {int(r[0]) for r in df.filter(F.col(key).isin(ids)).select(key).distinct().collect()}
-    empty = df.limit(0).drop(key)
-    for i in ids:
-        if i not in present:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{key}={i}")
+    rows = df.filter(F.col(key).isin(ids)).persist()
+    try:
+        present = {int(r[0]) for r in rows.select(key).distinct().collect()}
+        if present:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(key).parquet(path))
+        empty = rows.limit(0).drop(key)
+        for i in ids:
+            if i not in present:
+                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{key}={i}")
+    finally:
+        rows.unpersist()
 
 
 def write_csv(df: DataFrame, path: str) -> None:
