@@ -51,7 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     to memory and disk, which keeps reuse cheap but not failure-proof.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # A reliable checkpoint computes its input once for the job and once more for the
+        # files unless the input is cached, so cache it for the duration of the write.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
