@@ -194,7 +194,7 @@ SELECT u.c, po.person_id, po.procedure_date, po.procedure_date
 FROM procedure_occurrence po JOIN under u ON u.d = po.procedure_concept_id
 """
 
-FRACTURE_OUTCOME_COHORTS_SQL = _with("""
+FRACTURE_CTES = """
 , spec(cohort_definition_id, codeset_id) AS (VALUES (443, 2), (984, 3), (985, 4), (986, 5), (987, 6)),
 fx AS (
   SELECT CAST(s.cohort_definition_id AS BIGINT) AS cid, c.person_id, c.condition_occurrence_id AS rid,
@@ -208,11 +208,26 @@ fx AS (
   WHERE EXISTS (SELECT 1 FROM periods p WHERE p.person_id = c.person_id
                   AND p.ps <= c.condition_start_date AND c.condition_start_date <= p.pe)
 ),
-fx_open AS """ + _opening("fx", "cid, person_id", "0") + """
-SELECT cid AS cohort_definition_id, person_id AS subject_id, era_start AS cohort_start_date,
-       era_end AS cohort_end_date
-FROM """ + _eras("fx", "cid, person_id", "0"))
+fx_open AS """ + _opening("fx", "cid, person_id", "0") + """,
+fracture_outcomes AS (
+  SELECT cid AS cohort_definition_id, person_id AS subject_id, era_start AS cohort_start_date,
+         era_end AS cohort_end_date
+  FROM """ + _eras("fx", "cid, person_id", "0") + """
+),
+nc_roots AS (SELECT DISTINCT outcome_concept_id AS c FROM negative_control),
+nc_under AS (SELECT r.c, ca.descendant_concept_id AS d FROM nc_roots r
+             JOIN concept_ancestor ca ON ca.ancestor_concept_id = r.c),
+nc_outcomes AS (
+  SELECT u.c AS cohort_definition_id, co.person_id AS subject_id,
+         co.condition_start_date AS cohort_start_date, co.condition_start_date AS cohort_end_date
+  FROM condition_occurrence co JOIN nc_under u ON u.d = co.condition_concept_id
+  UNION ALL
+  SELECT u.c, po.person_id, po.procedure_date, po.procedure_date
+  FROM procedure_occurrence po JOIN nc_under u ON u.d = po.procedure_concept_id
+)
+"""
 
+FRACTURE_OUTCOME_COHORTS_SQL = _with(FRACTURE_CTES + "SELECT * FROM fracture_outcomes")
 
 NEW_USER_CTES = """
 , nu_spec(cid, class_id, other) AS (
