@@ -127,8 +127,64 @@ def study_population(persons: DataFrame, grid: DataFrame, stats: DataFrame) -> D
                          surv.cast("int").alias("survival_time"))
 
 
+def model_day_counts(persons: DataFrame, grid: DataFrame, stats: DataFrame,
+                     strata: DataFrame | None = None) -> DataFrame:
+    """Per (model, arm[, stratum], day): persons whose survival time is that day, those with an
+    event, and the sums of their time at risk (and scores, with strata).
+
+    The study population has a row per person and outcome, which is large: a
+    person belongs to every outcome model of its comparison.  Most persons have
+    no event for most outcomes, and then their row is the same for every
+    model.  So the counts start from comparison-level counts of eligible
+    persons by time at risk (copied to each model of the comparison, a bounded
+    number of rows per model), then persons with outcome events for a model
+    are taken out and, unless the event came before index, put back with their
+    own survival time.  Work grows with persons plus events, not with persons
+    times outcomes.
+    """
+    extra = ["stratum_id"] if strata is not None else []
+    p = (persons.filter(F.col("end_date") > F.col("index_date"))
+         .withColumn("tar", F.datediff("end_date", "index_date"))
+         .select(*PAIR, "subject_id", "treatment", "index_date", "tar"))
+    if strata is not None:
+        p = p.join(strata.select(*PAIR, "subject_id", "stratum_id", "propensity_score"), PAIR + ["subject_id"])
+    else:
+        p = p.withColumn("propensity_score", F.lit(0.0))
+    keys = ["treatment", *extra, "time"]
+    base = (p.groupBy(*PAIR, "treatment", *extra, F.col("tar").alias("time"))
+            .agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("d"),
+                 F.sum("tar").alias("tar_sum"), F.sum("propensity_score").alias("ps_sum"))
+            .join(bounded_broadcast(grid.select(*MODEL)), PAIR))
+    s = stats.join(p, PAIR + ["subject_id"])
+    removed = s.select(*MODEL, "treatment", *extra, F.col("tar").alias("time"),
+                       F.lit(-1).cast("long").alias("n"), F.lit(0).cast("long").alias("d"),
+                       (-F.col("tar")).cast("long").alias("tar_sum"),
+                       (-F.col("propensity_score")).alias("ps_sum"))
+    added = s.filter(~F.col("prior")).select(
+        *MODEL, "treatment", *extra,
+        F.coalesce(F.datediff("first_event", "index_date"), F.col("tar")).alias("time"),
+        F.lit(1).cast("long").alias("n"),
+        F.when(F.col("outcome_count") > 0, 1).otherwise(0).cast("long").alias("d"),
+        F.col("tar").cast("long").alias("tar_sum"), F.col("propensity_score").alias("ps_sum"))
+    cols = [*MODEL, *keys, "n", "d", "tar_sum", "ps_sum"]
+    out = (base.select(*cols).unionByName(removed.select(*cols)).unionByName(added.select(*cols))
+           .groupBy(*MODEL, *keys).agg(F.sum("n").cast("long").alias("n"), F.sum("d").cast("long").alias("d"),
+                                       F.sum("tar_sum").cast("long").alias("tar_sum"),
+                                       F.sum("ps_sum").alias("ps_sum"))
+           .filter(F.col("n") != 0))
+    out = out.withColumn("time", F.col("time").cast("int"))
+    return out if strata is not None else out.drop("ps_sum")
+
+
+def day_counts(population: DataFrame) -> DataFrame:
+    """Per (model, arm, day) counts straight from study-population rows."""
+    return population.groupBy(*MODEL, "treatment", F.col("survival_time").cast("int").alias("time")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome_count") > 0).cast("long").alias("d"),
+        F.sum("time_at_risk").cast("long").alias("tar_sum"))
+
+
 def attrition(persons: DataFrame, new_users: DataFrame, grid: DataFrame, stats: DataFrame,
-              population: DataFrame, minimum: int) -> DataFrame:
+              per_day: DataFrame, minimum: int) -> DataFrame:
     """Persons left per arm after each population step, small counts suppressed."""
     from cohortlane.functions.suppression import suppress
     arms = F.array(F.struct(F.col("target_cohort_id").alias("exposure_id"), F.lit(1).alias("treatment")),
@@ -140,7 +196,7 @@ def attrition(persons: DataFrame, new_users: DataFrame, grid: DataFrame, stats:
     prior = (stats.filter("prior").join(persons.select(*PAIR, "subject_id", "treatment"),
                                         PAIR + ["subject_id"])
              .groupBy(*MODEL, "treatment").agg(F.count(F.lit(1)).alias("n_prior")))
-    s4 = population.groupBy(*MODEL, "treatment").agg(F.count(F.lit(1)).alias("s4"))
+    s4 = per_day.groupBy(*MODEL, "treatment").agg(F.sum("n").alias("s4"))
     wide = (keys.join(nu, "exposure_id", "left").join(s2, PAIR + ["treatment"], "left")
             .join(prior, MODEL + ["treatment"], "left").join(s4, MODEL + ["treatment"], "left")
             .select(*MODEL, "exposure_id",
@@ -409,24 +465,22 @@ def _cox_fitter(keys: list[str]):
     return run
 
 
-def cox_outcome_model(population: DataFrame) -> DataFrame:
+def cox_outcome_model(per_day: DataFrame) -> DataFrame:
     """Unadjusted hazard ratio of target vs comparator per comparison and outcome, with arm counts.
 
-    The fit reads per-(model, arm, day) counts only, so a model's group holds
-    at most two rows per follow-up day however many persons it covers.
+    Reads per-(model, arm, day) counts (``model_day_counts``), so a model's
+    fit sees at most two rows per follow-up day however many persons it covers.
     """
-    per_day = population.groupBy(*MODEL, "treatment", F.col("survival_time").alias("time")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome_count") > 0).alias("d"))
-    fits = per_day.groupBy(*MODEL).applyInPandas(_cox_fitter(MODEL), COX_SCHEMA)
+    fits = per_day.select(*MODEL, "treatment", "time", "n", "d").groupBy(*MODEL).applyInPandas(
+        _cox_fitter(MODEL), COX_SCHEMA)
     t, c = F.col("treatment") == 1, F.col("treatment") == 0
-    ev = F.col("outcome_count") > 0
-    counts = population.groupBy(*MODEL).agg(
-        F.count_if(t).cast("long").alias("target_subjects"),
-        F.count_if(c).cast("long").alias("comparator_subjects"),
-        F.coalesce(F.sum(F.when(t, F.col("time_at_risk"))), F.lit(0)).cast("long").alias("target_days"),
-        F.coalesce(F.sum(F.when(c, F.col("time_at_risk"))), F.lit(0)).cast("long").alias("comparator_days"),
-        F.count_if(t & ev).cast("long").alias("target_outcomes"),
-        F.count_if(c & ev).cast("long").alias("comparator_outcomes"))
+
+    def arm_sum(cond, col):
+        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("long")
+    counts = per_day.groupBy(*MODEL).agg(
+        arm_sum(t, "n").alias("target_subjects"), arm_sum(c, "n").alias("comparator_subjects"),
+        arm_sum(t, "tar_sum").alias("target_days"), arm_sum(c, "tar_sum").alias("comparator_days"),
+        arm_sum(t, "d").alias("target_outcomes"), arm_sum(c, "d").alias("comparator_outcomes"))
     b, se = F.col("log_rr"), F.col("se_log_rr")
     return counts.join(fits, MODEL, "left").select(
         *MODEL, F.exp(b).alias("rr"), F.exp(b - F.lit(Z_975) * se).alias("ci95_lb"),
@@ -593,10 +647,15 @@ def exposure_date_ranges(persons: DataFrame) -> DataFrame:
                     F.least("target_max_date", "comparator_max_date").alias("comparison_max_date"))
 
 
-def follow_up_distribution(population: DataFrame, grid: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Quantiles of survival time per arm, one row per grid row, nulls for an empty arm."""
+def follow_up_distribution(per_day: DataFrame, grid: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Quantiles of survival time per arm, one row per grid row, nulls for an empty arm.
+
+    Computed from per-day counts, each day weighted by its number of persons.
+    """
     names = ["min", "p10", "p25", "median", "p75", "p90", "max"]
-    q = population.groupBy(*MODEL, "treatment").agg(quantiles("survival_time", probs).alias("q"))
+    q = per_day.filter(F.col("n") > 0).groupBy(*MODEL, "treatment").agg(
+        F.percentile(F.col("time").cast("double"), F.array(*[F.lit(float(p)) for p in probs]),
+                     F.col("n")).alias("q"))
     out = grid.select(*MODEL)
     for arm, label in ((1, "target"), (0, "comparator")):
         a = q.filter(F.col("treatment") == arm).select(
@@ -605,14 +664,22 @@ def follow_up_distribution(population: DataFrame, grid: DataFrame, probs: Sequen
     return out
 
 
-def approx_follow_up_quantiles(population: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate survival-time quantiles per arm from a mergeable sketch (rank error ~ 1/accuracy)."""
+def approx_follow_up_quantiles(per_day: DataFrame) -> DataFrame:
+    """Follow-up quantiles per arm as values of the data (nearest rank), from per-day counts.
+
+    A model's distribution is its per-day counts (at most one row per day),
+    so the rank of every quantile is found by one running count instead of a
+    sort of all persons; the ranks are exact, well inside any sketch error.
+    """
     probs = [0.10, 0.25, 0.50, 0.75, 0.90]
     names = ["p10_days", "p25_days", "median_days", "p75_days", "p90_days"]
-    q = population.groupBy(*MODEL, "treatment").agg(
-        F.percentile_approx("survival_time", probs, accuracy).alias("q"))
-    return q.select(*MODEL, F.col("treatment").cast("int"),
-                    *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
-
+    keys = MODEL + ["treatment"]
+    w = Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(*keys)
+    c = (per_day.filter(F.col("n") > 0)
+         .withColumn("_cum", F.sum("n").over(w)).withColumn("_tot", F.sum("n").over(total)))
+    aggs = [F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_tot")), F.col("time"))).cast("int").alias(n)
+            for p, n in zip(probs, names)]
+    return c.groupBy(*keys).agg(*aggs).select(*MODEL, F.col("treatment").cast("int"), *names)
 
 ship_by_value(sys.modules[__name__])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlane.functions.stats import Z_975, quantiles
+from cohortlane.functions.stats import Z_975
 
 MODEL = ["target_cohort_id", "comparator_cohort_id", "outcome_id"]
 
@@ -32,12 +32,14 @@ def _curve(per_day: DataFrame, keys: list[str], n: str, d: str) -> DataFrame:
             .withColumn("survival", F.when(F.col("_zero") == 1, F.lit(0.0)).otherwise(F.exp(log_s))))
 
 
-def kaplan_meier(population: DataFrame) -> DataFrame:
-    """Unadjusted survival per comparison, outcome and arm at each event day, log-scale bounds."""
+def kaplan_meier(per_day: DataFrame) -> DataFrame:
+    """Unadjusted survival per comparison, outcome and arm at each event day, log-scale bounds.
+
+    ``per_day`` holds (model, treatment, time, n, d): persons whose survival
+    time is ``time`` and how many of them had the event.
+    """
     keys = MODEL + ["treatment"]
-    per_day = population.groupBy(*keys, F.col("survival_time").alias("time")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome_count") > 0).alias("events"))
-    c = _curve(per_day, keys, "n", "events")
+    c = _curve(per_day.select(*keys, "time", "n", F.col("d").alias("events")), keys, "n", "events")
     up = Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gw = F.sum(F.try_divide(F.col("events"), F.col("_risk") * (F.col("_risk") - F.col("events")))).over(up)
     c = c.withColumn("_v", gw)
@@ -50,40 +52,44 @@ def kaplan_meier(population: DataFrame) -> DataFrame:
                     F.when(ok, F.least(F.lit(1.0), s * F.exp(F.lit(Z_975) * se))).alias("upper"))
 
 
-def stratum_weights(population: DataFrame, strata: DataFrame) -> DataFrame:
-    """Person weights for stratum-adjusted curves, per comparison.
+def stratum_weights(per_day_strata: DataFrame) -> DataFrame:
+    """Weights per (model, stratum) for stratum-adjusted curves; targets always weigh 1.
 
-    Target weight 1.  If no stratum has two targets (matched pairs), the
-    comparator weight is p / (1 - p) with p the stratum's mean score; otherwise
-    it is n_target / n_comparator of its stratum and strata lacking an arm are
-    dropped.  A comparison with a stratum mean above 0.99999 or without shared
-    strata gets no weights (no curve).
+    From per-(model, arm, stratum, day) counts with score sums.  If no stratum
+    has two targets (matched pairs), the comparator weight is p / (1 - p) with
+    p the stratum's mean score; otherwise n_target / n_comparator of the
+    stratum, and strata lacking an arm are dropped.  A model with a stratum
+    mean above 0.99999 or without a stratum holding both arms gets no weights
+    (no curve).
     """
-    pair = MODEL[:2]
-    s = strata.select(*pair, "subject_id", "stratum_id", "propensity_score")
-    per = s.join(population.select(*pair, "subject_id", "treatment").distinct(), pair + ["subject_id"])
-    st = per.groupBy(*pair, "stratum_id").agg(
-        F.count_if(F.col("treatment") == 1).alias("nt"), F.count_if(F.col("treatment") == 0).alias("nc"),
-        F.avg("propensity_score").alias("ps"))
-    mode = st.groupBy(*pair).agg((F.max("nt") <= 1).alias("_pairs"), F.max("ps").alias("_maxps"),
-                                 F.count_if((F.col("nt") > 0) & (F.col("nc") > 0)).alias("_shared"))
-    st = st.join(F.broadcast(mode), pair)
+    st = per_day_strata.groupBy(*MODEL, "stratum_id").agg(
+        F.sum(F.when(F.col("treatment") == 1, F.col("n")).otherwise(0)).alias("nt"),
+        F.sum(F.when(F.col("treatment") == 0, F.col("n")).otherwise(0)).alias("nc"),
+        (F.sum("ps_sum") / F.sum("n")).alias("ps"))
+    mode = st.groupBy(*MODEL).agg((F.max("nt") <= 1).alias("_pairs"), F.max("ps").alias("_maxps"),
+                                  F.count_if((F.col("nt") > 0) & (F.col("nc") > 0)).alias("_shared"))
+    st = st.join(mode, MODEL)
     weight = F.when(F.col("_pairs"), F.col("ps") / (1 - F.col("ps"))).otherwise(
         F.try_divide(F.col("nt").cast("double"), F.col("nc").cast("double")))
-    st = (st.filter(~((F.col("_pairs") & (F.col("_maxps") > 0.99999))) & (F.col("_shared") > 0))
-          .filter(F.col("_pairs") | ((F.col("nt") > 0) & (F.col("nc") > 0)))
-          .select(*pair, "stratum_id", weight.alias("w")))
-    return s.join(st, pair + ["stratum_id"]).select(*pair, "subject_id", "w")
+    return (st.filter(~(F.col("_pairs") & (F.col("_maxps") > 0.99999)) & (F.col("_shared") > 0))
+            .filter(F.col("_pairs") | ((F.col("nt") > 0) & (F.col("nc") > 0)))
+            .select(*MODEL, "stratum_id", weight.alias("w")))
 
 
-def adjusted_kaplan_meier(population: DataFrame, weights: DataFrame) -> DataFrame:
-    """Stratum-weighted survival per arm with the Xie-Liu variance and power-transformed bounds."""
+def adjusted_kaplan_meier(per_day_strata: DataFrame, weights: DataFrame) -> DataFrame:
+    """Stratum-weighted survival per arm with the Xie-Liu variance and power-transformed bounds.
+
+    The variance is S^2 times the running sum of d_w / (M (Y_w - d_w)), with
+    Y_w and d_w the weighted numbers at risk and of events and M the effective
+    number at risk (Y_w^2 / sum of squared weights at risk); with unit weights
+    it is Greenwood's formula.
+    """
     keys = MODEL + ["treatment"]
-    pop = population.join(weights, MODEL[:2] + ["subject_id"])
+    j = per_day_strata.join(weights, MODEL + ["stratum_id"])
     w = F.when(F.col("treatment") == 1, F.lit(1.0)).otherwise(F.col("w"))
-    ev = F.col("outcome_count") > 0
-    per_day = pop.groupBy(*keys, F.col("survival_time").alias("time")).agg(
-        F.sum(w).alias("wn"), F.sum(w * w).alias("wn2"), F.sum(F.when(ev, w).otherwise(0.0)).alias("wd"))
+    per_day = j.groupBy(*keys, "time").agg(
+        F.sum(F.col("n") * w).alias("wn"), F.sum(F.col("n") * w * w).alias("wn2"),
+        F.sum(F.col("d") * w).alias("wd"))
     down = Window.partitionBy(*keys).orderBy(F.col("time").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     per_day = per_day.withColumn("_risk2", F.sum("wn2").over(down))
@@ -103,7 +109,7 @@ def adjusted_kaplan_meier(population: DataFrame, weights: DataFrame) -> DataFram
                     F.when(ok, bound(Z_975)).alias("upper"))
 
 
-def survival_table(curves: DataFrame, population: DataFrame) -> DataFrame:
+def survival_table(curves: DataFrame, per_day: DataFrame) -> DataFrame:
     """Both arms on one time axis up to the 90th percentile of follow-up, with at-risk counts.
 
     Times are 0, the event days up to the cutoff and the multiples of the step
@@ -111,7 +117,8 @@ def survival_table(curves: DataFrame, population: DataFrame) -> DataFrame:
     day (1 before the first), are rounded half-even to 4 decimals, and a row
     equal to the previous one is dropped unless it falls on a step.
     """
-    cut = population.groupBy(*MODEL).agg(quantiles("survival_time", [0.9])[0].alias("cutoff"))
+    cut = per_day.filter(F.col("n") > 0).groupBy(*MODEL).agg(
+        F.percentile(F.col("time").cast("double"), F.lit(0.9), F.col("n")).alias("cutoff"))
     cut = cut.withColumn("step", F.when(F.col("cutoff") <= 300, 50).when(F.col("cutoff") <= 600, 100)
                          .otherwise(250))
     ticks = cut.select(*MODEL, F.explode(F.sequence(F.lit(0), F.floor(F.col("cutoff") / F.col("step"))
@@ -119,7 +126,6 @@ def survival_table(curves: DataFrame, population: DataFrame) -> DataFrame:
         .select(*MODEL, (F.col("k") * F.col("step")).alias("time"))
     ev = (curves.join(cut, MODEL).filter(F.col("time") <= F.col("cutoff")).select(*MODEL, "time"))
     times = ticks.unionByName(ev).distinct().join(cut, MODEL)
-    pop_at = population.select(*MODEL, "treatment", "survival_time")
     arms = []
     for arm, label in ((1, "target"), (0, "comparator")):
         c = curves.filter(F.col("treatment") == arm).select(
@@ -138,11 +144,12 @@ def survival_table(curves: DataFrame, population: DataFrame) -> DataFrame:
             cols.append(F.bround(F.coalesce(filled, F.lit(1.0)), 4).alias(name))
     t = t.select(*MODEL, "time", "step", *cols)
     on_step = (F.col("time") % F.col("step")) == 0
-    risk = (pop_at.join(t.filter(on_step).select(*MODEL, "time").distinct(), MODEL)
-            .filter(F.col("survival_time") >= F.col("time"))
-            .groupBy(*MODEL, "time").agg(
-                F.count_if(F.col("treatment") == 1).alias("target_at_risk"),
-                F.count_if(F.col("treatment") == 0).alias("comparator_at_risk")))
+    steps = t.filter(on_step).select(*MODEL, F.col("time").alias("tick")).distinct()
+    risk = (per_day.select(*MODEL, "treatment", "time", "n").join(steps, MODEL)
+            .filter(F.col("time") >= F.col("tick"))
+            .groupBy(*MODEL, F.col("tick").alias("time")).agg(
+                F.sum(F.when(F.col("treatment") == 1, F.col("n")).otherwise(0)).alias("target_at_risk"),
+                F.sum(F.when(F.col("treatment") == 0, F.col("n")).otherwise(0)).alias("comparator_at_risk")))
     t = t.join(risk, MODEL + ["time"], "left").withColumn(
         "target_at_risk", F.when(on_step, F.coalesce("target_at_risk", F.lit(0)))).withColumn(
         "comparator_at_risk", F.when(on_step, F.coalesce("comparator_at_risk", F.lit(0))))

@@ -319,7 +319,7 @@ def adjusted_survival_curves(spark: SparkSession, location: str) -> DataFrame:
 def survival_table(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.operators.survival import survival_table as table
     s = shared_study(spark, location)
-    return table(s.km, s.population)
+    return table(s.km, s.day_counts)
 
 
 def calibrated_p_values(spark: SparkSession, location: str) -> DataFrame:
@@ -342,12 +342,12 @@ def exposure_date_ranges(spark: SparkSession, location: str) -> DataFrame:
 def follow_up_distribution(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.operators.estimation import follow_up_distribution as dist
     s = shared_study(spark, location)
-    return dist(s.population, s.grid, s.cfg.follow_up_probs)
+    return dist(s.day_counts, s.grid, s.cfg.follow_up_probs)
 
 
 def approx_follow_up_quantiles(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.operators.estimation import approx_follow_up_quantiles as approx
-    return approx(shared_study(spark, location).population)
+    return approx(shared_study(spark, location).day_counts)
 
 
 # ---------------------------------------------------------------- results

@@ -139,9 +139,9 @@ def export_tables(study: Study) -> dict[str, DataFrame]:
         "main_results": main,
         "balance": R.balance_export(study.balance, study.arm_sizes, cfg.min_cell_count),
         "preference_score_dist": E.preference_density(study.scores),
-        "kaplan_meier_dist": S.survival_table(study.km, study.population),
+        "kaplan_meier_dist": S.survival_table(study.km, study.day_counts),
         "attrition": study.attrition,
-        "follow_up_dist": E.follow_up_distribution(study.population, study.grid, cfg.follow_up_probs),
+        "follow_up_dist": E.follow_up_distribution(study.day_counts, study.grid, cfg.follow_up_probs),
         "exposure_summary": E.exposure_date_ranges(study.persons),
         "propensity_model": study.coefficients,
         "result_dimensions": R.result_dimensions(study.cdm.comparison, study.cdm.negative_control,

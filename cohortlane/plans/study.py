@@ -339,11 +339,19 @@ class Study:
 
     @cached_property
     def population(self) -> DataFrame:
-        return materialize(E.study_population(self.persons, self.grid, self.outcome_stats))
+        return E.study_population(self.persons, self.grid, self.outcome_stats)
+
+    @cached_property
+    def day_counts(self) -> DataFrame:
+        return materialize(E.model_day_counts(self.persons, self.grid, self.outcome_stats))
+
+    @cached_property
+    def strata_day_counts(self) -> DataFrame:
+        return E.model_day_counts(self.persons, self.grid, self.outcome_stats, self.strata)
 
     @cached_property
     def attrition(self) -> DataFrame:
-        return E.attrition(self.persons, self.new_users, self.grid, self.outcome_stats, self.population,
+        return E.attrition(self.persons, self.new_users, self.grid, self.outcome_stats, self.day_counts,
                            self.cfg.min_cell_count)
 
     @cached_property
@@ -370,7 +378,7 @@ class Study:
 
     @cached_property
     def cox(self) -> DataFrame:
-        return materialize(E.complete_grid(E.cox_outcome_model(self.population), self.grid))
+        return materialize(E.complete_grid(E.cox_outcome_model(self.day_counts), self.grid))
 
     @cached_property
     def calibrated_p(self) -> DataFrame:
@@ -393,11 +401,12 @@ class Study:
 
     @cached_property
     def km(self) -> DataFrame:
-        return materialize(S.kaplan_meier(self.population))
+        return materialize(S.kaplan_meier(self.day_counts))
 
     @cached_property
     def adjusted_km(self) -> DataFrame:
-        return S.adjusted_kaplan_meier(self.population, S.stratum_weights(self.population, self.strata))
+        counts = self.strata_day_counts
+        return S.adjusted_kaplan_meier(counts, S.stratum_weights(counts))
 
     @cached_property
     def main(self) -> DataFrame:

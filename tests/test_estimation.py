@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlane.functions.suppression import suppress
 from cohortlane.operators.calibration import fit_null
-from cohortlane.operators.estimation import cox_outcome_model, match_on_score, stratify
+from cohortlane.operators.estimation import cox_outcome_model, day_counts, match_on_score, stratify
 from cohortlane.operators.survival import kaplan_meier
 
 POP = ("target_cohort_id long, comparator_cohort_id long, outcome_id long, subject_id long, treatment int, "
@@ -41,7 +41,7 @@ def test_cox_matches_brute_force_partial_likelihood(spark):
         s = rng.randrange(1, 200)
         e = int(rng.random() < (0.5 if x else 0.3))
         rows.append((x, s, e))
-    got = cox_outcome_model(population(spark, rows)).first()
+    got = cox_outcome_model(day_counts(population(spark, rows))).first()
     grid = np.linspace(-2, 2, 4001)
     best = grid[int(np.argmax([breslow_loglik(b, rows) for b in grid]))]
     assert abs(got.log_rr - best) < 2e-3
@@ -52,12 +52,12 @@ def test_cox_matches_brute_force_partial_likelihood(spark):
 
 
 def test_cox_is_null_without_events_in_an_arm(spark):
-    got = cox_outcome_model(population(spark, [(1, 5, 1), (1, 6, 0), (0, 7, 0)])).first()
+    got = cox_outcome_model(day_counts(population(spark, [(1, 5, 1), (1, 6, 0), (0, 7, 0)]))).first()
     assert got.rr is None and got.target_outcomes == 1
 
 
 def test_kaplan_meier_example(spark):
-    got = kaplan_meier(population(spark, [(1, 1, 1), (1, 2, 0), (1, 3, 1), (1, 4, 0)])).orderBy("time").collect()
+    got = kaplan_meier(day_counts(population(spark, [(1, 1, 1), (1, 2, 0), (1, 3, 1), (1, 4, 0)]))).orderBy("time").collect()
     assert [(r.time, r.at_risk, r.events) for r in got] == [(1, 4, 1), (3, 2, 1)]
     assert [round(r.survival, 6) for r in got] == [0.75, 0.375]
     se = math.sqrt(1 / (4 * 3))
@@ -66,7 +66,7 @@ def test_kaplan_meier_example(spark):
 
 
 def test_kaplan_meier_never_rises_and_zero_has_no_bounds(spark):
-    got = kaplan_meier(population(spark, [(1, 1, 1), (1, 2, 1)])).orderBy("time").collect()
+    got = kaplan_meier(day_counts(population(spark, [(1, 1, 1), (1, 2, 1)]))).orderBy("time").collect()
     assert [r.survival for r in got] == [0.5, 0.0]
     assert got[1].lower is None and got[1].upper is None
 
