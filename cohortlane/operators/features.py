@@ -239,3 +239,28 @@ def covariate_prevalence(covariates: DataFrame, cohort: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(sizes), "cohort_definition_id").select(
         "cohort_definition_id", "covariate_id", "sum_value",
         (F.col("sum_value") / F.col("n")).alias("average_value"))
+
+
+def risk_scores(cohort: DataFrame, conditions: DataFrame, concept_ancestor: DataFrame,
+                categories: DataFrame) -> DataFrame:
+    """Comorbidity scores at index as weighted sums over condition categories.
+
+    ``categories`` is a small input table (score_id, category, concept_id,
+    weight): a category is present when a condition on or before the index
+    day falls under one of its concepts (the concept itself included); each
+    present category counts once.  Conditions are reduced to each person's
+    earliest date per concept before meeting the cohort.
+    """
+    first = conditions.groupBy("person_id", F.col("condition_concept_id").alias("concept_id")).agg(
+        F.min("condition_start_date").alias("first_date"))
+    c = cohort.select("cohort_definition_id", F.col("subject_id").alias("person_id"),
+                      F.col("cohort_start_date").alias("index_date"))
+    present = (c.join(first, "person_id").filter(F.col("first_date") <= F.col("index_date"))
+               .select("cohort_definition_id", "person_id", "concept_id"))
+    anc = concept_ancestor.select(F.col("descendant_concept_id").alias("concept_id"),
+                                  F.col("ancestor_concept_id").alias("category_concept_id"))
+    cats = categories.select("score_id", "category", F.col("concept_id").alias("category_concept_id"), "weight")
+    hits = (present.join(anc, "concept_id").join(F.broadcast(cats), "category_concept_id")
+            .select("cohort_definition_id", "person_id", "score_id", "category", "weight").distinct())
+    return hits.groupBy("cohort_definition_id", F.col("person_id").alias("subject_id"), "score_id").agg(
+        F.sum("weight").cast("double").alias("score_value"))

@@ -87,3 +87,19 @@ def test_validation_counts_every_row(spark):
     for t in ["person", "observation_period", "condition_occurrence", "drug_exposure", "procedure_occurrence"]:
         stored = spark.read.parquet(f"{loc}/{t}.parquet").count()
         assert sum(v for (name, _), v in report.items() if name == t) == stored
+
+
+def test_risk_score_counts_each_category_once(spark):
+    from cohortlane.operators.features import risk_scores
+    cohort = spark.createDataFrame([(967, 1, D0, d(10)), (967, 2, D0, d(10))],
+                                   "cohort_definition_id long, subject_id long, cohort_start_date date, "
+                                   "cohort_end_date date")
+    # made-up hierarchy: 10 is a category concept with child 11; 20 is another category
+    anc = spark.createDataFrame([(10, 10, 0), (10, 11, 1), (11, 11, 0), (20, 20, 0)],
+                                "ancestor_concept_id long, descendant_concept_id long, min_levels_of_separation int")
+    cond = spark.createDataFrame([(1, 11, d(-5)), (1, 10, d(-900)), (1, 20, d(3)), (2, 20, d(-1))],
+                                 "person_id long, condition_concept_id long, condition_start_date date")
+    cats = spark.createDataFrame([(901, "a", 10, 2.0), (901, "b", 20, 1.0)],
+                                 "score_id long, category string, concept_id long, weight double")
+    got = {(r.subject_id, r.score_id): r.score_value for r in risk_scores(cohort, cond, anc, cats).collect()}
+    assert got == {(1, 901): 2.0, (2, 901): 1.0}
