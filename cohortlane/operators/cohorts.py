@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlane.config import StudyConfig
 from cohortlane.functions.frames import first_per_group
 from cohortlane.functions.masks import bit_of
-from cohortlane.operators.intervals import as_of, build_eras, collapse, count_between
+from cohortlane.operators.intervals import as_of, build_eras, collapse, count_between, rank_by_day
 
 COHORT_COLUMNS = ["cohort_definition_id", "subject_id", "cohort_start_date", "cohort_end_date"]
 
@@ -205,8 +205,8 @@ def observed_entry_events(qualifying: DataFrame, periods: DataFrame) -> DataFram
     inside = attach_period(qualifying.select("drug_exposure_id", "person_id", "class_id",
                                              "start_date"),
                            periods, "start_date", ["drug_exposure_id"])
-    w = Window.partitionBy("person_id", "class_id").orderBy("start_date", "drug_exposure_id")
-    return inside.withColumn("ordinal", F.row_number().over(w)).select(
+    ranked = rank_by_day(inside, ["person_id", "class_id"], "start_date", [F.col("drug_exposure_id")], "ordinal")
+    return ranked.select(
         "drug_exposure_id", "person_id", "class_id", "start_date", "period_start", "period_end",
         "ordinal")
 

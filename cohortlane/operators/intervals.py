@@ -17,6 +17,27 @@ from pyspark.sql import functions as F
 ERA_SALT_BUCKETS = 16
 
 
+def rank_by_day(df: DataFrame, keys: Sequence[str], day: str, within: Sequence[Column],
+                out: str, descending: bool = False) -> DataFrame:
+    """Number rows 1, 2, ... per key, ordered by ``day`` then by ``within``.
+
+    Done in two levels so that no window spans all of a key's rows: rows are
+    counted per key and day and a running count over the key's days (one row
+    per day) gives how many rows come before each day; a row's rank within its
+    own day is added to that.  ``descending`` orders days latest first.
+    """
+    keys = list(keys)
+    per_day = df.groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_c"))
+    order = F.col(day).desc() if descending else F.col(day).asc()
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    local = Window.partitionBy(*keys, day).orderBy(*within)
+    return (df.withColumn("_local", F.row_number().over(local))
+            .join(offsets, [*keys, day])
+            .withColumn(out, (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_before", "_local"))
+
+
 def _gap_col(gap: int | str) -> Column:
     return F.lit(int(gap)) if isinstance(gap, int) else F.col(gap)
 

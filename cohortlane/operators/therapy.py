@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortlane.config import StudyConfig
 from cohortlane.functions.masks import bit_of
 from cohortlane.functions.stats import distribution
+from cohortlane.operators.intervals import rank_by_day
 
 
 def _is_combo(mask: Column) -> Column:
@@ -91,10 +92,10 @@ def line_prescriptions(lines: DataFrame, ledger: DataFrame, drug_class: DataFram
     d, start, end, kind = F.col("drug_exposure_date"), F.col("line_start"), F.col("line_end"), F.col("kind")
     bound = (F.when(kind == 2, d < end).when(kind == 3, d <= end).otherwise(F.lit(True)))
     joined = lines.join(rx, ["person_id", "class_id"]).filter((d >= start) & bound)
-    w = Window.partitionBy("person_id", "line", "class_id").orderBy(
-        d.desc(), F.col("coverage").desc(), F.col("drug_concept_id").desc(),
-        F.col("drug_exposure_id").desc())
-    return joined.withColumn("p_rank", F.row_number().over(w)).select(
+    ranked = rank_by_day(joined, ["person_id", "line", "class_id"], "drug_exposure_date",
+                         [F.col("coverage").desc(), F.col("drug_concept_id").desc(),
+                          F.col("drug_exposure_id").desc()], "p_rank", descending=True)
+    return ranked.select(
         "person_id", "line", "kind", "class_id", "line_start", "line_end", "last_visit_date",
         "drug_exposure_id", "drug_concept_id", "drug_exposure_date", "days_supply", "coverage",
         F.col("p_rank").cast("int"))
@@ -105,19 +106,22 @@ def treatment_episodes(line_rx: DataFrame, cfg: StudyConfig) -> DataFrame:
 
     Oldest first, the last prescription is the first one followed by a gap of
     more than ``refill_gap_days``; for refill-exempt classes, or when no such
-    gap exists, it is the latest.  Supply is summed up to and including it.
+    gap exists, it is the latest (rank 1).  Supply is summed up to and
+    including it.  A gap can only follow the last prescription of a day, so
+    the search runs over one row per prescription day: that row carries the
+    day's supply and the coverage of its rank-first prescription (the largest).
     """
     keys = ["person_id", "line", "class_id"]
-    w = Window.partitionBy(*keys).orderBy(F.col("p_rank").desc())
-    marked = (line_rx
-              .withColumn("_next", F.lead("drug_exposure_date").over(w))
-              .withColumn("_cum", F.sum("days_supply").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = line_rx.groupBy(*keys, "kind", "line_start", "last_visit_date", "drug_exposure_date").agg(
+        F.sum("days_supply").alias("_supply"), F.max("coverage").alias("_cov"))
+    w = Window.partitionBy(*keys).orderBy("drug_exposure_date")
+    marked = (days.withColumn("_next", F.lead("drug_exposure_date").over(w))
+              .withColumn("_cum", F.sum("_supply").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)))
               .withColumn("_gap", F.datediff("_next", "drug_exposure_date") > cfg.refill_gap_days))
-    pick = F.struct("p_rank", "drug_exposure_date", "coverage", "_cum")
+    pick = F.struct("drug_exposure_date", F.col("_cov").alias("coverage"), "_cum")
     per = marked.groupBy(*keys, "kind", "line_start", "last_visit_date").agg(
-        F.max(F.when(F.col("_gap"), pick)).alias("_gapped"),
-        F.max(F.when(F.col("p_rank") == 1, pick)).alias("_latest"))
+        F.min(F.when(F.col("_gap"), pick)).alias("_gapped"), F.max(pick).alias("_latest"))
     exempt = F.col("class_id").isin(list(cfg.refill_exempt_classes))
     last = F.when(exempt | F.col("_gapped").isNull(), F.col("_latest")).otherwise(F.col("_gapped"))
     end = F.date_add(last["drug_exposure_date"], last["coverage"])
