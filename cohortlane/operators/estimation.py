@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from cohortlane.config import StudyConfig
 from cohortlane.functions.frames import split_ids
-from cohortlane.functions.stats import Z_975, quantiles
+from cohortlane.functions.stats import Z_975, exact_quantiles
 from cohortlane.session import bounded_broadcast, materialize
 
 PAIR = ["target_cohort_id", "comparator_cohort_id"]
@@ -295,7 +295,7 @@ def ranked_coefficients(coefs: DataFrame, concept: DataFrame) -> DataFrame:
 def stratify(scores: DataFrame, n_strata: int = 5) -> DataFrame:
     """Strata by the comparison's score quantiles: 1 + number of cut points below the score."""
     probs = [k / n_strata for k in range(1, n_strata)]
-    cuts = scores.groupBy(*PAIR).agg(quantiles("propensity_score", probs).alias("_cuts"))
+    cuts = exact_quantiles(scores, PAIR, "propensity_score", probs, out="_cuts")
     below = F.aggregate(F.col("_cuts"), F.lit(0), lambda acc, x: acc + F.when(x < F.col("propensity_score"), 1)
                         .otherwise(0))
     return (scores.join(F.broadcast(cuts), PAIR)
@@ -305,7 +305,7 @@ def stratify(scores: DataFrame, n_strata: int = 5) -> DataFrame:
 
 def trim_by_score(scores: DataFrame, fraction: float = 0.05) -> DataFrame:
     """Drop persons below the comparison's ``fraction`` or above its 1 - ``fraction`` score quantile."""
-    b = scores.groupBy(*PAIR).agg(quantiles("propensity_score", [fraction, 1 - fraction]).alias("_b"))
+    b = exact_quantiles(scores, PAIR, "propensity_score", [fraction, 1 - fraction], out="_b")
     return (scores.join(F.broadcast(b), PAIR)
             .filter((F.col("propensity_score") >= F.col("_b")[0])
                     & (F.col("propensity_score") <= F.col("_b")[1])).drop("_b"))
@@ -614,9 +614,8 @@ def preference_density(scores: DataFrame, bins: int = 4096, points: int = 100) -
          .withColumn("_x", F.log(F.col("propensity_score") / (1 - F.col("propensity_score")))
                      - F.log(F.col("_t") / (1 - F.col("_t"))))
          .withColumn("pref", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_x")))))
-    bw = s.groupBy(*PAIR, "treatment").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("pref").alias("sd"),
-        quantiles("pref", [0.25, 0.75]).alias("q"))
+    bw = s.groupBy(*PAIR, "treatment").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("pref").alias("sd")) \
+        .join(exact_quantiles(s, PAIR + ["treatment"], "pref", [0.25, 0.75]), PAIR + ["treatment"])
     bw = bw.select(*PAIR, "treatment", "n", (F.lit(0.9) * F.least(
         F.col("sd"), F.when((F.col("q")[1] - F.col("q")[0]) > 0, (F.col("q")[1] - F.col("q")[0]) / 1.34)
         .otherwise(F.col("sd"))) * F.pow(F.col("n"), -0.2)).alias("h"))
