@@ -226,6 +226,9 @@ def propensity_features(persons: DataFrame, covariates: DataFrame) -> DataFrame:
                     F.coalesce("covs", F.array().cast("array<string>")).alias("covs")))
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
 def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, seed: int):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -233,8 +236,14 @@ def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, s
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    data = materialize(features.filter((F.col("target_cohort_id") == t) & (F.col("comparator_cohort_id") == c))
-                       .withColumn("label", F.col("treatment").cast("double")))
+    data = features.filter((F.col("target_cohort_id") == t) & (F.col("comparator_cohort_id") == c)) \
+        .withColumn("label", F.col("treatment").cast("double"))
+    # Every optimizer iteration is a pass over the training partitions: size them to the data
+    # (about ROWS_PER_FIT_PARTITION persons each), capped at the cluster's parallelism.
+    rows = data.count()
+    parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism,
+                       math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+    data = materialize(data.repartition(parts))
     vectorizer = CountVectorizer(inputCol="covs", outputCol="features", binary=True,
                                  vocabSize=1 << 22, minDF=1.0).fit(data)
     vec = materialize(vectorizer.transform(data))

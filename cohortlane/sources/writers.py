@@ -29,8 +29,10 @@ def replace_partitions(df: DataFrame, path: str, key: str, ids: Iterable[int]) -
     try:
         present = {int(r[0]) for r in rows.select(key).distinct().collect()}
         if present:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(key).parquet(path))
+            # Rebalance clusters rows by partition value (few files per partition) while
+            # adaptive execution still splits a partition that is too large for one task.
+            (rows.hint("rebalance", key).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
         empty = rows.limit(0).drop(key)
         for i in ids:
             if i not in present:
@@ -46,10 +48,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
+        df = df.hint("rebalance", *partition_by)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*partition_by).parquet(path)
+    else:
+        df.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
