@@ -200,12 +200,16 @@ def yearly_cohorts(target: DataFrame, cfg: StudyConfig) -> DataFrame:
 
 # --------------------------------------------------------------------------- treatment eras
 
-def observed_entry_events(qualifying: DataFrame, periods: DataFrame) -> DataFrame:
-    """Qualifying prescriptions starting inside an observation period, numbered per person and class."""
-    inside = attach_period(qualifying.select("drug_exposure_id", "person_id", "class_id",
-                                             "start_date"),
-                           periods, "start_date", ["drug_exposure_id"])
-    ranked = rank_by_day(inside, ["person_id", "class_id"], "start_date", [F.col("drug_exposure_id")], "ordinal")
+def observed_entries(qualifying: DataFrame, periods: DataFrame) -> DataFrame:
+    """Qualifying prescriptions starting inside an observation period, with that period."""
+    return attach_period(qualifying.select("drug_exposure_id", "person_id", "class_id", "start_date"),
+                         periods, "start_date", ["drug_exposure_id"]).select(
+        "drug_exposure_id", "person_id", "class_id", "start_date", "period_start", "period_end")
+
+
+def observed_entry_events(entries: DataFrame) -> DataFrame:
+    """Observed entries numbered per person and class by (start date, prescription id)."""
+    ranked = rank_by_day(entries, ["person_id", "class_id"], "start_date", [F.col("drug_exposure_id")], "ordinal")
     return ranked.select(
         "drug_exposure_id", "person_id", "class_id", "start_date", "period_start", "period_end",
         "ordinal")

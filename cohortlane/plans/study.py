@@ -105,14 +105,18 @@ class Study:
         return self.target.unionByName(self.yearly)
 
     # ------------------------------------------------------------------ treatment eras
+    @cached_property
+    def entries(self) -> DataFrame:
+        return C.observed_entries(self.qualifying, self.periods)
+
     @cached_property
     def entry_events(self) -> DataFrame:
-        return C.observed_entry_events(self.qualifying, self.periods)
+        return C.observed_entry_events(self.entries)
 
     @cached_property
     def window_counts(self) -> DataFrame:
         dx = self.condition_events(self.cfg.diagnosis_codeset)
-        return C.index_window_counts(self.entry_events, dx)
+        return C.index_window_counts(self.entries, dx)
 
     @cached_property
     def exits(self) -> DataFrame:
@@ -130,7 +134,7 @@ class Study:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return C.new_user_candidates(self.entry_events, self.new_user_specs)
+        return C.new_user_candidates(self.entries, self.new_user_specs)
 
     def _rule_inputs(self):
         cfg = self.cfg
