@@ -387,7 +387,7 @@ def balance_export(spark: SparkSession, location: str) -> DataFrame:
 def result_dimensions(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.operators.results import result_dimensions as dims
     s = shared_study(spark, location)
-    return dims(s.cdm.comparison, s.cdm.negative_control, s.cohort_names)
+    return dims(s.cdm.comparison, s.cdm.negative_control, s.dimension_names)
 
 
 def available_comparisons(spark: SparkSession, location: str) -> DataFrame:

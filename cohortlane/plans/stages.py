@@ -145,7 +145,7 @@ def export_tables(study: Study) -> dict[str, DataFrame]:
         "exposure_summary": E.exposure_date_ranges(study.persons),
         "propensity_model": study.coefficients,
         "result_dimensions": R.result_dimensions(study.cdm.comparison, study.cdm.negative_control,
-                                                 study.cohort_names),
+                                                 study.dimension_names),
         "cohort_counts": R.suppressed_counts(
             study.cohort_counts.select("cohort_definition_id", "cohort_entries", "cohort_subjects"),
             ["cohort_entries", "cohort_subjects"], cfg.min_cell_count),

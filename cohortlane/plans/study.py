@@ -202,6 +202,22 @@ class Study:
         return classes.unionByName(controls).groupBy("cohort_definition_id").agg(
             F.first("cohort_name").alias("cohort_name"))
 
+    @cached_property
+    def dimension_names(self) -> DataFrame:
+        """Readable names of every study cohort: classes, controls, outcome sets and new users."""
+        outcome_sets = self._frame(self.cfg.outcome_codesets, "cohort_definition_id long, codeset_id long")
+        set_names = (self.cdm.concept_set_item.groupBy("codeset_id").agg(F.min("codeset_name").alias("n"))
+                     .join(F.broadcast(outcome_sets), "codeset_id")
+                     .select("cohort_definition_id", F.col("n").alias("cohort_name")))
+        nu = self._frame([(s.cohort_id, c) for s in self.cfg.new_users for c in s.entry_classes],
+                         "cohort_definition_id long, class_id long")
+        nu_names = (nu.join(self.cdm.drug_class.select("class_id", "class_name"), "class_id")
+                    .groupBy("cohort_definition_id")
+                    .agg(F.concat(F.lit("New users of "),
+                                  F.array_join(F.array_sort(F.collect_list("class_name")), " or "))
+                         .alias("cohort_name")))
+        return self.cohort_names.unionByName(set_names).unionByName(nu_names)
+
     @cached_property
     def cohort_counts(self) -> DataFrame:
         ledger_rows = self.ledger.select(*C.COHORT_COLUMNS)
