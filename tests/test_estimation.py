@@ -119,3 +119,24 @@ def test_strata_cut_at_quantiles(spark):
 def test_suppression_example(spark):
     df = spark.createDataFrame([(None,), (0,), (1,), (4,), (5,)], "v long")
     assert [r[0] for r in df.select(suppress(F.col("v"), 5)).collect()] == [None, 0, -5, -5, 5]
+
+
+def test_adjusted_curve_with_unit_weights_is_kaplan_meier(spark):
+    from cohortlane.operators.survival import adjusted_kaplan_meier, stratum_weights
+    # two strata with as many comparators as targets: every comparator weighs 1
+    rows = []
+    for stratum in (1, 2):
+        for arm in (0, 1):
+            for t, d in ((2, 1), (3, 0), (5, 1), (7, 1)):
+                rows.append((1, 2, 3, arm, stratum, t, 1, d, t, 0.4))
+    per_day = spark.createDataFrame(rows, "target_cohort_id long, comparator_cohort_id long, outcome_id long, "
+                                          "treatment int, stratum_id long, time int, n long, d long, "
+                                          "tar_sum long, ps_sum double")
+    adj = adjusted_kaplan_meier(per_day, stratum_weights(per_day))
+    km = kaplan_meier(per_day.groupBy("target_cohort_id", "comparator_cohort_id", "outcome_id", "treatment",
+                                      "time").agg(F.sum("n").alias("n"), F.sum("d").alias("d")))
+    a = {(r.treatment, r.time): r.survival for r in adj.collect()}
+    k = {(r.treatment, r.time): r.survival for r in km.collect()}
+    assert a.keys() == k.keys()
+    for key in k:
+        assert a[key] == pytest.approx(k[key], rel=1e-12)
