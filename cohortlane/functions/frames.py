@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,16 +25,6 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         *keys, *[F.col(f"_m.{k}").alias(k) for k in keep])
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
-    """Number rows 1, 2, ... within each group by ``order``."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
-def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A tiny DataFrame of study parameters (a handful of rows)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def split_ids(col: Column) -> Column:
     """';'-separated id text to an array of longs: items trimmed, blanks dropped,
     each value kept once at its first place; null or empty text gives []."""
@@ -42,9 +32,3 @@ def split_ids(col: Column) -> Column:
     trimmed = F.transform(parts, lambda x: F.trim(x))
     kept = F.filter(trimmed, lambda x: x != F.lit(""))
     return F.array_distinct(F.transform(kept, lambda x: x.cast(T.LongType())))
-
-
-def day_diff(end: Column | str, start: Column | str) -> Column:
-    e = F.col(end) if isinstance(end, str) else end
-    s = F.col(start) if isinstance(start, str) else start
-    return F.datediff(e, s)

@@ -8,7 +8,6 @@ a bounded number of distinct values.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -40,11 +39,6 @@ def distribution(col: str, prefix: str, with_quartiles: bool = True) -> list[Col
     return out
 
 
-def normal_two_sided_p(z: float) -> float:
-    """Two-sided p-value of a standard normal statistic."""
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
-
 def exact_quantiles(df, keys, value: str, probs, out: str = "q", accuracy: int = 100_000):
     """Exact interpolated quantiles per group without gathering a group's values in one task.
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
-from pyspark.sql import types as T
 
 from cohortlane.config import StudyConfig
 from cohortlane.functions.frames import split_ids
@@ -562,8 +561,6 @@ def _normal_cdf(x):
     return F.lit(0.5) * (F.lit(1.0) + erf)
 
 
-normal_cdf = _normal_cdf
-
 
 # --------------------------------------------------------------------------- balance
 

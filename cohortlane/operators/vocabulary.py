@@ -50,7 +50,3 @@ def descendants(concept_ancestor: DataFrame, roots: DataFrame, min_depth: int =
                     "descendant_concept_id",
                     F.col("min_levels_of_separation").cast("int").alias("depth")))
 
-
-def codeset_members(resolved: DataFrame, codeset_ids: list[int]) -> DataFrame:
-    """The resolved members of the given sets, as ``(codeset_id, concept_id)``."""
-    return resolved.filter(F.col("codeset_id").isin(codeset_ids))

@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlane.config import DEFAULT_STUDY, StudyConfig
 from cohortlane.operators import estimation as E

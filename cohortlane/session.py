@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,18 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a stage result that several later stages reuse.
 
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint, survives lost executors); without one the result is persisted
-    to memory and disk, which keeps reuse cheap but not failure-proof.
+    With a shared checkpoint folder the rows are written there once as a
+    Parquet table and read back: one computation, columnar and compressed,
+    and it survives lost executors.  Without one the result is persisted to
+    memory and disk, which keeps reuse cheap but not failure-proof.
     """
-    if checkpoint_dir(df.sparkSession):
-        # A reliable checkpoint computes its input once for the job and once more for the
-        # files unless the input is cached, so cache it for the duration of the write.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return cached.checkpoint(eager=True)
-        finally:
-            cached.unpersist()
+    base = checkpoint_dir(df.sparkSession)
+    if base:
+        path = f"{base.rstrip('/')}/stage-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -70,12 +68,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A folder for tables a job writes for itself, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
-    path = os.path.join(base.replace("file:", ""), name) if base.startswith("file:") else f"{base}/{name}"
-    return path

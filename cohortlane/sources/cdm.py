@@ -172,9 +172,6 @@ def load_cdm(spark: SparkSession, location: str, strict: bool = True) -> Cdm:
     return Cdm(spark, location, strict)
 
 
-DRUG_EXPOSURE_COLUMNS = [f.name for f in SCHEMAS["drug_exposure"].fields]
-
-
 def current_drug_exposure(drug_exposure: DataFrame) -> DataFrame:
     """One current row per ``drug_exposure_id``: the version loaded last.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from cohortlane.operators.vocabulary import descendants, resolve_concept_sets
 
 CONCEPT = "concept_id long, concept_name string, invalid_reason string"
