@@ -2,9 +2,9 @@
 
 Demographics of treated persons, monthly prescription series, the source
 population funnel and sparse baseline covariates ``(cohort, person,
-covariate_id, value)``.  Lookback windows have a fixed width, and events are
-reduced to distinct (person, concept, day) rows before they are joined to the
-cohort, so each cohort row meets at most one window's worth of days.
+covariate_id, value)``.  Lookback windows have a fixed width, so each cohort
+row meets at most one window's worth of a person's events; joins to the cohort
+partition by person and later de-duplication reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -210,8 +210,9 @@ def baseline_covariates(cohort: DataFrame, person: DataFrame, conditions: DataFr
             .filter(F.col("covariate_id").isNotNull()))
 
     def groups(events: DataFrame, family: int) -> DataFrame:
-        daily = events.distinct()
-        hits = (c.join(daily, "person_id")
+        # Join first: the join already partitions by person, so the de-duplication
+        # after it needs no further shuffle, and only windowed rows are de-duplicated.
+        hits = (c.join(events, "person_id")
                 .filter((F.col("d") >= F.date_sub("index_date", 365)) & (F.col("d") <= F.col("index_date")))
                 .select("cohort_definition_id", "person_id", "concept_id").distinct())
         anc = concept_ancestor.select(F.col("descendant_concept_id").alias("concept_id"),
