@@ -103,3 +103,16 @@ def test_risk_score_counts_each_category_once(spark):
                                  "score_id long, category string, concept_id long, weight double")
     got = {(r.subject_id, r.score_id): r.score_value for r in risk_scores(cohort, cond, anc, cats).collect()}
     assert got == {(1, 901): 2.0, (2, 901): 1.0}
+
+
+def test_ingest_writes_valid_and_quarantined_rows(spark, tmp_path):
+    from cohortlane.sources.validation import ingest_cdm
+    loc = os.path.join(data_root(), "odd")
+    out = str(tmp_path / "ingest")
+    report = {(r.table_name, r.reason): r.row_count for r in ingest_cdm(spark, loc, out).collect()}
+    for t in ["observation_period", "drug_exposure"]:
+        valid = spark.read.parquet(f"{out}/valid/{t}").count()
+        bad = spark.read.parquet(f"{out}/quarantine/{t}")
+        assert valid == report[(t, "valid")]
+        assert valid + bad.count() == spark.read.parquet(f"{loc}/{t}.parquet").count()
+        assert bad.filter("reason = 'valid'").count() == 0
