@@ -308,3 +308,58 @@ SELECT m.cohort_definition_id, CAST(r.rule_id AS INTEGER) AS rule_id,
        CAST(count(*) AS BIGINT) AS base_count,
        CAST(sum(CASE WHEN m.inclusion_mask = 7 THEN 1 ELSE 0 END) AS BIGINT) AS final_count
 FROM nu_first m, rules r GROUP BY ALL""")
+
+
+CONCEPT_DESCENDANTS_SQL = """
+SELECT DISTINCT ca.ancestor_concept_id AS root_concept_id, ca.descendant_concept_id,
+       CAST(ca.min_levels_of_separation AS INTEGER) AS depth
+FROM concept_ancestor ca
+WHERE ca.min_levels_of_separation >= 1
+  AND ca.ancestor_concept_id IN (SELECT concept_id FROM concept_set_item WHERE codeset_id BETWEEN 31 AND 49)
+"""
+
+COLLAPSE_COHORT_ROWS_SQL = _with("""
+, led AS (
+  SELECT d.drug_exposure_id AS rid, k.ledger_cohort_id AS cid, q.person_id, q.start_date AS s,
+         coalesce(d.drug_exposure_end_date, q.start_date) AS e
+  FROM qual q JOIN drug_class k USING (class_id) JOIN cur d USING (drug_exposure_id)
+  WHERE coalesce(d.drug_exposure_end_date, q.start_date) >= q.start_date
+),
+led_open AS """ + _opening("led", "cid, person_id", "0") + """
+SELECT cid AS cohort_definition_id, person_id AS subject_id, era_start AS cohort_start_date,
+       era_end AS cohort_end_date
+FROM """ + _eras("led", "cid, person_id", "0"))
+
+CDM_INGEST_VALIDATION_SQL = """
+WITH checked AS (
+  SELECT 'person' AS table_name,
+         CASE WHEN gender_concept_id NOT IN (SELECT concept_id FROM concept) THEN 'unknown_concept'
+              ELSE 'valid' END AS reason FROM person
+  UNION ALL
+  SELECT 'observation_period',
+         CASE WHEN person_id NOT IN (SELECT person_id FROM person) THEN 'unknown_person'
+              WHEN period_type_concept_id NOT IN (SELECT concept_id FROM concept) THEN 'unknown_concept'
+              WHEN observation_period_end_date < observation_period_start_date THEN 'end_before_start'
+              ELSE 'valid' END FROM observation_period
+  UNION ALL
+  SELECT 'condition_occurrence',
+         CASE WHEN person_id NOT IN (SELECT person_id FROM person) THEN 'unknown_person'
+              WHEN condition_concept_id NOT IN (SELECT concept_id FROM concept) THEN 'unknown_concept'
+              WHEN condition_end_date IS NOT NULL AND condition_end_date < condition_start_date
+                THEN 'end_before_start'
+              ELSE 'valid' END FROM condition_occurrence
+  UNION ALL
+  SELECT 'drug_exposure',
+         CASE WHEN person_id NOT IN (SELECT person_id FROM person) THEN 'unknown_person'
+              WHEN drug_concept_id NOT IN (SELECT concept_id FROM concept) THEN 'unknown_concept'
+              WHEN drug_exposure_end_date IS NOT NULL AND drug_exposure_end_date < drug_exposure_start_date
+                THEN 'end_before_start'
+              ELSE 'valid' END FROM drug_exposure
+  UNION ALL
+  SELECT 'procedure_occurrence',
+         CASE WHEN person_id NOT IN (SELECT person_id FROM person) THEN 'unknown_person'
+              WHEN procedure_concept_id NOT IN (SELECT concept_id FROM concept) THEN 'unknown_concept'
+              ELSE 'valid' END FROM procedure_occurrence
+)
+SELECT table_name, reason, CAST(count(*) AS BIGINT) AS row_count FROM checked GROUP BY 1, 2
+"""

@@ -172,3 +172,8 @@ SELECT target_cohort_id, comparator_cohort_id, outcome_id, CAST(treatment AS INT
        CASE WHEN zero = 0 AND v IS NOT NULL
             THEN least(1.0, exp(log_s) * exp(1.959963984540054 * sqrt(v))) END AS upper
 FROM km""")
+
+
+AVAILABLE_COMPARISONS_SQL = _with(ESTIMATION_CTES + """
+SELECT target_cohort_id, comparator_cohort_id, CAST(max(len(outcome_ids)) AS INTEGER) AS outcomes_of_interest
+FROM settings WHERE target_cohort_id = 966 OR comparator_cohort_id = 966 GROUP BY 1, 2""")

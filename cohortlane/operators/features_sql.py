@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlane.operators.cohorts_sql import NEW_USER_CTES, _with
+from cohortlane.operators.cohorts_sql import FRACTURE_CTES, NEW_USER_CTES, _with
 
 FEATURE_CTES = NEW_USER_CTES + """,
 ledger AS (
@@ -154,3 +154,41 @@ COVARIATE_PREVALENCE_SQL = _with(FEATURE_CTES + """
 SELECT b.cohort_definition_id, CAST(b.covariate_id AS BIGINT) AS covariate_id,
        CAST(count(*) AS BIGINT) AS sum_value, count(*) / any_value(s.n) AS average_value
 FROM baseline b JOIN sizes s USING (cohort_definition_id) GROUP BY 1, 2""")
+
+
+COHORT_TABLE_CTES = FEATURE_CTES + FRACTURE_CTES + """,
+all_cohorts AS (
+  SELECT * FROM target
+  UNION ALL
+  SELECT CAST(2 + year(cohort_start_date) - 2012 AS BIGINT), subject_id, cohort_start_date, cohort_end_date
+  FROM target
+  UNION ALL SELECT * FROM treatment_eras
+  UNION ALL SELECT * FROM new_users
+  UNION ALL SELECT * FROM fracture_outcomes
+  UNION ALL SELECT * FROM nc_outcomes
+),
+counted AS (
+  SELECT cohort_definition_id, subject_id FROM all_cohorts
+  UNION ALL SELECT cohort_definition_id, subject_id FROM ledger
+),
+names AS (
+  SELECT class_id AS cohort_definition_id, class_name AS cohort_name FROM drug_class
+  UNION ALL
+  SELECT outcome_concept_id, min(trim(outcome_name)) FROM negative_control GROUP BY 1
+),
+counts AS (
+  SELECT c.cohort_definition_id, CAST(count(*) AS BIGINT) AS cohort_entries,
+         CAST(count(DISTINCT c.subject_id) AS BIGINT) AS cohort_subjects, any_value(n.cohort_name) AS cohort_name
+  FROM counted c LEFT JOIN names n USING (cohort_definition_id) GROUP BY 1
+)
+"""
+
+COHORT_GENERATION_SQL = _with(COHORT_TABLE_CTES + "SELECT * FROM all_cohorts")
+
+COHORT_COUNTS_SQL = _with(COHORT_TABLE_CTES + "SELECT * FROM counts")
+
+SMALL_CELL_SUPPRESSION_SQL = _with(COHORT_TABLE_CTES + """
+SELECT cohort_definition_id,
+       CASE WHEN cohort_entries > 0 AND cohort_entries < 5 THEN -5 ELSE cohort_entries END AS cohort_entries,
+       CASE WHEN cohort_subjects > 0 AND cohort_subjects < 5 THEN -5 ELSE cohort_subjects END AS cohort_subjects
+FROM counts""")
