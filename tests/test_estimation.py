@@ -140,3 +140,24 @@ def test_adjusted_curve_with_unit_weights_is_kaplan_meier(spark):
     assert a.keys() == k.keys()
     for key in k:
         assert a[key] == pytest.approx(k[key], rel=1e-12)
+
+
+def test_preference_density_matches_direct_kernel_sum(spark):
+    from cohortlane.operators.estimation import preference_density
+    rng = np.random.default_rng(4)
+    scores = np.clip(rng.beta(2, 3, 800), 0.01, 0.99)
+    treat = (rng.random(800) < scores).astype(int)
+    rows = [(1, 2, i, int(t), float(s)) for i, (t, s) in enumerate(zip(treat, scores))]
+    df = spark.createDataFrame(rows, "target_cohort_id long, comparator_cohort_id long, subject_id long, "
+                                     "treatment int, propensity_score double")
+    got = {(r.treatment, round(r.preference_score, 6)): r.density for r in preference_density(df).collect()}
+    share = treat.mean()
+    pref = 1 / (1 + np.exp(-(np.log(scores / (1 - scores)) - np.log(share / (1 - share)))))
+    grid = np.arange(100) / 99
+    for arm in (0, 1):
+        x = pref[treat == arm]
+        q1, q3 = np.quantile(x, [0.25, 0.75])
+        h = 0.9 * min(x.std(ddof=1), (q3 - q1) / 1.34) * len(x) ** -0.2
+        direct = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+        ours = np.array([got[(arm, round(g, 6))] for g in grid])
+        assert np.max(np.abs(ours - direct)) <= 0.02 * direct.max()
