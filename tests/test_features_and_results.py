@@ -116,3 +116,44 @@ def test_ingest_writes_valid_and_quarantined_rows(spark, tmp_path):
         assert valid == report[(t, "valid")]
         assert valid + bad.count() == spark.read.parquet(f"{loc}/{t}.parquet").count()
         assert bad.filter("reason = 'valid'").count() == 0
+
+
+def test_blinding_hides_every_estimate(spark):
+    from cohortlane.operators.results import blinded_results
+    main = spark.createDataFrame(
+        [("db", 1, 1, 2, 3, 0.5, 0.2, 0.9, 0.01, None, -0.69, 0.3, 10, 20, 100, 200, 3, 4,
+          0.02, None, None, None, None, None)],
+        "database_id string, analysis_id int, target_cohort_id long, comparator_cohort_id long, outcome_id long, "
+        "rr double, ci95_lb double, ci95_ub double, p double, i2 double, log_rr double, se_log_rr double, "
+        "target_subjects long, comparator_subjects long, target_days long, comparator_days long, "
+        "target_outcomes long, comparator_outcomes long, calibrated_p double, calibrated_rr double, "
+        "calibrated_ci95_lb double, calibrated_ci95_ub double, calibrated_log_rr double, "
+        "calibrated_se_log_rr double")
+    r = blinded_results(main).first()
+    assert all(r[c] is None for c in ["rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr", "calibrated_p"])
+    assert (r.target_subjects, r.comparator_outcomes) == (10, 4)
+
+
+def test_empty_exposure_choice_selects_all(spark):
+    from cohortlane.operators.results import available_comparisons
+    comp = spark.createDataFrame([(967, 968, "443;984; 984;"), (967, 966, ""), (965, 966, None)],
+                                 "target_cohort_id long, comparator_cohort_id long, outcome_cohort_ids string")
+    assert available_comparisons(comp, []).count() == 3
+    got = {(r.target_cohort_id, r.comparator_cohort_id): r.outcomes_of_interest
+           for r in available_comparisons(comp, [966]).collect()}
+    assert got == {(967, 966): 0, (965, 966): 0}
+    assert available_comparisons(comp, [968]).first().outcomes_of_interest == 2
+
+
+def test_control_coverage_counts_intervals_containing_one(spark):
+    from cohortlane.operators.results import control_coverage
+    main = spark.createDataFrame([(1, 2, 10, 0.5, 1.5, None, None), (1, 2, 11, 1.2, 2.0, 0.9, 2.1),
+                                  (1, 2, 12, None, None, None, None), (1, 2, 99, 0.1, 0.2, None, None)],
+                                 "target_cohort_id long, comparator_cohort_id long, outcome_id long, "
+                                 "ci95_lb double, ci95_ub double, calibrated_ci95_lb double, "
+                                 "calibrated_ci95_ub double")
+    catalog = spark.createDataFrame([(1, 2, o, 1.0) for o in (10, 11, 12)],
+                                    "target_cohort_id long, comparator_cohort_id long, outcome_id long, "
+                                    "true_effect_size double")
+    r = control_coverage(main, catalog).first()
+    assert (r.control_count, r.coverage, r.calibrated_coverage) == (2, 0.5, 1.0)
