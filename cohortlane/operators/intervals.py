@@ -121,28 +121,6 @@ def as_of(queries: DataFrame, events: DataFrame, keys: Sequence[str], query_date
                     *[F.col(f"_last.{v}").alias(v) for v in values]))
 
 
-def count_through(queries: DataFrame, events: DataFrame, keys: Sequence[str], query_date: str,
-                  event_date: str, strict: bool = False, out: str = "n") -> DataFrame:
-    """For each distinct (keys, query_date): how many events fall on or before it.
-
-    Events are first counted per key and day, then a running sum over the
-    merged per-key timeline answers every query.  With ``strict`` events on
-    the query day are not counted.  Returns (keys, query_date, out).
-    """
-    keys = list(keys)
-    q_flag, e_flag = (0, 1) if strict else (1, 0)
-    q = (queries.select(*keys, F.col(query_date).alias("_d")).distinct()
-         .withColumn("_f", F.lit(q_flag)).withColumn("_n", F.lit(0).cast("long")))
-    e = (events.groupBy(*keys, F.col(event_date).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-         .withColumn("_f", F.lit(e_flag)))
-    w = (Window.partitionBy(*keys).orderBy("_d", "_f")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (q.unionByName(e)
-            .withColumn("_c", F.sum("_n").over(w))
-            .filter(F.col("_f") == q_flag)
-            .select(*keys, F.col("_d").alias(query_date), F.col("_c").cast("long").alias(out)))
-
-
 def count_between(queries: DataFrame, events: DataFrame, keys: Sequence[str], lo: str, hi: str,
                   event_date: str, out: str = "n") -> DataFrame:
     """For each distinct (keys, lo, hi): events with lo <= date <= hi.
