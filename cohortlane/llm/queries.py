@@ -53,13 +53,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint against that of an edited copy and of the next document."""
     compared = winnowing.edited_fingerprints(_table(spark, folder, "documents"))
-    own, edited, following = (F.col(c) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
+    own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
     return compared.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"),
                            F.sha2("edited", 256).alias("edited_sha256"),
                            winnowing.written(own).alias("fingerprint"),
                            winnowing.written(edited).alias("edited_fingerprint"),
-                           winnowing.likeness(own, edited).alias("near_edited"),
-                           winnowing.likeness(own, following).alias("near_next"))
+                           winnowing.likeness(own["hash"], edited["hash"]).alias("near_edited"),
+                           winnowing.likeness(own["hash"], F.col("next_hashes")).alias("near_next"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def winnow(text: Column, k: int = 4, window: int = 4) -> Column:
+def winnow(text: Column, k: int = 4, window: int = 5) -> Column:
     """The fingerprint of a text: an array of (``position``, ``hash``), positions counted in words from 0.
 
     A text under ``k`` words has one hash of all its words, and one with fewer hashes than a window
@@ -52,9 +52,9 @@ def winnow(text: Column, k: int = 4, window: int = 4) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes of two fingerprints as a share of all their hashes: 1 for equal ones, two
+    """Shared hashes of two fingerprints (arrays of their hashes) as a share of all their hashes: 1 for equal ones, two
     empty ones included, 0 for those that have nothing in common."""
-    shared, every = F.size(F.array_intersect(a["hash"], b["hash"])), F.size(F.array_union(a["hash"], b["hash"]))
+    shared, every = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / F.greatest(every, F.lit(1)))
 
 
@@ -80,13 +80,13 @@ def followers(keys: DataFrame, key: str) -> DataFrame:
             .withColumn("next_key", F.coalesce("next_key", "_head")).drop("_part", "_head"))
 
 
-def edited_fingerprints(docs: DataFrame, k: int = 4, window: int = 4, key: str = "doc_id",
+def edited_fingerprints(docs: DataFrame, k: int = 4, window: int = 5, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """How fingerprints react to an edit: every document's fingerprint beside that of its text with the
     last third replaced by the beginning of the next document.
 
     Returns ``key``, ``n_chars``, ``edited`` (the text), ``fingerprint``, ``edited_fingerprint`` and
-    ``next_fingerprint``.  The next document has the next smaller key, and the last one is followed by
+    ``next_hashes`` (those of the next document).  The next document has the next smaller key, and the last one is followed by
     the first.  Keys must be unique and not null; a null text counts as empty.
     """
     whole = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text"))
@@ -94,9 +94,9 @@ def edited_fingerprints(docs: DataFrame, k: int = 4, window: int = 4, key: str =
     # What a document gives to the one before it: the text that goes there, and its own fingerprint.
     wanted = order.select(F.col("next_key").alias(key), F.col(key).alias("_before"), "n_chars")
     given = (whole.join(wanted, key)
-             .select(F.col("_before").alias(key), "n_chars", winnow(F.col("_text"), k, window).alias("next_fingerprint"),
+             .select(F.col("_before").alias(key), "n_chars", winnow(F.col("_text"), k, window)["hash"].alias("next_hashes"),
                      F.expr("substring(_text, 1, cast(floor(n_chars / 3) as int))").alias("_end")))
     kept = F.expr("substring(_text, 1, cast(n_chars - floor(n_chars / 3) as int))")
     return (whole.join(given, key).withColumn("edited", F.concat(kept, "_end"))
             .select(key, "n_chars", "edited", winnow(F.col("_text"), k, window).alias("fingerprint"),
-                    winnow(F.col("edited"), k, window).alias("edited_fingerprint"), "next_fingerprint"))
+                    winnow(F.col("edited"), k, window).alias("edited_fingerprint"), "next_hashes"))
