@@ -5,6 +5,8 @@ corpus.  Sending each window on its own would multiply the text ``k`` times, so
 consecutive windows that share a minimiser (the smallest hash among their short
 word groups) travel together as one packed string to the minimiser's bucket.
 Equal windows have equal minimisers and therefore meet there, in sorted order.
+Which minimisers more than one document has is found out first, from their
+hashes alone: text travels only where a window can have a partner.
 
 A small sample of the documents steers the traffic, never the result: word
 groups that are common in it are avoided as minimisers, and windows that are
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
@@ -34,6 +36,8 @@ GROUP_WORDS = 3
 # Documents sampled to find common word groups and windows, and in how many of them one is common.
 SAMPLE_DOCS = 2000
 COMMON_IN = 10
+# Buckets travel in this many lots for each partition that receives them.
+LOTS_PER_PARTITION = 8
 # Keys of documents without one: larger than every key.
 NO_KEY = (1 << 63) - 1
 
@@ -76,6 +80,8 @@ class _Windows:
 
 
 def _member(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
+    if not len(sorted_set):
+        return np.zeros(len(values), dtype=bool)
     at = np.minimum(np.searchsorted(sorted_set, values), len(sorted_set) - 1)
     return sorted_set[at] == values
 
@@ -149,43 +155,95 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], change]), np.concatenate([change, [len(flags)]]) - 1
 
 
-def _packs(settled: _Settled, least: np.ndarray, common_groups: np.ndarray, k: int):
-    """Rows to send: packed runs of windows by minimiser, and, with a null string, runs of common
-    windows that an earlier document has."""
+PACK = pa.schema([("bucket", pa.int64()), ("key", pa.int64()), ("mark", pa.int64()), ("first", pa.int32()),
+                  ("last", pa.int32()), ("packed", pa.binary())])
+
+
+def _pairs(doc: np.ndarray, minimiser: np.ndarray) -> np.ndarray:
+    """One number for a document and a minimiser."""
+    return mix(minimiser ^ mix(doc.astype(np.uint64)))
+
+
+def _minimisers(settled: _Settled, common_groups: np.ndarray, k: int):
+    """The distinct minimisers of each document's windows, common windows aside."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
-            marks = batch.column(1).to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch.column(2)):
+            for block in text_blocks(batch.column(1)):
                 windows = _Windows(block, k, common_groups)
-                if not len(windows.first):
-                    continue
-                first, doc = windows.first, windows.words.doc[windows.first]
-                state = np.zeros(len(first), dtype=np.int64)  # 0: to compare, 1: common and first, 2: common, repeated
-                at, which = settled.find(windows, k)
-                state[at] = 1 + (least[which] < keys[block.first + doc[at]])
-                new = np.ones(len(first), dtype=bool)
-                new[1:] = ((doc[1:] != doc[:-1]) | (state[1:] != state[:-1])
-                           | ((windows.minimiser[1:] != windows.minimiser[:-1]) & (state[1:] == 0)))
-                begin = np.flatnonzero(new)
-                end = np.append(begin[1:], len(first)) - 1
-                kept = state[begin] != 1
-                begin, end = begin[kept], end[kept]
-                a, b = first[begin], first[end] + k - 1
-                data, lo, hi = windows.text.data, windows.text.starts[a].tolist(), windows.text.ends[b].tolist()
-                sent = state[begin] == 0
-                doc_first = np.searchsorted(windows.words.doc, doc[begin])
-                row = block.first + doc[begin]
-                bucket = windows.minimiser[begin].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(sent, bucket, mix(row.astype(np.uint64)).view(np.int64))), pa.array(keys[row]),
-                     pa.array(marks[row]), pa.array((a - doc_first).astype(np.int32)),
-                     pa.array((b - doc_first).astype(np.int32)),
-                     pa.array([data[x:y] if s else None for x, y, s in zip(lo, hi, sent.tolist())], pa.binary())],
-                    names=["bucket", "key", "mark", "first", "last", "packed"])
+                sent = np.ones(len(windows.first), dtype=bool)
+                sent[settled.find(windows, k)[0]] = False
+                doc, minimiser = windows.words.doc[windows.first[sent]], windows.minimiser[sent]
+                _, at = np.unique(_pairs(doc, minimiser), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(minimiser[at].view(np.int64)),
+                                                  pa.array(keys[block.first + doc[at]])], names=["minimiser", "_key"])
     return run
 
 
+def _pack(windows: _Windows, settled: _Settled, least: np.ndarray, keys: np.ndarray, marks: np.ndarray,
+          shared: pa.ListArray, k: int) -> pa.RecordBatch:
+    """Packed runs of windows by minimiser, and, with a null string, runs of common windows that an
+    earlier document has.  ``keys``, ``marks`` and ``shared`` (the minimisers that other documents have
+    too) are those of the block's documents."""
+    first, doc = windows.first, windows.words.doc[windows.first]
+    owner = np.repeat(np.arange(len(shared)), shared.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    partners = np.sort(_pairs(owner, shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64)))
+    # 0: to compare, 1: nothing to do, 2: common and repeated
+    state = (~_member(_pairs(doc, windows.minimiser), partners)).astype(np.int64)
+    at, which = settled.find(windows, k)
+    state[at] = 1 + (least[which] < keys[doc[at]])
+    new = np.ones(len(first), dtype=bool)
+    new[1:] = ((doc[1:] != doc[:-1]) | (state[1:] != state[:-1])
+               | ((windows.minimiser[1:] != windows.minimiser[:-1]) & (state[1:] == 0)))
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(first))[:len(begin)] - 1
+    kept = state[begin] != 1
+    begin, end = begin[kept], end[kept]
+    a, b, sent = first[begin], first[end] + k - 1, state[begin] == 0
+    data, lo, hi = windows.text.data, windows.text.starts[a].tolist(), windows.text.ends[b].tolist()
+    doc = doc[begin]
+    doc_first = np.searchsorted(windows.words.doc, doc)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(sent, windows.minimiser[begin], mix(keys[doc].astype(np.uint64))).view(np.int64)),
+         pa.array(keys[doc]), pa.array(marks[doc]), pa.array((a - doc_first).astype(np.int32)),
+         pa.array((b - doc_first).astype(np.int32)),
+         pa.array([data[x:y] if s else None for x, y, s in zip(lo, hi, sent.tolist())], pa.binary())], schema=PACK)
+
+
+def _parcels(settled: _Settled, least: np.ndarray, common_groups: np.ndarray, k: int, lots: int):
+    """The packs of a batch of documents, dealt into lots by bucket; each lot travels compressed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, shared = (batch.column(batch.schema.get_field_index(c)) for c in ("_text", "_shared"))
+            keys, marks = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False)
+                           for c in ("_key", "_mark"))
+            packs = []
+            for block in text_blocks(text):
+                rows = slice(block.first, block.first + len(block.offsets) - 1)
+                packs.append(_pack(_Windows(block, k, common_groups), settled, least, keys[rows], marks[rows],
+                                   shared[rows], k))
+            table = pa.Table.from_batches(packs, schema=PACK).combine_chunks()
+            lot = mix(table["bucket"].to_numpy().view(np.uint64)) % np.uint64(lots)
+            order = np.argsort(lot, kind="stable")
+            table, lot = table.take(pa.array(order)).combine_chunks(), lot[order]
+            used, begin = np.unique(lot, return_index=True)
+            parcels = []
+            for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(lot)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, PACK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_table(table.slice(a, b - a))
+                parcels.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(parcels, pa.binary())],
+                                             names=["lot", "parcel"])
+    return run
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel in batch.column(1):
+            yield from pa.ipc.open_stream(parcel.as_buffer())
+
+
 def _repeated(k: int):
     """Word ranges covered by windows that an earlier document has.  Rows come sorted by bucket and
     key, so the first sight of a window is its earliest document."""
@@ -236,15 +294,22 @@ def _repeated(k: int):
 
 
 def repeated_ranges(docs: DataFrame, k: int) -> DataFrame:
-    """Word ranges (``first`` to ``last``, from 0) that repeat an earlier document, by ``_key``
-    and ``_mark``; ranges of one document may overlap."""
-    groups, strings = _common(docs, k)
+    """Word ranges (``first`` to ``last``, from 0) that repeat an earlier document, by ``key`` and
+    ``mark``; ranges of one document may overlap."""
+    texts = docs.select("_key", "_text")
+    groups, strings = _common(texts, k)
     settled = _Settled(strings)
-    least = _first_keys(docs, settled, k) if strings else np.empty(0, dtype=np.int64)
-    return (docs.select("_key", "_mark", "_text")
-            .mapInArrow(_packs(settled, least, groups, k),
-                        "bucket long, key long, mark long, first int, last int, packed binary")
-            .repartition("bucket").sortWithinPartitions("bucket", "key")
+    least = _first_keys(texts, settled, k) if strings else np.empty(0, dtype=np.int64)
+    same = Window.partitionBy("minimiser")
+    shared = (texts.mapInArrow(_minimisers(settled, groups, k), "minimiser long, _key long")
+              .withColumn("_others", F.min("_key").over(same) != F.max("_key").over(same)).where("_others")
+              .groupBy("_key").agg(F.collect_set("minimiser").alias("_shared")))
+    lots = LOTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # All columns go along, so that this join and the one that cuts the texts share one exchange.
+    return (docs.join(shared, "_key", "left")
+            .mapInArrow(_parcels(settled, least, groups, k, lots), "lot long, parcel binary").repartition("lot")
+            .mapInArrow(_unpacked, "bucket long, key long, mark long, first int, last int, packed binary")
+            .sortWithinPartitions("bucket", "key")
             .mapInArrow(_repeated(k), "key long, mark long, first int, last int"))
 
 
@@ -253,11 +318,12 @@ def _cut(keep_layout: bool):
         for batch in batches:
             column = pa.array(batch.column(0)).cast(pa.large_binary())
             texts, counts, removed = [], [], []
-            for text, ranges in zip(column.to_pylist(), batch.column(1).to_pylist()):
+            for text, mark, ranges in zip(column.to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 words = (text or b"").split()
                 kept = np.ones(len(words), dtype=bool)
                 for r in ranges or ():
-                    kept[r["first"]:r["last"] + 1] = False
+                    if r["mark"] == mark:  # else it belongs to another row with the same key
+                        kept[r["first"]:r["last"] + 1] = False
                 gone = len(words) - int(kept.sum())
                 if keep_layout and not gone:
                     texts.append(text)
@@ -267,8 +333,8 @@ def _cut(keep_layout: bool):
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
-                 pa.array(removed, pa.int64()), *batch.columns[2:]],
-                names=["_kept", "_n_words", "_n_removed", *batch.schema.names[2:]])
+                 pa.array(removed, pa.int64()), *batch.columns[3:]],
+                names=["_kept", "_n_words", "_n_removed", *batch.schema.names[3:]])
     return run
 
 
@@ -282,13 +348,12 @@ def without_repeats(docs: DataFrame, k: int = 13, keep_layout: bool = True, key:
     stays as it is, a null included (else it becomes empty).  Texts under ``k`` words never change.
     Rows with equal keys keep their common windows, and a row without a key comes last.
     """
-    keyed = docs.withColumns({"_key": F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)),
-                              "_mark": F.xxhash64(text), "_text": F.col(text)})
-    ranges = (repeated_ranges(keyed.select("_key", "_mark", "_text"), k)
-              .groupBy(F.col("key").alias("_key"), F.col("mark").alias("_mark"))
-              .agg(F.collect_list(F.struct("first", "last")).alias("_ranges")))
     rest = [c for c in docs.columns if c != text]
-    joined = keyed.join(ranges, ["_key", "_mark"], "left").select("_text", "_ranges", *rest)
+    keyed = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_key"),
+                        F.xxhash64(text).alias("_mark"), F.col(text).alias("_text"), *rest)
+    ranges = (repeated_ranges(keyed, k).groupBy(F.col("key").alias("_key"))
+              .agg(F.collect_list(F.struct("mark", "first", "last")).alias("_ranges")))
+    joined = keyed.join(ranges, "_key", "left").select("_text", "_mark", "_ranges", *rest)
     cut = joined.mapInArrow(_cut(keep_layout), "_kept string, _n_words long, _n_removed long"
                             + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in rest))
     return cut.select(*[F.col("_kept").alias(text) if c == text else F.col(c) for c in docs.columns],
