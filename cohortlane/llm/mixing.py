@@ -144,7 +144,8 @@ def mixed_spans(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
               .select("_source", "_block", "_row",
                       F.greatest(F.col("_block") * block - F.col("_at"), F.lit(0)).alias("first"),
                       (F.least((F.col("_block") + 1) * block - F.col("_at"), "size") - 1).alias("last")))
-    spans = taken.join(pieces, ["_source", "_block"]).drop("_source", "_block")
+    # Both sides grow with the documents, though the slots start from a short table.
+    spans = taken.hint("merge").join(pieces, ["_source", "_block"]).drop("_source", "_block")
     return spans, known.drop("_source", "_before", "_begin", "_blocks", "_tie")
 
 
