@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlane.functions.shipping import ship_by_value
 from cohortlane.llm.ordering import with_running_totals
 from cohortlane.llm.textbatch import mix as scramble
+from cohortlane.llm.textbatch import row_parts
 
 ship_by_value(sys.modules[__name__])
 
@@ -170,7 +171,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     others = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_parts(batches, 256):
             rows, passages = [], []
             for row, (passage, copies) in enumerate(zip(batch.column(0).cast(pa.binary()).to_pylist(),
                                                         batch.column(1).to_pylist())):

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
-from cohortlane.llm.vocabulary import encoder
+from cohortlane.llm.textbatch import row_parts
+from cohortlane.llm.vocabulary import encoder, read_byte_pairs
 
 ship_by_value(sys.modules[__name__])
 
@@ -60,25 +61,26 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``capacity``: ``key``,
     ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit).  Only a document that is
     longer is cut; then all pieces but the first are full."""
+    # An encoder pickles as its vocabulary and is rebuilt once in each worker process.
+    shared = docs.sparkSession.sparkContext.broadcast(encoder(read_byte_pairs(vocabulary)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows, pieces, starts, lengths, ids = [], [], [], [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    tokens = np.append(encode.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
-                    cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
-                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append(row)
-                        pieces.append(piece)
-                        starts.append(a)
-                        lengths.append(b - a)
-                        ids.append(tokens[a:b].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
-                    names=[key, "piece", "start", "length", "ids"])
+        encode = shared.value.encode_to_numpy
+        for part in row_parts(batches, 256):
+            rows, pieces, starts, lengths, ids = [], [], [], [], []
+            for row, text in enumerate(part.column(1).to_pylist()):
+                tokens = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append(row)
+                    pieces.append(piece)
+                    starts.append(a)
+                    lengths.append(b - a)
+                    ids.append(tokens[a:b].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
+                names=[key, "piece", "start", "length", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids binary")
@@ -93,7 +95,7 @@ def pack(pieces: DataFrame, packers: int, capacity: int = 1024, key: str = "doc_
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, base = SumOfSquares(capacity), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in row_parts(batches, 1024):
             lengths = batch.column(batch.schema.get_field_index("length")).to_pylist()
             places = [packer.place(n) for n in lengths]
             yield pa.RecordBatch.from_arrays(

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
-from cohortlane.llm.textbatch import (SpacedText, SpanHasher, TextBlock, Words, mix, single_spaced, split_words,
-                                      text_blocks, word_hashes)
+from cohortlane.llm.textbatch import (SpacedText, SpanHasher, TextBlock, Words, mix, row_parts, single_spaced,
+                                      split_words, text_blocks, word_hashes)
 
 ship_by_value(sys.modules[__name__])
 
@@ -213,7 +213,7 @@ def _pack(windows: _Windows, settled: _Settled, least: np.ndarray, keys: np.ndar
 def _parcels(settled: _Settled, least: np.ndarray, common_groups: np.ndarray, k: int, lots: int):
     """The packs of a batch of documents, dealt into lots by bucket; each lot travels compressed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches, 4096):
+        for batch in row_parts(batches, 4096):
             text, shared = (batch.column(batch.schema.get_field_index(c)) for c in ("_text", "_shared"))
             keys, marks = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False)
                            for c in ("_key", "_mark"))
@@ -313,16 +313,9 @@ def repeated_ranges(docs: DataFrame, k: int) -> DataFrame:
             .mapInArrow(_repeated(k), "key long, mark long, first int, last int"))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Batches of at most ``rows`` rows, so that what is made of one stays small."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def _cut(keep_layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches, 512):
+        for batch in row_parts(batches, 512):
             column = pa.array(batch.column(0)).cast(pa.large_binary())
             texts, counts, removed = [], [], []
             for text, mark, ranges in zip(column.to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):

@@ -43,6 +43,13 @@ class Words(NamedTuple):
     doc: np.ndarray
 
 
+def row_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that what is made of one stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """A text column as byte blocks; a null counts as an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -45,14 +45,14 @@ def read_byte_pairs(path: str) -> BytePairs:
     return BytePairs(ids, merges, special)
 
 
-def encoder(path: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level ``.json`` vocabulary that gives the ids its own library gives.
+def encoder(pairs: BytePairs) -> tiktoken.Encoding:
+    """An encoder that gives the ids that the vocabulary's own library gives.
 
     It takes a token's id as its merge rank, which holds where ids were given in merge order; other
     vocabularies are refused.
     """
-    pairs = read_byte_pairs(path)
     joined = [i for _, i in pairs.merges.values()]
     if joined != sorted(joined):
-        raise ValueError(f"the ids of {path} are not in merge order")
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=pairs.ids, special_tokens=pairs.special)
+        raise ValueError("the ids of the vocabulary are not in merge order")
+    return tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=pairs.ids,
+                             special_tokens=pairs.special)
