@@ -243,8 +243,9 @@ def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, s
     parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism,
                        math.ceil(rows / ROWS_PER_FIT_PARTITION)))
     data = materialize(data.repartition(parts))
+    every = data.select(F.explode("covs")).distinct().count()
     vectorizer = CountVectorizer(inputCol="covs", outputCol="features", binary=True,
-                                 vocabSize=1 << 22, minDF=1.0).fit(data)
+                                 vocabSize=max(every, 1), minDF=1.0).fit(data)
     vec = materialize(vectorizer.transform(data))
     lr = LogisticRegression(elasticNetParam=1.0, standardization=False, fitIntercept=True,
                             maxIter=40, tol=1e-5)
@@ -321,102 +322,41 @@ def trim_by_score(scores: DataFrame, fraction: float = 0.05) -> DataFrame:
 
 # --------------------------------------------------------------------------- matching
 
-MATCH_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, subject_id long, treatment int, "
-                "propensity_score double, stratum_id long, _matched boolean")
-
-
-def _greedy_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy 1:1 nearest-neighbour matching within one score block, targets by descending score."""
-    cal = float(pdf["_caliper"].iloc[0])
-    t = pdf[pdf["treatment"] == 1].sort_values(["_logit", "subject_id"], ascending=[False, True])
-    c = pdf[pdf["treatment"] == 0].sort_values(["_logit", "subject_id"])
-    cl = c["_logit"].to_numpy()
-    free = np.ones(len(cl), dtype=bool)
-    # next free index to the right / left, with path compression
-    nxt = np.arange(len(cl) + 1)
-    prv = np.arange(len(cl) + 1)  # prv[i+1] points to a free index <= i, shifted by one
-
-    def find_right(i):
-        root = i
-        while nxt[root] != root:
-            root = nxt[root]
-        while nxt[i] != root:
-            nxt[i], i = root, nxt[i]
-        return root
-
-    def find_left(i):  # i is index+1
-        root = i
-        while prv[root] != root:
-            root = prv[root]
-        while prv[i] != root:
-            prv[i], i = root, prv[i]
-        return root
-
-    pairs = []
-    for tid, tl in zip(t["subject_id"].to_numpy(), t["_logit"].to_numpy()):
-        pos = int(np.searchsorted(cl, tl))
-        r = find_right(pos)
-        left = find_left(pos) - 1
-        best, dist = -1, math.inf
-        if r < len(cl) and abs(cl[r] - tl) <= cal:
-            best, dist = r, abs(cl[r] - tl)
-        if left >= 0 and abs(tl - cl[left]) <= cal and abs(tl - cl[left]) < dist:
-            best = left
-        if best >= 0:
-            free[best] = False
-            nxt[best] = best + 1
-            prv[best + 1] = best
-            pairs.append((tid, int(c["subject_id"].iloc[best])))
-    key = pdf[["target_cohort_id", "comparator_cohort_id"]].iloc[0]
-    base = int(pdf["_block"].iloc[0]) * 10_000_000 + int(pdf["_pass"].iloc[0]) * 1_000_000_000_000
-    matched_ids = {}
-    for k, (a, b) in enumerate(pairs):
-        matched_ids[a] = base + k + 1
-        matched_ids[b] = base + k + 1
-    out = pdf[["subject_id", "treatment", "propensity_score"]].copy()
-    out["stratum_id"] = out["subject_id"].map(matched_ids).astype("float")
-    out["_matched"] = out["stratum_id"].notna()
-    out["stratum_id"] = out["stratum_id"].fillna(-1).astype("int64")
-    out.insert(0, "comparator_cohort_id", int(key["comparator_cohort_id"]))
-    out.insert(0, "target_cohort_id", int(key["target_cohort_id"]))
-    out["treatment"] = out["treatment"].astype("int32")
-    return out
+# Where the caliper-wide cells begin in each pass, in calipers.
+CELL_SHIFTS = (0.0, 0.5, 0.25, 0.75, 0.125, 0.625)
 
 
-def match_on_score(scores: DataFrame, caliper_sd: float = 0.2, block_calipers: int = 40,
-                   max_block_rows: int = 200_000) -> DataFrame:
+def match_on_score(scores: DataFrame, caliper_sd: float = 0.2) -> DataFrame:
     """1:1 matching on the logit score within a caliper of ``caliper_sd`` SDs, without replacement.
 
-    Persons are cut into score blocks ``block_calipers`` calipers wide (and,
-    for a crowded block, into hashed sub-blocks of at most ``max_block_rows``),
-    matched greedily per block in ``applyInPandas``, then the unmatched are
-    matched again in blocks shifted by half a block.  Each output row is a
-    matched person; a pair shares its ``stratum_id``.
+    The scores are cut into cells one caliper wide, so any two persons of a cell may be matched; the
+    n-th target of a cell is matched with its n-th comparator by score.  Those left over are tried
+    again in shifted cells.  Pairs depend on the scores and ids alone, not on how rows are stored.
+    Each output row is a matched person; a pair shares its ``stratum_id``, the target's id.
     """
     logit = F.log(F.col("propensity_score") / (F.lit(1.0) - F.col("propensity_score")))
-    s = scores.withColumn("_logit", logit)
-    sd = s.groupBy(*PAIR).agg((F.stddev_samp("_logit") * caliper_sd).alias("_caliper"))
-    s = s.join(F.broadcast(sd), PAIR).filter(F.col("_caliper").isNotNull() & (F.col("_caliper") > 0))
-    width = F.col("_caliper") * block_calipers
-
-    def one_pass(df: DataFrame, offset: float, pass_no: int) -> DataFrame:
-        blk = F.floor(F.col("_logit") / width + F.lit(offset)).cast("long")
-        b = df.withColumn("_blk", blk)
-        sizes = b.groupBy(*PAIR, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-        salts = sizes.select(*PAIR, "_blk", F.greatest(F.lit(1), F.ceil(F.col("_n") / max_block_rows))
-                             .cast("long").alias("_k"))
-        b = (b.join(F.broadcast(salts), PAIR + ["_blk"])
-             .withColumn("_salt", F.pmod(F.xxhash64("subject_id"), F.col("_k")))
-             .withColumn("_block", F.col("_blk") * 64 + F.col("_salt"))
-             .withColumn("_pass", F.lit(pass_no)))
-        return b.groupBy(*PAIR, "_block").applyInPandas(_greedy_block, MATCH_SCHEMA)
-
-    first = materialize(one_pass(s, 0.0, 1))
-    left = (first.filter(~F.col("_matched")).select(*PAIR, "subject_id")
-            .join(s, PAIR + ["subject_id"]))
-    second = one_pass(left, 0.5, 2)
-    matched = first.filter("_matched").unionByName(second.filter("_matched"))
-    return matched.drop("_matched")
+    left = scores.select(*PAIR, "subject_id", "treatment", "propensity_score", logit.alias("_logit"))
+    sd = left.groupBy(*PAIR).agg((F.coalesce(F.stddev_samp("_logit"), F.lit(0.0)) * caliper_sd).alias("_caliper"))
+    left = materialize(left.join(F.broadcast(sd), PAIR))  # one row per comparison
+    matched = []
+    for shift in CELL_SHIFTS:
+        # Without any spread all scores of a comparison are equal and share one cell.
+        cell = F.coalesce(F.floor(F.try_divide(F.col("_logit"), F.col("_caliper")) + shift), F.lit(0))
+        ranked = left.withColumn("_cell", cell).withColumn("_place", F.row_number().over(
+            Window.partitionBy(*PAIR, "_cell", "treatment").orderBy("_logit", "subject_id")))
+        place = PAIR + ["_cell", "_place"]
+        pairs = ranked.groupBy(*place).agg(
+            F.min(F.when(F.col("treatment") == 1, F.col("subject_id"))).alias("stratum_id"),
+            F.countDistinct("treatment").alias("_arms"))
+        tried = materialize(ranked.join(pairs, place).withColumn(
+            "stratum_id", F.when(F.col("_arms") == 2, F.col("stratum_id"))))
+        matched.append(tried.where(F.col("stratum_id").isNotNull()).select(
+            *PAIR, "subject_id", "treatment", "propensity_score", "stratum_id"))
+        left = tried.where(F.col("stratum_id").isNull()).select(*left.columns)
+    out = matched[0]
+    for more in matched[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 # --------------------------------------------------------------------------- outcome model
@@ -425,15 +365,22 @@ COX_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outcome_id long
               "se_log_rr double, p double")
 
 
-def _cox_beta(n1, n0, d1, d0):
-    """(beta, se) of the Breslow partial likelihood for one binary regressor, or None."""
-    if d1.sum() == 0 or d0.sum() == 0:
-        return None
+def _risk_sets(n1, n0, d1, d0):
+    """Per event day, from persons leaving and events by arm and day: persons at risk in either arm, all
+    events and the target's.  Days on which only one arm is at risk say nothing about the ratio."""
     r1 = np.cumsum(n1[::-1])[::-1]  # at risk: persons whose time is >= t
     r0 = np.cumsum(n0[::-1])[::-1]
     d = d1 + d0
-    ev = d > 0
-    r1, r0, d, d1 = r1[ev], r0[ev], d[ev], d1[ev]
+    keep = (d > 0) & (r1 > 0) & (r0 > 0)
+    return np.stack([r1[keep], r0[keep], d[keep], d1[keep]])
+
+
+def _cox_beta(sets):
+    """(beta, se) of the Breslow partial likelihood for one binary regressor, or None if it has no
+    single finite maximum.  ``sets`` are the risk sets of one or more strata."""
+    r1, r0, d, d1 = sets
+    if d1.sum() == 0 or (d - d1).sum() == 0:
+        return None
     beta = 0.0
     for _ in range(100):
         e = math.exp(beta)
@@ -454,17 +401,22 @@ def _cox_beta(n1, n0, d1, d0):
     return None
 
 
-def _cox_fitter(keys: list[str]):
-    """Per group of per-day counts (time, treatment, n, d): log hazard ratio, SE and Wald p."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = {k: pdf[k].iloc[0] for k in keys}
-        out.update({"log_rr": None, "se_log_rr": None, "p": None})
-        wide = pdf.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
-                               fill_value=0).sort_index()
+def _cox_fitter(keys: list[str], stratum: str | None = None):
+    """Per group of per-day counts (time, treatment, n, d): log hazard ratio, SE and Wald p.  With
+    ``stratum`` persons are compared only within the same value of that column."""
+    def sets(part: pd.DataFrame) -> np.ndarray:
+        wide = part.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
+                                fill_value=0).sort_index()
 
         def arr(v, arm):
             return wide[v][arm].to_numpy(float) if arm in wide[v] else np.zeros(len(wide))
-        fit = _cox_beta(arr("n", 1), arr("n", 0), arr("d", 1), arr("d", 0))
+        return _risk_sets(arr("n", 1), arr("n", 0), arr("d", 1), arr("d", 0))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = {k: pdf[k].iloc[0] for k in keys}
+        out.update({"log_rr": None, "se_log_rr": None, "p": None})
+        parts = [part for _, part in pdf.groupby(stratum)] if stratum else [pdf]
+        fit = _cox_beta(np.concatenate([sets(part) for part in parts], axis=1))
         if fit is not None:
             beta, se = fit
             out.update({"log_rr": beta, "se_log_rr": se,
@@ -479,8 +431,22 @@ def cox_outcome_model(per_day: DataFrame) -> DataFrame:
     Reads per-(model, arm, day) counts (``model_day_counts``), so a model's
     fit sees at most two rows per follow-up day however many persons it covers.
     """
-    fits = per_day.select(*MODEL, "treatment", "time", "n", "d").groupBy(*MODEL).applyInPandas(
-        _cox_fitter(MODEL), COX_SCHEMA)
+    return _with_counts(per_day, per_day.select(*MODEL, "treatment", "time", "n", "d").groupBy(*MODEL)
+                        .applyInPandas(_cox_fitter(MODEL), COX_SCHEMA))
+
+
+def stratified_outcome_model(per_day: DataFrame, per_day_strata: DataFrame) -> DataFrame:
+    """Hazard ratio of target vs comparator per comparison and outcome, adjusted by propensity stratum.
+
+    At each event a person is compared only with persons at risk in the same stratum.
+    ``per_day_strata`` holds the counts of ``per_day`` by ``stratum_id``.
+    """
+    return _with_counts(per_day, per_day_strata.select(*MODEL, "stratum_id", "treatment", "time", "n", "d")
+                        .groupBy(*MODEL).applyInPandas(_cox_fitter(MODEL, "stratum_id"), COX_SCHEMA))
+
+
+def _with_counts(per_day: DataFrame, fits: DataFrame) -> DataFrame:
+    """Ratios with intervals from fitted log ratios, beside the arms' persons, days and events."""
     t, c = F.col("treatment") == 1, F.col("treatment") == 0
 
     def arm_sum(cond, col):

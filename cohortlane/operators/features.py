@@ -249,7 +249,7 @@ def risk_scores(cohort: DataFrame, conditions: DataFrame, concept_ancestor: Data
     ``categories`` is a small input table (score_id, category, concept_id,
     weight): a category is present when a condition on or before the index
     day falls under one of its concepts (the concept itself included); each
-    present category counts once.  Conditions are reduced to each person's
+    present category counts once, with the highest weight that applies.  Conditions are reduced to each person's
     earliest date per concept before meeting the cohort.
     """
     first = conditions.groupBy("person_id", F.col("condition_concept_id").alias("concept_id")).agg(
@@ -262,6 +262,6 @@ def risk_scores(cohort: DataFrame, conditions: DataFrame, concept_ancestor: Data
                                   F.col("ancestor_concept_id").alias("category_concept_id"))
     cats = categories.select("score_id", "category", F.col("concept_id").alias("category_concept_id"), "weight")
     hits = (present.join(anc, "concept_id").join(F.broadcast(cats), "category_concept_id")
-            .select("cohort_definition_id", "person_id", "score_id", "category", "weight").distinct())
+            .groupBy("cohort_definition_id", "person_id", "score_id", "category").agg(F.max("weight").alias("weight")))
     return hits.groupBy("cohort_definition_id", F.col("person_id").alias("subject_id"), "score_id").agg(
         F.sum("weight").cast("double").alias("score_value"))

@@ -166,3 +166,22 @@ def treatment_sequence(steps: DataFrame, target_id: int, depth: int = 3) -> Data
         aggs.append(F.max(F.when(F.col("ordinal") == k, F.col("combo_mask"))).alias(f"step_{k}_mask"))
         aggs.append(F.max(F.when(F.col("ordinal") == k, F.col("step_start"))).alias(f"step_{k}_start"))
     return s.groupBy("person_id").agg(*aggs)
+
+
+def treatment_switches(cleaned: DataFrame, target_cohort_id: int) -> DataFrame:
+    """Persons of a target cohort per pair of first and second line, from cleaned path counts."""
+    return (cleaned.where((F.col("target_cohort_id") == target_cohort_id) & F.col("step_2").isNotNull())
+            .where(F.col("step_1").isNotNull())
+            .groupBy(F.col("step_1").alias("first_line"), F.col("step_2").alias("second_line"))
+            .agg(F.sum("count_value").cast("long").alias("person_count")))
+
+
+def first_line_shares(cleaned: DataFrame, year_of_cohort: Mapping[int, int]) -> DataFrame:
+    """Share of each first line among the treated persons of a diagnosis year, from cleaned path counts
+    of the cohorts in ``year_of_cohort``."""
+    year = F.create_map(*[F.lit(x) for pair in year_of_cohort.items() for x in pair])[F.col("target_cohort_id").cast("int")]
+    lines = (cleaned.where(F.col("target_cohort_id").isin(list(year_of_cohort)))
+             .groupBy(year.cast("int").alias("diagnosis_year"), F.col("step_1").alias("first_line"))
+             .agg(F.sum("count_value").cast("long").alias("person_count")))
+    total = F.sum("person_count").over(Window.partitionBy("diagnosis_year"))
+    return lines.withColumn("share", F.col("person_count") / total)

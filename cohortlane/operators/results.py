@@ -8,8 +8,10 @@ covariate; everything is plain column arithmetic and small joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.frames import split_ids
@@ -21,6 +23,8 @@ MODEL = PAIR + ["outcome_id"]
 COUNTS = ["target_subjects", "comparator_subjects", "target_days", "comparator_days",
           "target_outcomes", "comparator_outcomes"]
 SUPPRESSED = ["target_subjects", "comparator_subjects", "target_outcomes", "comparator_outcomes"]
+# The covariate family of five-year age groups.
+AGE_GROUPS = 3
 ESTIMATES = ["rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr"]
 CALIBRATED = ["calibrated_p", "calibrated_rr", "calibrated_ci95_lb", "calibrated_ci95_ub",
               "calibrated_log_rr", "calibrated_se_log_rr"]
@@ -105,8 +109,9 @@ def effect_summary(main: DataFrame, minimum: int) -> DataFrame:
 def balance_export(balance: DataFrame, arm_sizes: DataFrame, minimum: int) -> DataFrame:
     """Rounded balance with small-count means suppressed and all-zero rows dropped.
 
-    ``arm_sizes`` has (target, comparator, n_target, n_comparator).  A non-zero
-    mean whose implied count (mean x n) is below the minimum becomes -minimum/n.
+    ``arm_sizes`` has (target, comparator, n_target, n_comparator).  Null means become 0; a null
+    difference stays null.  A non-zero mean that stands for fewer than ``minimum`` persons becomes
+    -minimum/n.
     """
     means = ["mean_before_target", "mean_before_comparator", "mean_after_target", "mean_after_comparator"]
     diffs = ["std_diff_before", "std_diff_after"]
@@ -115,13 +120,14 @@ def balance_export(balance: DataFrame, arm_sizes: DataFrame, minimum: int) -> Da
     for m in means:
         n = F.col("n_target") if m.endswith("target") else F.col("n_comparator")
         v = F.coalesce(F.col(m), F.lit(0.0))
-        v = F.when((v != 0) & (v * n < minimum), -F.lit(float(minimum)) / n).otherwise(v)
+        # A mean times n can fall just short of the count it came from.
+        v = F.when((v != 0) & (F.round(v * n, 6) < minimum), -F.lit(float(minimum)) / n).otherwise(v)
         cols.append(F.bround(v, 3).alias(m))
-    cols += [F.bround(F.coalesce(F.col(d), F.lit(0.0)), 3).alias(d) for d in diffs]
+    cols += [F.bround(F.col(d), 3).alias(d) for d in diffs]
     out = b.select(*PAIR, "covariate_id", *cols)
     all_zero = F.lit(True)
     for c in means + diffs:
-        all_zero = all_zero & (F.col(c) == 0)
+        all_zero = all_zero & F.col(c).eqNullSafe(0.0)
     return out.filter(~all_zero).select(*PAIR, "covariate_id", "mean_before_target",
                                         "mean_before_comparator", "std_diff_before", "mean_after_target",
                                         "mean_after_comparator", "std_diff_after")
@@ -157,10 +163,11 @@ def available_comparisons(comparison: DataFrame, exposure_ids: Sequence[int]) ->
 
 
 def table_one(balance: DataFrame, concept: DataFrame, families: Sequence[tuple[str, int]]) -> DataFrame:
-    """Baseline characteristics per comparison in a fixed section order, as percentages.
+    """Baseline characteristics per comparison as percentages, in the order given by ``position``.
 
     ``families`` lists (section label, analysis family) in display order; each
-    section gets a header row, then its covariates by descending target share.
+    section gets a header row, then its covariates: age groups by age, others
+    by descending target share.
     """
     fam = F.col("covariate_id") % 1000
     names = concept.select(F.col("concept_id").alias("_cid"), "concept_name")
@@ -172,7 +179,7 @@ def table_one(balance: DataFrame, concept: DataFrame, families: Sequence[tuple[s
     rows = (b.filter(F.col("_family").isin([f for _, f in families]))
             .select(*PAIR, order[F.col("_family")].alias("section_order"),
                     label[F.col("_family")].alias("section"), "covariate_id",
-                    F.coalesce(F.trim("concept_name"), F.col("_cid").cast("string")).alias("characteristic"),
+                    covariate_name(F.trim("concept_name")).alias("characteristic"),
                     F.bround(F.col("mean_before_target") * 100, 1).alias("before_target_pct"),
                     F.bround(F.col("mean_before_comparator") * 100, 1).alias("before_comparator_pct"),
                     F.bround(F.col("std_diff_before"), 2).alias("before_std_diff"),
@@ -187,7 +194,41 @@ def table_one(balance: DataFrame, concept: DataFrame, families: Sequence[tuple[s
                          ["before_target_pct", "before_comparator_pct", "before_std_diff",
                           "after_target_pct", "after_comparator_pct", "after_std_diff"]],
                        F.lit(True).alias("is_header")))
-    return headers.unionByName(rows)
+    age = F.when(F.col("covariate_id") % 1000 == AGE_GROUPS, F.col("covariate_id"))
+    order = Window.partitionBy(*PAIR).orderBy("section_order", F.desc("is_header"), age,
+                                              F.desc("before_target_pct"), "covariate_id")
+    return (headers.unionByName(rows).withColumn("position", F.row_number().over(order))
+            .orderBy(*PAIR, "position"))
+
+
+def covariate_name(concept_name: Column) -> Column:
+    """A covariate's readable name: the five years of an age group, else its concept's name."""
+    first = F.floor(F.col("covariate_id") / 1000) * 5
+    return F.when(F.col("covariate_id") % 1000 == AGE_GROUPS, F.concat_ws("-", first, first + 4)).otherwise(concept_name)
+
+
+def covariate_dimensions(covariates: DataFrame, concept: DataFrame, database_id: str, analysis_id: int) -> DataFrame:
+    """The covariates that occur, with their family and readable name."""
+    names = concept.select(F.col("concept_id").alias("_cid"), "concept_name")
+    return (covariates.select("covariate_id").distinct()
+            .withColumn("_cid", F.floor(F.col("covariate_id") / 1000).cast("long")).join(names, "_cid", "left")
+            .select(F.lit(database_id).alias("database_id"), F.lit(analysis_id).cast("int").alias("analysis_id"),
+                    "covariate_id", (F.col("covariate_id") % 1000).cast("int").alias("covariate_analysis_id"),
+                    covariate_name(F.col("concept_name")).alias("covariate_name")))
+
+
+def filtered_results(main: DataFrame, targets: Sequence[int] = (), comparators: Sequence[int] = (),
+                     outcomes: Sequence[int] = (), databases: Sequence[str] = (), any_of: bool = False,
+                     analysis_id: int = 1) -> DataFrame:
+    """Main results of one analysis that meet all given lists, or at least one with ``any_of``.
+    An empty list sets no condition."""
+    chosen = [(F.col(c).isin(list(ids))) for c, ids in (
+        ("target_cohort_id", targets), ("comparator_cohort_id", comparators), ("outcome_id", outcomes),
+        ("database_id", databases)) if ids]
+    rows = main.where(F.col("analysis_id") == analysis_id)
+    if chosen:
+        rows = rows.where(reduce(or_ if any_of else and_, chosen))
+    return rows.select("database_id", *MODEL, "rr", "ci95_lb", "ci95_ub", "p", "calibrated_p")
 
 
 def merge_site_results(tables: Sequence[DataFrame]) -> DataFrame:

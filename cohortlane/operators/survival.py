@@ -129,8 +129,7 @@ def survival_table(curves: DataFrame, per_day: DataFrame) -> DataFrame:
     arms = []
     for arm, label in ((1, "target"), (0, "comparator")):
         c = curves.filter(F.col("treatment") == arm).select(
-            *MODEL, "time", F.col("survival").alias(f"{label}_survival"),
-            F.col("lower").alias(f"{label}_lower"), F.col("upper").alias(f"{label}_upper"))
+            *MODEL, "time", F.struct("survival", "lower", "upper").alias(label))
         arms.append((label, c))
     t = times
     for label, c in arms:
@@ -138,10 +137,10 @@ def survival_table(curves: DataFrame, per_day: DataFrame) -> DataFrame:
     w = Window.partitionBy(*MODEL).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = []
     for label in ("target", "comparator"):
+        at_event = F.last(F.col(label), ignorenulls=True).over(w)  # bounds may be null there
         for part in ("survival", "lower", "upper"):
-            name = f"{label}_{part}"
-            filled = F.last(F.col(name), ignorenulls=True).over(w)
-            cols.append(F.bround(F.coalesce(filled, F.lit(1.0)), 4).alias(name))
+            value = F.when(at_event.isNull(), F.lit(1.0)).otherwise(at_event[part])
+            cols.append(F.bround(value, 4).alias(f"{label}_{part}"))
     t = t.select(*MODEL, "time", "step", *cols)
     on_step = (F.col("time") % F.col("step")) == 0
     steps = t.filter(on_step).select(*MODEL, F.col("time").alias("tick")).distinct()

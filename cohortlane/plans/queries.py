@@ -51,7 +51,7 @@ def concept_descendants(spark: SparkSession, location: str) -> DataFrame:
 
 
 def drug_exposure_upsert(spark: SparkSession, location: str) -> DataFrame:
-    return shared_study(spark, location).current_drugs
+    return shared_study(spark, location).all_current_drugs
 
 
 def qualifying_prescriptions(spark: SparkSession, location: str) -> DataFrame:
@@ -425,12 +425,53 @@ def persistence_analysis(spark: SparkSession, location: str) -> DataFrame:
 
 
 def comparative_effect_study(spark: SparkSession, location: str) -> DataFrame:
-    """Hazard ratios with calibration for every comparison and outcome (unsuppressed)."""
+    """Propensity-adjusted hazard ratios with calibrated p-values and intervals for every comparison
+    and outcome (unsuppressed)."""
+    from cohortlane.operators import calibration
     s = shared_study(spark, location)
-    return (s.cox.join(s.calibrated_p.select("target_cohort_id", "comparator_cohort_id", "outcome_id",
-                                             "calibrated_p"),
-                       ["target_cohort_id", "comparator_cohort_id", "outcome_id"], "left")
-            .join(s.calibrated_ci, ["target_cohort_id", "comparator_cohort_id", "outcome_id"], "left"))
+    model = ["target_cohort_id", "comparator_cohort_id", "outcome_id"]
+    fewest = s.cfg.min_controls_for_calibration
+    p = calibration.calibrate_p(s.adjusted, s.grid.filter(~F.col("outcome_of_interest")), fewest)
+    return (s.adjusted.join(p.select(*model, "calibrated_p"), model, "left")
+            .join(calibration.calibrate_intervals(s.adjusted, s.grid, fewest), model, "left"))
+
+
+def adjusted_outcome_model(spark: SparkSession, location: str) -> DataFrame:
+    """Propensity-adjusted hazard ratio of target against comparator for every comparison and outcome."""
+    return shared_study(spark, location).adjusted
+
+
+def comorbidity_risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Charlson, diabetes complication and stroke risk scores of the new users at index."""
+    return shared_study(spark, location).risk_scores
+
+
+def treatment_switch_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Persons of the main target cohort who went from one first line to one second line."""
+    from cohortlane.operators.pathways import treatment_switches
+    s = shared_study(spark, location)
+    return treatment_switches(s.cleaned_paths, s.cfg.target_cohort_id)
+
+
+def yearly_first_line_shares(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each first line among treated persons, by year of diagnosis."""
+    from cohortlane.operators.pathways import first_line_shares
+    s = shared_study(spark, location)
+    years = {c: s.cfg.study_start.year + i for i, c in enumerate(s.cfg.yearly_cohort_ids)}
+    return first_line_shares(s.cleaned_paths, years)
+
+
+def filtered_results(spark: SparkSession, location: str) -> DataFrame:
+    """Main results with comparator 965 or one of the outcomes 443 and 985."""
+    from cohortlane.operators.results import filtered_results as chosen
+    return chosen(shared_study(spark, location).main, comparators=[965], outcomes=[443, 985], any_of=True)
+
+
+def covariate_dimensions(spark: SparkSession, location: str) -> DataFrame:
+    """The baseline covariates with their family and readable name."""
+    from cohortlane.operators.results import covariate_dimensions as dimensions
+    s = shared_study(spark, location)
+    return dimensions(s.covariates, s.cdm.concept, s.cfg.database_id, s.cfg.analysis_id)
 
 
 def result_export(spark: SparkSession, location: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlane.config import DEFAULT_STUDY, StudyConfig
+from cohortlane.operators import cohorts as C
 from cohortlane.operators import estimation as E
 from cohortlane.operators import results as R
 from cohortlane.operators import survival as S
@@ -37,21 +38,37 @@ def cohort_ids(study: Study) -> list[int]:
                    *[c for c, _ in cfg.outcome_codesets], *controls})
 
 
+def cohort_groups(study: Study, ids: Iterable[int]) -> list[tuple[DataFrame, list[int]]]:
+    """The given cohorts by the stage result that holds them; groups without any are left out."""
+    cfg, left = study.cfg, set(ids)
+    groups = []
+    for name, members in (("targets", cfg.target_cohort_ids), ("new_users", cfg.new_user_ids),
+                          ("fracture_outcomes", [c for c, _ in cfg.outcome_codesets]),
+                          ("treatment_eras", [int(r[0]) for r in study.cdm.drug_class.select("class_id").collect()])):
+        own = sorted(left & set(members))
+        left -= set(own)
+        if own:
+            groups.append((getattr(study, name).select(*C.COHORT_COLUMNS), own))
+    if left:
+        groups.append((study.negative_control_outcomes.select(*C.COHORT_COLUMNS), sorted(left)))
+    return groups
+
+
 def run_cohort_stage(study: Study, out: str, only: Iterable[int] | None = None,
                      resume: bool = True) -> dict:
     """Write the cohort table (partitioned by cohort id), the ledger and the counts CSV.
 
-    With ``only`` just those cohorts are rebuilt; with ``resume`` cohorts
-    recorded as finished by an earlier, interrupted run are skipped.
+    With ``only`` just those cohorts are rebuilt.  Otherwise, with ``resume``, cohorts that an earlier,
+    interrupted run finished are skipped: they are written and recorded group by group.
     """
     spark = study.spark
     table, markers = _join(out, "cohort"), _join(out, "_finished_cohorts")
     wanted = sorted(set(only) if only is not None else set(cohort_ids(study)))
-    done = read_markers(spark, markers) if resume else set()
+    done = read_markers(spark, markers) if resume and only is None else set()
     todo = [i for i in wanted if i not in done]
-    if todo:
-        replace_partitions(study.cohorts, table, "cohort_definition_id", todo)
-        add_markers(spark, markers, todo)
+    for cohorts, ids in cohort_groups(study, todo):
+        replace_partitions(cohorts, table, "cohort_definition_id", ids)
+        add_markers(spark, markers, ids)
     write_parquet(study.ledger, _join(out, "prescription_ledger"), ["cohort_definition_id"])
     write_csv(study.cohort_counts, _join(out, "cohort_counts"))
     return {"cohort": (table, "parquet"),

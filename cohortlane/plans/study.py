@@ -27,6 +27,10 @@ from cohortlane.session import bounded_broadcast, materialize
 from cohortlane.sources.cdm import Cdm, current_drug_exposure, load_cdm
 
 
+STAGE_DRUG_COLUMNS = ["drug_exposure_id", "person_id", "drug_concept_id", "drug_source_concept_id",
+                      "drug_exposure_start_date", "drug_exposure_end_date", "days_supply", "etl_loaded_at"]
+
+
 class Study:
     """All stage results of the study for one CDM database."""
 
@@ -45,6 +49,12 @@ class Study:
     # ------------------------------------------------------------------ base tables
     @cached_property
     def current_drugs(self) -> DataFrame:
+        """Current prescriptions with the columns that study stages read; free text stays in the source."""
+        return materialize(current_drug_exposure(self.cdm.drug_exposure.select(*STAGE_DRUG_COLUMNS)))
+
+    @cached_property
+    def all_current_drugs(self) -> DataFrame:
+        """Current prescriptions with every column, as a table of their own."""
         return materialize(current_drug_exposure(self.cdm.drug_exposure))
 
     @cached_property
@@ -400,6 +410,17 @@ class Study:
     def cox(self) -> DataFrame:
         return materialize(E.complete_grid(E.cox_outcome_model(self.day_counts), self.grid))
 
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        """Propensity-adjusted hazard ratios: Cox models stratified by score stratum."""
+        return materialize(E.complete_grid(
+            E.stratified_outcome_model(self.day_counts, self.strata_day_counts), self.grid))
+
+    @cached_property
+    def risk_scores(self) -> DataFrame:
+        categories = self.cdm.table("comorbidity_category").withColumnRenamed("score", "score_id")
+        return F_.risk_scores(self.new_users, self.cdm.condition_occurrence, self.cdm.concept_ancestor, categories)
+
     @cached_property
     def calibrated_p(self) -> DataFrame:
         controls = self.grid.filter(~F.col("outcome_of_interest"))

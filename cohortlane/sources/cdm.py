@@ -63,6 +63,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "negative_control": _schema(
         ("target_cohort_id", L), ("comparator_cohort_id", L), ("outcome_concept_id", L),
         ("outcome_name", S), ("control_type", S)),
+    "comorbidity_category": _schema(("score", S), ("category", S), ("concept_id", L), ("weight", I)),
     "comparison": _schema(
         ("target_cohort_id", L), ("comparator_cohort_id", L), ("outcome_cohort_ids", S),
         ("excluded_covariate_concept_ids", S), ("included_covariate_concept_ids", S)),

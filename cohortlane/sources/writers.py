@@ -50,7 +50,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # The whole table is replaced: partitions without rows now must not keep their old ones.
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(*partition_by).parquet(path)
     else:
         df.hint("rebalance").write.mode("overwrite").parquet(path)

@@ -84,7 +84,7 @@ def test_matching_respects_caliper_ratio_and_no_reuse(spark):
     rows = [(1, 2, i, int(rng.random() < 0.4), min(max(rng.betavariate(2, 3), 0.01), 0.99)) for i in range(600)]
     scores = spark.createDataFrame(rows, "target_cohort_id long, comparator_cohort_id long, subject_id long, "
                                          "treatment int, propensity_score double")
-    m = match_on_score(scores, 0.2, block_calipers=5).collect()
+    m = match_on_score(scores, 0.2).collect()
     ids = [r.subject_id for r in m]
     assert len(ids) == len(set(ids))
     logit = [math.log(p / (1 - p)) for *_, p in rows]
