@@ -20,7 +20,7 @@ from cohortlane.functions.shipping import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 # Texts are worked on in blocks of about this many bytes, which bounds the working arrays.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 WHITESPACE = (9, 10, 11, 12, 13, 32)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
