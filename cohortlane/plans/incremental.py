@@ -1,77 +1,61 @@
 """Incremental refresh of person-level cohorts after a new prescription load.
 
 Every cohort operator works within one person, so a new load only changes the
-cohorts of the persons it touches.  The cohort table is kept partitioned by a
-hash bucket of the person; a refresh rebuilds the touched buckets from all
-loads so far and replaces just those partitions.  Rerunning the same load
-rebuilds the same rows, so it changes nothing.
+cohorts of the persons it touches.  A refresh rebuilds those persons from all
+loads so far and appends their rows as a new version of the cohort table; the
+rows of all other persons stay as they were written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlane.config import DEFAULT_STUDY, StudyConfig
-from cohortlane.plans.study import Study
-from cohortlane.sources.cdm import CLINICAL_TABLES, Cdm
-from cohortlane.sources.writers import path_exists, replace_partitions
-
-PERSON_BUCKETS = 64
-
-
-def person_bucket(col: str = "person_id", n: int = PERSON_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+from cohortlane.plans.study import STAGE_DRUG_COLUMNS, Study
+from cohortlane.session import materialize
+from cohortlane.sources.cdm import CLINICAL_TABLES, Cdm, current_prescriptions_of
+from cohortlane.sources.versions import read_newest, write_version
 
 
 class ScopedCdm(Cdm):
-    """A CDM whose prescriptions come from given loads and whose clinical tables are limited
-    to persons in some person buckets (all persons when ``buckets`` is None)."""
+    """A CDM with the given prescriptions, whose other clinical tables are limited to some persons
+    (all persons when ``persons`` is None)."""
 
-    def __init__(self, base: Cdm, drug_rows: DataFrame, buckets: list[int] | None = None):
+    def __init__(self, base: Cdm, drug_rows: DataFrame, persons: DataFrame | None = None):
         super().__init__(base.spark, base.location, base.strict)
         self._drug_rows = drug_rows
-        self._buckets = buckets
+        self._persons = persons
 
     def table(self, name: str) -> DataFrame:
-        df = self._drug_rows if name == "drug_exposure" else super().table(name)
-        if self._buckets is not None and name in CLINICAL_TABLES:
-            df = df.filter(person_bucket().isin(self._buckets))
+        if name == "drug_exposure":
+            return self._drug_rows
+        df = super().table(name)
+        if self._persons is not None and name in CLINICAL_TABLES:
+            df = df.join(self._persons, "person_id", "left_semi")
         return df
 
 
-def treatment_eras_for(cdm: Cdm, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
-    eras = Study(cdm, cfg).treatment_eras
-    return eras.withColumn("_person_bucket", person_bucket("subject_id"))
-
-
 def build_treatment_era_table(base: Cdm, loads: DataFrame, table: str,
                               cfg: StudyConfig = DEFAULT_STUDY) -> None:
-    """Full build of the treatment-era cohort table from the given prescription loads."""
-    rows = treatment_eras_for(ScopedCdm(base, loads), cfg)
-    replace_partitions(rows, table, "_person_bucket", range(PERSON_BUCKETS))
+    """Write the treatment-era cohorts of the given prescription loads as the first version of a new table."""
+    write_version(Study(ScopedCdm(base, loads), cfg).treatment_eras, table, 0)
 
 
 def refresh_treatment_era_table(base: Cdm, previous_loads: DataFrame, new_load: DataFrame,
-                                table: str, cfg: StudyConfig = DEFAULT_STUDY) -> list[int]:
-    """Apply one new load: rebuild only the person buckets it touches; returns those buckets.
+                                table: str, number: int, cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """Apply the new load with this ``number`` (from 1): rebuild the persons it touches and return them.
 
     A corrected row may name another person than its earlier version, so the
     persons of earlier versions of the load's ids are touched too.
     """
-    spark = base.spark
     ids = new_load.select("drug_exposure_id").distinct()
     earlier = previous_loads.join(ids, "drug_exposure_id", "left_semi").select("person_id")
-    persons = new_load.select("person_id").unionByName(earlier)
-    touched = sorted({int(r[0]) for r in persons.select(person_bucket()).distinct().collect()})
-    if touched:
-        all_loads = previous_loads.unionByName(new_load)
-        rows = treatment_eras_for(ScopedCdm(base, all_loads, touched), cfg)
-        replace_partitions(rows, table, "_person_bucket", touched)
-    return touched
+    persons = materialize(new_load.select("person_id").unionByName(earlier).distinct())
+    loads = previous_loads.unionByName(new_load).select(*STAGE_DRUG_COLUMNS)
+    rows = Study(ScopedCdm(base, current_prescriptions_of(loads, persons), persons), cfg).treatment_eras
+    write_version(rows, table, number, persons.withColumnRenamed("person_id", "subject_id"))
+    return persons
 
 
 def read_cohort_table(spark: SparkSession, table: str) -> DataFrame:
-    if not path_exists(spark, table):
-        raise FileNotFoundError(table)
-    return spark.read.parquet(table).drop("_person_bucket")
+    return read_newest(spark, table, "subject_id")

@@ -187,3 +187,14 @@ def current_drug_exposure(drug_exposure: DataFrame) -> DataFrame:
     return (drug_exposure.groupBy("drug_exposure_id")
             .agg(latest.alias("r"))
             .select("drug_exposure_id", *[F.col(f"r.{c}").alias(c) for c in others]))
+
+
+def current_prescriptions_of(versions: DataFrame, persons: DataFrame) -> DataFrame:
+    """The current rows of the given persons (``person_id``), from all versions loaded so far.
+
+    Every version of an id takes part, whoever it names: a row that a correction
+    gave to another person is not the first one's any more.
+    """
+    ids = versions.join(persons, "person_id", "left_semi").select("drug_exposure_id").distinct()
+    return (current_drug_exposure(versions.join(ids, "drug_exposure_id", "left_semi"))
+            .join(persons, "person_id", "left_semi"))

@@ -1,21 +1,21 @@
 """Structured Streaming over the prescription feed.
 
 The feed delivers ``drug_exposure`` rows in load order, re-sent copies and
-corrections included.  Each micro-batch is merged into a current-state table
-(one row per ``drug_exposure_id``, latest load wins) and the derived tables are
-refreshed for what the batch touched:
-
-* the current table is partitioned by a hash bucket of the id, and a batch
-  rewrites only the buckets its ids fall in;
-* monthly class counts are recomputed for the (class, month) partitions whose
-  rows changed, so corrections that move a prescription in or out are counted
-  once, in the right month;
-* eras and first prescriptions are recomputed for the persons the batch
-  touched, replacing only their person buckets.
-
-Progress lives in the stream's checkpoint location, so a restart resumes after
-the last committed batch, and every step is idempotent, so a batch delivered
-twice changes nothing.
+corrections included.  Each micro-batch is appended to the stored versions,
+of which readers keep the latest load per ``drug_exposure_id``, and the derived
+tables get new rows for what the batch touched:
+
+* monthly class counts for the months in which a touched prescription starts or
+  started before, so a correction that moves one in or out counts once, in the
+  right month;
+* eras and first prescriptions for the persons that a touched prescription
+  names or named before.
+
+Nothing else is read again or rewritten.  A batch writes its own version of each
+table and compares with the versions before it, so a batch that is delivered
+again, after a stop at any point, ends in the same tables.  Progress lives in the
+stream's checkpoint location, which belongs to the output folder: start both anew
+or neither.
 """
 
 from __future__ import annotations
@@ -26,13 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlane.functions.frames import first_per_group
 from cohortlane.operators import cohorts as C
-from cohortlane.session import checkpoint_dir
-from cohortlane.sources.cdm import SCHEMAS, current_drug_exposure
-from cohortlane.sources.writers import path_exists, replace_partitions
-
-ID_BUCKETS = 64
-PERSON_BUCKETS = 64
+from cohortlane.session import materialize
+from cohortlane.sources.cdm import SCHEMAS, current_drug_exposure, current_prescriptions_of
+from cohortlane.sources.versions import LIVE, VERSION, read_newest, write_version
 
 
 def prescription_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,84 +39,75 @@ def prescription_feed(spark: SparkSession, folder: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def _bucket(col: str, n: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize a batch result in the shared checkpoint folder (needed before rewriting
-    partitions the result was read from)."""
-    if not checkpoint_dir(df.sparkSession):
-        raise RuntimeError("streaming merges need spark.checkpoint.dir (a shared folder)")
-    return df.checkpoint(eager=True)
-
-
-def merge_into_current(batch: DataFrame, table: str, buckets: int = ID_BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch into the current-state table; returns (previous versions, new versions)
-    of the ids the batch touched, both materialized."""
-    spark = batch.sparkSession
-    latest = current_drug_exposure(batch).withColumn("_bucket", _bucket("drug_exposure_id", buckets))
-    touched = sorted({int(r[0]) for r in latest.select("_bucket").distinct().collect()})
-    if path_exists(spark, table):
-        old = (spark.read.parquet(table).filter(F.col("_bucket").isin(touched))
-               .join(latest.select("drug_exposure_id"), "drug_exposure_id", "left_semi"))
-        old = _cut(old)
-        merged = current_drug_exposure(
-            spark.read.parquet(table).filter(F.col("_bucket").isin(touched)).drop("_bucket")
-            .unionByName(latest.drop("_bucket"))).withColumn("_bucket", _bucket("drug_exposure_id", buckets))
-    else:
-        old = spark.createDataFrame([], latest.schema)
-        merged = latest
-    merged = _cut(merged)
-    replace_partitions(merged, table, "_bucket", touched)
-    new = _cut(merged.join(latest.select("drug_exposure_id"), "drug_exposure_id", "left_semi"))
-    return old, new
+def _versions(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop(LIVE)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("_bucket")
-
-
-def refresh_monthly_counts(old: DataFrame, new: DataFrame, current: DataFrame, regimen: DataFrame,
-                           counts_table: str) -> None:
-    """Recompute qualifying prescriptions and persons for the (class, month) pairs the batch
-    touched, from the current table, and replace those months' partitions."""
-    def months(df):
-        return (C.qualifying_prescriptions(df.drop("_bucket"), regimen)
-                .select(F.trunc("start_date", "month").alias("start_month")))
-    touched = [r[0] for r in months(old).unionByName(months(new)).distinct().collect()]
-    if not touched:
-        return
-    q = C.qualifying_prescriptions(current, regimen).withColumn("start_month", F.trunc("start_date", "month"))
-    counts = (q.filter(F.col("start_month").isin(touched))
-              .groupBy("class_id", "start_month", "person_id").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("class_id", "start_month").agg(F.sum("n").cast("long").alias("prescriptions"),
-                                                      F.count(F.lit(1)).cast("long").alias("persons"))
-              .withColumn("month_key", F.date_format("start_month", "yyyyMM").cast("int")))
-    keys = [int(m.strftime("%Y%m")) for m in touched]
-    replace_partitions(_cut(counts), counts_table, "month_key", keys)
-
-
-def refresh_person_buckets(old: DataFrame, new: DataFrame, current: DataFrame,
-                           build: Callable[[DataFrame], DataFrame], table: str,
-                           buckets: int = PERSON_BUCKETS) -> None:
-    """Rebuild a person-level derived table for the person buckets the batch touched.
-
-    ``build`` maps current prescriptions (restricted to the persons of the
-    touched buckets) to the derived rows, which must carry ``person_id``.
-    """
-    persons = old.select("person_id").unionByName(new.select("person_id")).distinct()
-    touched = sorted({int(r[0]) for r in persons.select(_bucket("person_id", buckets)).distinct().collect()})
-    if not touched:
+    """The current prescriptions: of each id the version loaded last."""
+    return current_drug_exposure(_versions(spark, table).drop(VERSION))
+
+
+def append_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store a batch's prescriptions, one row per id, beside those of earlier batches."""
+    write_version(current_drug_exposure(batch), table, batch_id)
+
+
+def touched_by(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """Person and start month of the batch's prescriptions, as they are now and as they were in any earlier batch."""
+    rows = _versions(spark, table).filter(F.col(VERSION) <= batch_id)
+    ids = rows.filter(F.col(VERSION) == batch_id).select("drug_exposure_id")
+    return materialize(rows.join(ids, "drug_exposure_id", "left_semi")
+                       .select("person_id", F.trunc("drug_exposure_start_date", "month").alias("start_month"))
+                       .distinct())
+
+
+def monthly_counts(current: DataFrame, regimen: DataFrame) -> DataFrame:
+    """Qualifying prescriptions and their persons by class and start month."""
+    return (C.qualifying_prescriptions(current, regimen)
+            .groupBy("class_id", F.trunc("start_date", "month").alias("start_month"), "person_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("class_id", "start_month").agg(F.sum("n").cast("long").alias("prescriptions"),
+                                                    F.count(F.lit(1)).cast("long").alias("persons")))
+
+
+def first_prescriptions(qualifying: DataFrame) -> DataFrame:
+    """Each person's earliest qualifying prescription per class by (start, id)."""
+    return first_per_group(qualifying, ["person_id", "class_id"], ["start_date", "drug_exposure_id"],
+                           ["drug_exposure_id", "start_date", "days_supply"]).select(
+        "person_id", "class_id", "drug_exposure_id", "start_date", "days_supply")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, out: str, regimen: DataFrame | None = None,
+                eras: Callable[[DataFrame], DataFrame] | None = None,
+                firsts: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Append one batch to ``out``/current and refresh the derived tables that are asked for."""
+    spark, out = batch.sparkSession, out.rstrip("/")
+    table = f"{out}/current"
+    append_batch(batch, table, batch_id)
+    if regimen is None and eras is None and firsts is None:
         return
-    scope = current.filter(_bucket("person_id", buckets).isin(touched))
-    rows = build(scope).withColumn("_person_bucket", _bucket("person_id", buckets))
-    replace_partitions(_cut(rows), table, "_person_bucket", touched)
+    touched = touched_by(spark, table, batch_id)
+    if regimen is not None:
+        # A list of months is bounded by the calendar.
+        months = [r[0] for r in touched.select("start_month").distinct().collect() if r[0]]
+        start = F.trunc("drug_exposure_start_date", "month")
+        write_version(monthly_counts(read_current(spark, table).filter(start.isin(months)), regimen),
+                      f"{out}/monthly_counts", batch_id, touched.select("start_month"))
+    persons = touched.select("person_id").distinct()
+    for name, build in (("eras", eras), ("first_prescriptions", firsts)):
+        if build is not None:
+            current = current_prescriptions_of(_versions(spark, table).drop(VERSION), persons)
+            write_version(build(current), f"{out}/{name}", batch_id, persons)
+
 
+def read_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_newest(spark, f"{out.rstrip('/')}/monthly_counts", "start_month")
 
-def read_derived(spark: SparkSession, table: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    df = spark.read.parquet(table)
-    return df.drop(*[c for c in drop if c in df.columns])
+
+def read_by_person(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The derived table ``eras`` or ``first_prescriptions``."""
+    return read_newest(spark, f"{out.rstrip('/')}/{name}", "person_id")
 
 
 def start_prescription_stream(feed: DataFrame, out: str, checkpoint_location: str,
@@ -126,31 +115,11 @@ def start_prescription_stream(feed: DataFrame, out: str, checkpoint_location: st
                               eras: Callable[[DataFrame], DataFrame] | None = None,
                               firsts: Callable[[DataFrame], DataFrame] | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Start the merge stream: current table under ``out``/current, plus the optional derived
-    tables (monthly counts, eras, first prescriptions) under ``out``."""
-    spark = feed.sparkSession
-    current_table = f"{out.rstrip('/')}/current"
-
+    """Start the stream: prescriptions under ``out``/current, plus the optional derived tables
+    (monthly counts, eras, first prescriptions) under ``out``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        old, new = merge_into_current(batch, current_table)
-        current = read_current(spark, current_table)
-        if regimen is not None:
-            refresh_monthly_counts(old, new, current, regimen, f"{out.rstrip('/')}/monthly_counts")
-        if eras is not None:
-            refresh_person_buckets(old, new, current, eras, f"{out.rstrip('/')}/eras")
-        if firsts is not None:
-            refresh_person_buckets(old, new, current, firsts, f"{out.rstrip('/')}/first_prescriptions")
+        apply_batch(batch, batch_id, out, regimen, eras, firsts)
 
     w = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_location)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
-
-
-def first_prescriptions(qualifying: DataFrame) -> DataFrame:
-    """Each person's earliest qualifying prescription per class by (start, id)."""
-    from cohortlane.functions.frames import first_per_group
-    return first_per_group(qualifying, ["person_id", "class_id"], ["start_date", "drug_exposure_id"],
-                           ["drug_exposure_id", "start_date", "days_supply"]).select(
-        "person_id", "class_id", "drug_exposure_id", "start_date", "days_supply")
