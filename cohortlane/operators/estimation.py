@@ -42,11 +42,20 @@ def settings_ingest(comparison: DataFrame) -> DataFrame:
         split_ids(F.col("included_covariate_concept_ids")).alias("included_concept_ids"))
 
 
-def control_catalog(negative_control: DataFrame) -> DataFrame:
-    """Negative-control outcomes per comparison with a true effect size of 1."""
-    return (negative_control.groupBy(*PAIR, F.col("outcome_concept_id").alias("outcome_id"))
-            .agg(F.min(F.trim("outcome_name")).alias("outcome_name"))
-            .withColumn("true_effect_size", F.lit(1.0)))
+def control_catalog(negative_control: DataFrame, positive_controls: DataFrame | None = None) -> DataFrame:
+    """Control outcomes per comparison with their true effect size.
+
+    Negative controls have no effect, so theirs is 1.  ``positive_controls``
+    (comparison, ``outcome_id``, ``outcome_name``, ``true_effect_size``) may add
+    outcomes of a known other size; those are what interval calibration needs.
+    """
+    negative = (negative_control.groupBy(*PAIR, F.col("outcome_concept_id").alias("outcome_id"))
+                .agg(F.min(F.trim("outcome_name")).alias("outcome_name"))
+                .withColumn("true_effect_size", F.lit(1.0)))
+    if positive_controls is None:
+        return negative
+    added = positive_controls.select(*negative.columns).dropDuplicates(MODEL)
+    return negative.unionByName(added.join(negative, MODEL, "left_anti"))
 
 
 def comparison_grid(settings: DataFrame, catalog: DataFrame, analysis_id: int = 1) -> DataFrame:
@@ -236,7 +245,8 @@ def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, s
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     data = features.filter((F.col("target_cohort_id") == t) & (F.col("comparator_cohort_id") == c)) \
-        .withColumn("label", F.col("treatment").cast("double"))
+        .withColumn("label", F.col("treatment").cast("double")) \
+        .withColumn("fold", F.pmod(F.xxhash64("subject_id"), F.lit(cfg.cv_folds)).cast("int"))
     # Every optimizer iteration is a pass over the training partitions: size them to the data
     # (about ROWS_PER_FIT_PARTITION persons each), capped at the cluster's parallelism.
     rows = data.count()
@@ -249,14 +259,17 @@ def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, s
     vec = materialize(vectorizer.transform(data))
     lr = LogisticRegression(elasticNetParam=1.0, standardization=False, fitIntercept=True,
                             maxIter=40, tol=1e-5)
-    if vec.select("label").distinct().count() < 2:
+    # Persons keep their fold however the rows are laid out; a small comparison may leave folds empty.
+    folds = sorted(r[0] for r in vec.select("fold").distinct().collect())
+    if len(folds) < 2 or vec.select("label").distinct().count() < 2:
         model = lr.setRegParam(cfg.reg_grid[-1]).fit(vec)
     else:
         grid = ParamGridBuilder().addGrid(lr.regParam, list(cfg.reg_grid)).build()
         cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
                             evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
-                            numFolds=cfg.cv_folds, parallelism=len(cfg.reg_grid), seed=seed)
-        model = cv.fit(vec).bestModel
+                            numFolds=len(folds), foldCol="fold", parallelism=len(cfg.reg_grid), seed=seed)
+        number = F.array_position(F.array(*[F.lit(f) for f in folds]), F.col("fold")) - 1
+        model = cv.fit(vec.withColumn("fold", number.cast("int"))).bestModel
     scored = model.transform(vec).select(
         *PAIR, "subject_id", "treatment", vector_to_array("probability")[1].alias("propensity_score"))
     vocab = vectorizer.vocabulary
@@ -273,7 +286,7 @@ def fit_propensity(spark: SparkSession, features: DataFrame, cfg: StudyConfig, s
     covariates as sparse vectors; the intercept is not penalised.  Each fit is
     an MLlib job over the comparison's persons; the comparisons (a handful of
     settings rows) are fitted concurrently.  Only coefficient vectors come back
-    to the driver.
+    to the driver.  Without any persons both tables are empty.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -282,8 +295,9 @@ def fit_propensity(spark: SparkSession, features: DataFrame, cfg: StudyConfig, s
         fitted = list(pool.map(lambda tc: _fit_one_comparison(features, tc[0], tc[1], cfg, seed), pairs))
     schema = "target_cohort_id long, comparator_cohort_id long, covariate_id long, coefficient double"
     coef_df = spark.createDataFrame([r for _, rows in fitted for r in rows], schema)
-    out = fitted[0][0]
-    for s, _ in fitted[1:]:
+    out = spark.createDataFrame([], "target_cohort_id long, comparator_cohort_id long, subject_id long, "
+                                    "treatment int, propensity_score double")
+    for s, _ in fitted:
         out = out.unionByName(s)
     return out, coef_df
 
@@ -557,15 +571,14 @@ def covariate_balance(strata: DataFrame, persons: DataFrame, covariates: DataFra
     def sd(m1, m0):
         den = F.sqrt((m1 * (F.lit(1.0) - m1) + m0 * (F.lit(1.0) - m0)) / F.lit(2.0))
         return F.when(den > 0, (m1 - m0) / den)
-    m1b = F.col("b1") / F.col("n1")
-    m0b = F.col("b0") / F.col("n0")
+    m1b = F.try_divide(F.col("b1"), F.col("n1"))
+    m0b = F.try_divide(F.col("b0"), F.col("n0"))
     m1a = F.coalesce(F.col("a1"), F.lit(0.0)) / F.col("wsum")
     m0a = F.coalesce(F.col("a0"), F.lit(0.0)) / F.col("wsum")
     return (before.join(F.broadcast(arm_n), PAIR).join(after, PAIR + ["covariate_id"], "left")
             .join(F.broadcast(wt), PAIR, "left")
             .select(*PAIR, "covariate_id",
-                    F.try_divide(F.col("b1"), F.col("n1")).alias("mean_before_target"),
-                    F.try_divide(F.col("b0"), F.col("n0")).alias("mean_before_comparator"),
+                    m1b.alias("mean_before_target"), m0b.alias("mean_before_comparator"),
                     sd(m1b, m0b).alias("std_diff_before"),
                     m1a.alias("mean_after_target"), m0a.alias("mean_after_comparator"),
                     sd(m1a, m0a).alias("std_diff_after")))

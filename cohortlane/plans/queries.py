@@ -431,7 +431,7 @@ def comparative_effect_study(spark: SparkSession, location: str) -> DataFrame:
     s = shared_study(spark, location)
     model = ["target_cohort_id", "comparator_cohort_id", "outcome_id"]
     fewest = s.cfg.min_controls_for_calibration
-    p = calibration.calibrate_p(s.adjusted, s.grid.filter(~F.col("outcome_of_interest")), fewest)
+    p = calibration.calibrate_p(s.adjusted, s.negative_controls, fewest)
     return (s.adjusted.join(p.select(*model, "calibrated_p"), model, "left")
             .join(calibration.calibrate_intervals(s.adjusted, s.grid, fewest), model, "left"))
 

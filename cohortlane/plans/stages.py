@@ -112,11 +112,11 @@ def persistence_tables(study: Study) -> dict[str, DataFrame]:
 
 
 def run_persistence_stage(study: Study, out: str) -> dict:
-    """Write episodes (Parquet) and the persistence, switching and stop summaries (CSV)."""
+    """Write the tables with rows per person (Parquet) and the persistence and switching summaries (CSV)."""
     paths = {}
     for name, df in persistence_tables(study).items():
         path = _join(out, name)
-        if name == "treatment_episodes":
+        if name in ("treatment_episodes", "discontinuations"):
             write_parquet(df, path)
             paths[name] = (path, "parquet")
         else:

@@ -421,10 +421,13 @@ class Study:
         categories = self.cdm.table("comorbidity_category").withColumnRenamed("score", "score_id")
         return F_.risk_scores(self.new_users, self.cdm.condition_occurrence, self.cdm.concept_ancestor, categories)
 
+    @cached_property
+    def negative_controls(self) -> DataFrame:
+        return self.grid.filter(~F.col("outcome_of_interest") & (F.col("true_effect_size") == 1))
+
     @cached_property
     def calibrated_p(self) -> DataFrame:
-        controls = self.grid.filter(~F.col("outcome_of_interest"))
-        return Cal.calibrate_p(self.cox, controls, self.cfg.min_controls_for_calibration)
+        return Cal.calibrate_p(self.cox, self.negative_controls, self.cfg.min_controls_for_calibration)
 
     @cached_property
     def calibrated_ci(self) -> DataFrame:
