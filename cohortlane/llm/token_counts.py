@@ -35,6 +35,8 @@ CHUNK = 256
 # Compiled transitions and counted pieces that a worker keeps before it starts afresh.
 KEPT_TRANSITIONS = 600_000
 KEPT_PIECES = 600_000
+# Larger blocks repeat more of their pieces, and each distinct piece of a block is looked up once.
+COUNT_BLOCK_BYTES = 1 << 21
 
 # Kinds of characters.
 LETTER, NUMBER, SIGN, SPACE, WHITE = range(5)
@@ -241,7 +243,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
         for batch in batches:
             column = batch.column(1)
             segments, rows, totals = _segments(column, list(pairs.special))
-            for block in text_blocks(segments):
+            for block in text_blocks(segments, COUNT_BLOCK_BYTES):
                 data, offsets = block.data, block.offsets
                 if not len(data):
                     continue
