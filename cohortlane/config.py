@@ -66,6 +66,7 @@ class StudyConfig:
     # Long-term drug use covariate: lookback days and minimum span.
     long_term_lookback: int = 365
     long_term_min_span: int = 90
+    long_term_covariate: int = 200_000_802
     # Pathways: depth of a path; label order of class bits (highest bits first,
     # then bit 0 before bit 1) as the study reports combinations.
     pathway_depth: int = 3
@@ -89,7 +90,8 @@ class StudyConfig:
     # Estimation settings.
     strata_count: int = 5
     caliper_sd: float = 0.2
-    max_ratio: int = 1
+    max_ratio: int = 4
+    washout_days: int = 365
     cv_folds: int = 10
     reg_grid: tuple[float, ...] = (0.0002, 0.001, 0.004, 0.016)
     min_controls_for_calibration: int = 5

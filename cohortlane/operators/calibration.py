@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
+from cohortlane.functions.stats import Z_975
 
 PAIR = ["target_cohort_id", "comparator_cohort_id"]
 MODEL = PAIR + ["outcome_id"]
@@ -61,11 +63,11 @@ CALIBRATED_P_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outcom
                        "null_mean double, null_sd double, calibrated_p double")
 
 
-def _calibrate_group(min_controls: int):
+def _calibrate_group(min_controls: int, keys: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         est = pdf["log_rr"].notna() & pdf["se_log_rr"].notna()
         ctrl = pdf[est & pdf["is_negative_control"]]
-        out = pdf[MODEL].copy()
+        out = pdf[keys].copy()
         out["null_mean"] = np.nan
         out["null_sd"] = np.nan
         out["calibrated_p"] = np.nan
@@ -79,60 +81,75 @@ def _calibrate_group(min_controls: int):
     return run
 
 
-def calibrate_p(estimates: DataFrame, negative_controls: DataFrame, min_controls: int = 5) -> DataFrame:
+def calibrate_p(estimates: DataFrame, negative_controls: DataFrame, min_controls: int = 5,
+                within: Sequence[str] = ()) -> DataFrame:
     """Calibrated p-value of every estimate from its comparison's negative-control null.
 
     ``negative_controls`` is (target, comparator, outcome_id) of the controls.
     A comparison with ``min_controls`` or fewer control estimates gets nulls.
+    Estimates that differ in a text column named in ``within`` have nulls of their own.
     """
-    flagged = (estimates.select(*MODEL, "log_rr", "se_log_rr")
+    within = list(within)
+    schema = "".join(f"{name} string, " for name in within) + CALIBRATED_P_SCHEMA
+    flagged = (estimates.select(*within, *MODEL, "log_rr", "se_log_rr")
                .join(negative_controls.select(*MODEL).distinct().withColumn("is_negative_control", F.lit(True)),
                      MODEL, "left")
                .withColumn("is_negative_control", F.coalesce("is_negative_control", F.lit(False))))
-    return flagged.groupBy(*PAIR).applyInPandas(_calibrate_group(min_controls), CALIBRATED_P_SCHEMA)
+    return flagged.groupBy(*within, *PAIR).applyInPandas(
+        _calibrate_group(min_controls, within + MODEL), schema)
 
 
-def fit_systematic_error(log_rr: np.ndarray, se: np.ndarray, log_true: np.ndarray) -> np.ndarray:
-    """Systematic-error model: log_rr ~ Normal(a + b log_true, (c + d |log_true|)^2 + se^2).
+def fit_systematic_error(log_rr: np.ndarray, se: np.ndarray,
+                         log_true: np.ndarray) -> tuple[float, float, float, float]:
+    """Systematic-error model: log_rr ~ Normal(a + b log_true, (c + d |log_true|)^2 + se^2), c, d >= 0.
 
-    Maximum likelihood by Nelder-Mead over (a, b, log c, log d).
+    For given c and d the likeliest a and b are a weighted regression line, so maximum likelihood needs
+    a search over c and d alone: a grid, then steps in eight directions that halve when none is better.
     """
-    def nll(p):
-        a, b, lc, ld = p
-        sd = math.exp(lc) + math.exp(ld) * np.abs(log_true)
-        v = sd * sd + se * se
-        r = log_rr - a - b * log_true
-        return 0.5 * float(np.sum(np.log(v) + r * r / v))
-
-    x0 = np.array([0.0, 1.0, math.log(0.1), math.log(0.1)])
-    simplex = [x0] + [x0 + np.eye(4)[i] * 0.5 for i in range(4)]
-    vals = [nll(x) for x in simplex]
-    for _ in range(2000):
-        order = np.argsort(vals)
-        simplex = [simplex[i] for i in order]
-        vals = [vals[i] for i in order]
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        xr = centroid + (centroid - worst)
-        fr = nll(xr)
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - worst)
-            fe = nll(xe)
-            simplex[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            simplex[-1], vals[-1] = xr, fr
+    size = np.abs(log_true)
+
+    def profile(c, d):
+        v = (c + d * size) ** 2 + se * se
+        w = 1.0 / v
+        x, y = np.average(log_true, weights=w), np.average(log_rr, weights=w)
+        b = float(np.sum(w * (log_true - x) * (log_rr - y)) / np.sum(w * (log_true - x) ** 2))
+        a = float(y - b * x)
+        return -0.5 * float(np.sum(np.log(v) + (log_rr - a - b * log_true) ** 2 * w)), a, b
+
+    grid = np.concatenate([[0.0], np.geomspace(1e-3, 5.0, 24)])
+    best = max((profile(c, d)[0], c, d) for c in grid for d in grid)
+    step = 0.25 * max(best[1], best[2], 0.01)
+    while step > 1e-10:
+        around = [(max(best[1] + i * step, 0.0), max(best[2] + j * step, 0.0))
+                  for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j]
+        found = max((profile(c, d)[0], c, d) for c, d in around)
+        if found[0] > best[0]:
+            best = found
         else:
-            xc = centroid + 0.5 * (worst - centroid)
-            fc = nll(xc)
-            if fc < vals[-1]:
-                simplex[-1], vals[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best + 0.5 * (x - best) for x in simplex]
-                vals = [nll(x) for x in simplex]
-        if max(vals) - min(vals) < 1e-10:
-            break
-    return simplex[int(np.argmin(vals))]
+            step /= 2
+    _, c, d = best
+    return *profile(c, d)[1:], float(c), float(d)
+
+
+def true_effect_at(z: float, log_rr: float, se: float, model: tuple[float, float, float, float]) -> float:
+    """The log effect nearest to the calibrated one at which the estimate lies ``z`` standard errors
+    below what the error model expects; NaN where there is none."""
+    a, b, c, d = model
+    if b == 0:
+        return math.nan
+    centre = (log_rr - a) / b
+    if z == 0:
+        return centre
+    found = []
+    for sign in (1.0, -1.0):  # |x| is sign * x on each side of 0
+        slope = sign * d
+        coefficients = [b * b - z * z * slope * slope, 2 * (b * (a - log_rr) - z * z * c * slope),
+                        (a - log_rr) ** 2 - z * z * (c * c + se * se)]
+        for root in np.roots(coefficients):
+            x = float(root.real)
+            if abs(root.imag) < 1e-9 and sign * x >= 0 and (a + b * x - log_rr) * z > 0:
+                found.append(x)
+    return min(found, key=lambda x: abs(x - centre), default=math.nan)
 
 
 CALIBRATED_CI_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outcome_id long, "
@@ -141,31 +158,25 @@ CALIBRATED_CI_SCHEMA = ("target_cohort_id long, comparator_cohort_id long, outco
 
 
 def _calibrate_ci_group(min_positive: int):
-    z = 1.959963984540054
-
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = pdf[MODEL].copy()
-        for c in ["calibrated_rr", "calibrated_ci95_lb", "calibrated_ci95_ub", "calibrated_log_rr",
-                  "calibrated_se_log_rr"]:
-            out[c] = np.nan
+        for name in ("calibrated_rr", "calibrated_ci95_lb", "calibrated_ci95_ub", "calibrated_log_rr",
+                     "calibrated_se_log_rr"):
+            out[name] = np.nan
         est = pdf["log_rr"].notna() & pdf["se_log_rr"].notna()
         ctrl = pdf[est & pdf["true_effect_size"].notna()]
-        positive = ctrl[ctrl["true_effect_size"] != 1.0]
-        if len(positive) <= min_positive:
+        if (ctrl["true_effect_size"] != 1.0).sum() <= min_positive or ctrl["true_effect_size"].nunique() < 2:
             return out
-        a, b, lc, ld = fit_systematic_error(ctrl["log_rr"].to_numpy(float), ctrl["se_log_rr"].to_numpy(float),
-                                            np.log(ctrl["true_effect_size"].to_numpy(float)))
-        x = pdf.loc[est, "log_rr"].to_numpy(float)
-        s = pdf.loc[est, "se_log_rr"].to_numpy(float)
-        # Invert the bias model: the true log effect whose expected estimate is x.
-        theta = (x - a) / b
-        sd_sys = math.exp(lc) + math.exp(ld) * np.abs(theta)
-        se_cal = np.sqrt(s * s + sd_sys * sd_sys) / abs(b)
-        out.loc[est, "calibrated_log_rr"] = theta
-        out.loc[est, "calibrated_se_log_rr"] = se_cal
-        out.loc[est, "calibrated_rr"] = np.exp(theta)
-        out.loc[est, "calibrated_ci95_lb"] = np.exp(theta - z * se_cal)
-        out.loc[est, "calibrated_ci95_ub"] = np.exp(theta + z * se_cal)
+        model = fit_systematic_error(ctrl["log_rr"].to_numpy(float), ctrl["se_log_rr"].to_numpy(float),
+                                     np.log(ctrl["true_effect_size"].to_numpy(float)))
+        low, mid, high = (np.array([true_effect_at(z, x, s, model) for x, s in
+                                    zip(pdf.loc[est, "log_rr"], pdf.loc[est, "se_log_rr"])])
+                          for z in (-Z_975, 0.0, Z_975))
+        out.loc[est, "calibrated_log_rr"] = mid
+        out.loc[est, "calibrated_se_log_rr"] = np.abs(high - low) / (2 * Z_975)
+        out.loc[est, "calibrated_rr"] = np.exp(mid)
+        out.loc[est, "calibrated_ci95_lb"] = np.exp(low)
+        out.loc[est, "calibrated_ci95_ub"] = np.exp(high)
         return out
     return run
 

@@ -58,6 +58,12 @@ def control_catalog(negative_control: DataFrame, positive_controls: DataFrame |
     return negative.unionByName(added.join(negative, MODEL, "left_anti"))
 
 
+def known_effects(positive_control: DataFrame) -> DataFrame:
+    """Positive controls with a usable effect, in the form the control catalogue takes."""
+    return (positive_control.filter(F.col("true_effect_size") > 0)
+            .select(*MODEL, F.lit(None).cast("string").alias("outcome_name"), "true_effect_size"))
+
+
 def comparison_grid(settings: DataFrame, catalog: DataFrame, analysis_id: int = 1) -> DataFrame:
     """Every comparison crossed with its outcomes of interest and its negative controls."""
     interest = settings.select(*PAIR, F.explode("outcome_ids").alias("outcome_id"),
@@ -336,41 +342,69 @@ def trim_by_score(scores: DataFrame, fraction: float = 0.05) -> DataFrame:
 
 # --------------------------------------------------------------------------- matching
 
-# Where the caliper-wide cells begin in each pass, in calipers.
-CELL_SHIFTS = (0.0, 0.5, 0.25, 0.75, 0.125, 0.625)
-
+def _matching_pass(left: DataFrame, cell, side, nearness) -> DataFrame:
+    """Match, within each ``cell``, the n-th person of one ``side`` with the n-th of the other by
+    ``nearness``, where one is a target, the other a comparator and the caliper allows it.
 
-def match_on_score(scores: DataFrame, caliper_sd: float = 0.2) -> DataFrame:
-    """1:1 matching on the logit score within a caliper of ``caliper_sd`` SDs, without replacement.
-
-    The scores are cut into cells one caliper wide, so any two persons of a cell may be matched; the
-    n-th target of a cell is matched with its n-th comparator by score.  Those left over are tried
-    again in shifted cells.  Pairs depend on the scores and ids alone, not on how rows are stored.
-    Each output row is a matched person; a pair shares its ``stratum_id``, the target's id.
+    Returns all rows with ``stratum_id``, the target's id, or null for those not matched.
+    """
+    place = PAIR + ["_cell", "_place"]
+    ranked = left.withColumn("_cell", cell).withColumn("_side", side).withColumn("_near", nearness).withColumn(
+        "_place", F.row_number().over(Window.partitionBy(*PAIR, "_cell", "_side").orderBy(
+            "_near", "subject_id", "_slot")))
+    pairs = ranked.groupBy(*place).agg(
+        F.max(F.when(F.col("treatment") == 1, F.col("subject_id"))).alias("_target"),
+        ((F.countDistinct("treatment") == 2)
+         & (F.max("_logit") - F.min("_logit") <= F.max("_caliper"))).alias("_fits"))
+    return materialize(ranked.join(pairs, place).select(
+        *left.columns, F.when(F.col("_fits"), F.col("_target")).alias("stratum_id")))
+
+
+def _match_all(left: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(matched rows with ``stratum_id``, rows left over); no target and comparator left over are within
+    the caliper of each other.
+
+    Scores are cut into cells one caliper wide.  Anyone in a cell may be matched with anyone else there,
+    so after the first pass a cell holds targets only or comparators only.  Whoever is still within the
+    caliper of the other arm then sits in the next cell: every second border between cells is settled at
+    once, from the border outwards, then the borders between.
+    """
+    # Without any spread all scores of a comparison are equal and share one cell.
+    scaled = F.coalesce(F.try_divide(F.col("_logit"), F.col("_caliper")), F.lit(0.0))
+    cell = F.floor(scaled)
+    passes = [(cell, F.col("treatment"), scaled)]
+    for shift in (0, 1):
+        passes.append((F.floor((cell + shift) / 2), F.pmod(cell + shift, F.lit(2)).cast("int"),
+                       F.abs(scaled - cell - F.pmod(cell + shift + 1, F.lit(2)))))
+    matched = None
+    for how in passes:
+        tried = _matching_pass(left, *how)
+        found = tried.where(F.col("stratum_id").isNotNull())
+        matched = found if matched is None else matched.unionByName(found)
+        left = tried.where(F.col("stratum_id").isNull()).drop("stratum_id")
+    return matched, left
+
+
+def match_on_score(scores: DataFrame, caliper_sd: float = 0.2, max_ratio: int = 1) -> DataFrame:
+    """Match each target with up to ``max_ratio`` comparators on the logit score, without replacement.
+
+    The caliper is ``caliper_sd`` standard deviations of the logit score.  Targets first get one
+    comparator each; those that did then share out the comparators left over.  No comparator stays
+    unmatched within the caliper of a target that has room.  Matches depend on the scores and ids alone,
+    not on how rows are stored.  Each output row is a matched person; a set shares its ``stratum_id``,
+    the target's id.
     """
     logit = F.log(F.col("propensity_score") / (F.lit(1.0) - F.col("propensity_score")))
-    left = scores.select(*PAIR, "subject_id", "treatment", "propensity_score", logit.alias("_logit"))
-    sd = left.groupBy(*PAIR).agg((F.coalesce(F.stddev_samp("_logit"), F.lit(0.0)) * caliper_sd).alias("_caliper"))
-    left = materialize(left.join(F.broadcast(sd), PAIR))  # one row per comparison
-    matched = []
-    for shift in CELL_SHIFTS:
-        # Without any spread all scores of a comparison are equal and share one cell.
-        cell = F.coalesce(F.floor(F.try_divide(F.col("_logit"), F.col("_caliper")) + shift), F.lit(0))
-        ranked = left.withColumn("_cell", cell).withColumn("_place", F.row_number().over(
-            Window.partitionBy(*PAIR, "_cell", "treatment").orderBy("_logit", "subject_id")))
-        place = PAIR + ["_cell", "_place"]
-        pairs = ranked.groupBy(*place).agg(
-            F.min(F.when(F.col("treatment") == 1, F.col("subject_id"))).alias("stratum_id"),
-            F.countDistinct("treatment").alias("_arms"))
-        tried = materialize(ranked.join(pairs, place).withColumn(
-            "stratum_id", F.when(F.col("_arms") == 2, F.col("stratum_id"))))
-        matched.append(tried.where(F.col("stratum_id").isNotNull()).select(
-            *PAIR, "subject_id", "treatment", "propensity_score", "stratum_id"))
-        left = tried.where(F.col("stratum_id").isNull()).select(*left.columns)
-    out = matched[0]
-    for more in matched[1:]:
-        out = out.unionByName(more)
-    return out
+    people = scores.select(*PAIR, "subject_id", "treatment", "propensity_score", logit.alias("_logit"),
+                           F.lit(1).alias("_slot"))
+    sd = people.groupBy(*PAIR).agg((F.coalesce(F.stddev_samp("_logit"), F.lit(0.0)) * caliper_sd).alias("_caliper"))
+    matched, left = _match_all(materialize(people.join(F.broadcast(sd), PAIR)))  # one row per comparison
+    if max_ratio > 1:
+        room = (matched.where(F.col("treatment") == 1).drop("stratum_id", "_slot")
+                .withColumn("_slot", F.explode(F.sequence(F.lit(2), F.lit(max_ratio)))))
+        more, _ = _match_all(left.where(F.col("treatment") == 0).unionByName(room))
+        matched = matched.unionByName(more.where(F.col("treatment") == 0))
+    return matched.select(*PAIR, "subject_id", "treatment", "propensity_score", "stratum_id")
 
 
 # --------------------------------------------------------------------------- outcome model
@@ -389,7 +423,17 @@ def _risk_sets(n1, n0, d1, d0):
     return np.stack([r1[keep], r0[keep], d[keep], d1[keep]])
 
 
-def _cox_beta(sets):
+def risk_sets_of(per_day: pd.DataFrame) -> np.ndarray:
+    """Risk sets of persons compared with each other, from their counts (time, treatment, n, d)."""
+    wide = per_day.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
+                               fill_value=0).sort_index()
+
+    def arr(v, arm):
+        return wide[v][arm].to_numpy(float) if arm in wide[v] else np.zeros(len(wide))
+    return _risk_sets(arr("n", 1), arr("n", 0), arr("d", 1), arr("d", 0))
+
+
+def cox_beta(sets):
     """(beta, se) of the Breslow partial likelihood for one binary regressor, or None if it has no
     single finite maximum.  ``sets`` are the risk sets of one or more strata."""
     r1, r0, d, d1 = sets
@@ -418,19 +462,11 @@ def _cox_beta(sets):
 def _cox_fitter(keys: list[str], stratum: str | None = None):
     """Per group of per-day counts (time, treatment, n, d): log hazard ratio, SE and Wald p.  With
     ``stratum`` persons are compared only within the same value of that column."""
-    def sets(part: pd.DataFrame) -> np.ndarray:
-        wide = part.pivot_table(index="time", columns="treatment", values=["n", "d"], aggfunc="sum",
-                                fill_value=0).sort_index()
-
-        def arr(v, arm):
-            return wide[v][arm].to_numpy(float) if arm in wide[v] else np.zeros(len(wide))
-        return _risk_sets(arr("n", 1), arr("n", 0), arr("d", 1), arr("d", 0))
-
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = {k: pdf[k].iloc[0] for k in keys}
         out.update({"log_rr": None, "se_log_rr": None, "p": None})
         parts = [part for _, part in pdf.groupby(stratum)] if stratum else [pdf]
-        fit = _cox_beta(np.concatenate([sets(part) for part in parts], axis=1))
+        fit = cox_beta(np.concatenate([risk_sets_of(part) for part in parts], axis=1))
         if fit is not None:
             beta, se = fit
             out.update({"log_rr": beta, "se_log_rr": se,

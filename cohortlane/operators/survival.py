@@ -7,12 +7,16 @@ follow-up day of one model and arm.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.stats import Z_975
+from cohortlane.session import bounded_broadcast, materialize
 
-MODEL = ["target_cohort_id", "comparator_cohort_id", "outcome_id"]
+PAIR = ["target_cohort_id", "comparator_cohort_id"]
+MODEL = PAIR + ["outcome_id"]
 
 
 def _curve(per_day: DataFrame, keys: list[str], n: str, d: str) -> DataFrame:
@@ -77,19 +81,25 @@ def stratum_weights(per_day_strata: DataFrame) -> DataFrame:
 
 
 def adjusted_kaplan_meier(per_day_strata: DataFrame, weights: DataFrame) -> DataFrame:
-    """Stratum-weighted survival per arm with the Xie-Liu variance and power-transformed bounds.
-
-    The variance is S^2 times the running sum of d_w / (M (Y_w - d_w)), with
-    Y_w and d_w the weighted numbers at risk and of events and M the effective
-    number at risk (Y_w^2 / sum of squared weights at risk); with unit weights
-    it is Greenwood's formula.
-    """
-    keys = MODEL + ["treatment"]
+    """Stratum-weighted survival per arm; ``weights`` apply to comparators, targets weigh 1."""
     j = per_day_strata.join(weights, MODEL + ["stratum_id"])
     w = F.when(F.col("treatment") == 1, F.lit(1.0)).otherwise(F.col("w"))
-    per_day = j.groupBy(*keys, "time").agg(
+    per_day = j.groupBy(*MODEL, "treatment", "time").agg(
         F.sum(F.col("n") * w).alias("wn"), F.sum(F.col("n") * w * w).alias("wn2"),
         F.sum(F.col("d") * w).alias("wd"))
+    return weighted_curve(per_day).drop("weighted_at_risk", "weighted_events")
+
+
+def weighted_curve(per_day: DataFrame) -> DataFrame:
+    """Weighted survival per arm with the Xie-Liu variance and power-transformed bounds.
+
+    ``per_day`` has the weights (``wn``) and squared weights (``wn2``) of persons leaving and the
+    weights of events (``wd``) by model, arm and day.  The variance is S^2 times the running sum of
+    d_w / (M (Y_w - d_w)), with Y_w and d_w the weighted numbers at risk and of events and M the
+    effective number at risk (Y_w^2 / sum of squared weights at risk); with unit weights it is
+    Greenwood's formula.
+    """
+    keys = MODEL + ["treatment"]
     down = Window.partitionBy(*keys).orderBy(F.col("time").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     per_day = per_day.withColumn("_risk2", F.sum("wn2").over(down))
@@ -104,11 +114,57 @@ def adjusted_kaplan_meier(per_day_strata: DataFrame, weights: DataFrame) -> Data
     def bound(z):
         return F.pow(s, F.exp(F.lit(z) / F.log(s) * F.sqrt(F.col("_v")) / s))
     return c.select(*MODEL, F.col("treatment").cast("int"), F.col("time").cast("int"),
+                    F.col("_risk").alias("weighted_at_risk"), F.col("wd").alias("weighted_events"),
                     s.alias("survival"),
                     F.when(s > 0.9999, s).when(ok, bound(-Z_975)).alias("lower"),
                     F.when(ok, bound(Z_975)).alias("upper"))
 
 
+def matched_day_counts(matched: DataFrame, persons: DataFrame, grid: DataFrame, stats: DataFrame) -> DataFrame:
+    """Weights of matched persons leaving and having events, per model, arm and day.
+
+    A pair counts for an outcome when both persons have a day at risk and neither had the outcome before
+    index.  Targets weigh 1, comparators p / (1 - p) with p the pair's mean propensity score; a model with
+    a p above 0.99999 has no rows.  Most pairs have no event of most outcomes, so the sums start from one
+    count per comparison, and pairs with events are taken out and put back per outcome.  Weights are
+    summed as decimals, which makes taking out exact.
+    """
+    pair = PAIR + ["stratum_id"]
+    at_risk = F.datediff("end_date", "index_date")
+    members = matched.join(persons.select(*PAIR, "subject_id", "index_date", at_risk.alias("tar")),
+                           PAIR + ["subject_id"])
+    mean = members.groupBy(*pair).agg(F.avg("propensity_score").alias("_p"), F.min("tar").alias("_least"))
+    p = F.col("_p")
+    weight = F.when(F.col("treatment") == 1, F.lit(1.0)).otherwise(F.try_divide(p, 1 - p))
+    members = materialize(members.join(mean.filter("_least > 0"), pair).select(
+        *pair, "subject_id", "treatment", "index_date", "tar", (p > 0.99999).cast("int").alias("extreme"),
+        F.when(p <= 0.99999, weight).otherwise(0.0).alias("w")))
+
+    touched = stats.join(members.select(*pair, "subject_id"), PAIR + ["subject_id"]).groupBy(
+        *MODEL, "stratum_id").agg(F.max("prior").alias("_prior"))
+    own = stats.select(*MODEL, "subject_id", "first_event")
+    again = touched.join(members, pair).join(own, MODEL + ["subject_id"], "left")
+
+    def sums(rows: DataFrame, keys: list[str], time, sign: int, event) -> DataFrame:
+        def total(value):
+            return F.sum((value * sign).cast("decimal(28,15)"))
+        w = F.col("w")
+        return rows.groupBy(*keys, "treatment", time.cast("int").alias("time")).agg(
+            total(w).alias("wn"), total(w * w).alias("wn2"), total(F.when(event, w).otherwise(0.0)).alias("wd"),
+            F.sum(F.lit(sign)).alias("n"), F.sum(F.col("extreme") * sign).alias("extreme"))
+    none, left = F.lit(False), F.col("tar")
+    event = F.col("first_event").isNotNull()
+    parts = [sums(members, PAIR, left, 1, none).join(bounded_broadcast(grid.select(*MODEL)), PAIR),
+             sums(again, MODEL, left, -1, none),
+             sums(again.filter(~F.col("_prior")), MODEL,
+                  F.coalesce(F.datediff("first_event", "index_date"), left), 1, event)]
+    per_day = reduce(DataFrame.unionByName, parts).groupBy(*MODEL, "treatment", "time").agg(
+        *[F.sum(c).alias(c) for c in ("wn", "wn2", "wd", "n", "extreme")]).filter("n > 0")
+    extreme = F.sum("extreme").over(Window.partitionBy(*MODEL))
+    return per_day.withColumn("_extreme", extreme).filter("_extreme = 0").select(
+        *MODEL, "treatment", "time", *[F.col(c).cast("double") for c in ("wn", "wn2", "wd")])
+
+
 def survival_table(curves: DataFrame, per_day: DataFrame) -> DataFrame:
     """Both arms on one time axis up to the 90th percentile of follow-up, with at-risk counts.
 

@@ -295,6 +295,11 @@ def score_matching(spark: SparkSession, location: str) -> DataFrame:
     return shared_study(spark, location).matched
 
 
+def variable_ratio_matching(spark: SparkSession, location: str) -> DataFrame:
+    """Each target person with up to four comparators of a similar propensity score."""
+    return shared_study(spark, location).matched_sets
+
+
 def cox_outcome_model(spark: SparkSession, location: str) -> DataFrame:
     return shared_study(spark, location).cox
 
@@ -316,6 +321,31 @@ def adjusted_survival_curves(spark: SparkSession, location: str) -> DataFrame:
     return shared_study(spark, location).adjusted_km
 
 
+def matched_survival_curves(spark: SparkSession, location: str) -> DataFrame:
+    """Weighted survival of both arms among 1:1 matched pairs, for every comparison and outcome."""
+    return shared_study(spark, location).matched_curves
+
+
+def sensitivity_analyses(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard ratios on treatment and by intent to treat, without (1, 2) and with (3, 4) a washout year."""
+    return shared_study(spark, location).sensitivity
+
+
+def subgroup_effects_by_risk_window(spark: SparkSession, location: str) -> DataFrame:
+    """How much hazard ratios differ for older persons and steroid users, under both risk windows."""
+    return shared_study(spark, location).subgroup_effects
+
+
+def positive_control_calibration(spark: SparkSession, location: str) -> DataFrame:
+    """Hazard ratios and intervals corrected for the error seen in controls of known effect."""
+    return shared_study(spark, location).control_calibration
+
+
+def first_line_characterization(spark: SparkSession, location: str) -> DataFrame:
+    """What first-line patients of each drug class have in common when treatment starts."""
+    return shared_study(spark, location).first_line_profile
+
+
 def survival_table(spark: SparkSession, location: str) -> DataFrame:
     from cohortlane.operators.survival import survival_table as table
     s = shared_study(spark, location)

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlane.config import DEFAULT_STUDY, StudyConfig
 from cohortlane.operators import cohorts as C
@@ -21,6 +22,7 @@ from cohortlane.operators import results as R
 from cohortlane.operators import survival as S
 from cohortlane.operators import therapy as T
 from cohortlane.plans.study import Study
+from cohortlane.sources.cdm import CatalogCdm
 from cohortlane.sources.writers import (add_markers, read_markers, replace_partitions, write_csv,
                                         write_parquet)
 
@@ -76,6 +78,18 @@ def run_cohort_stage(study: Study, out: str, only: Iterable[int] | None = None,
             "cohort_counts": (_join(out, "cohort_counts"), "csv")}
 
 
+def build_cohort_table(spark: SparkSession, source: str, results: str, table: str = "cohort",
+                       cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
+    """Build all cohorts from the clinical tables of catalog schema ``source`` and write them to a table of
+    schema ``results``, replacing its rows.  Returns size and range of start dates per cohort, as written."""
+    name = f"{results}.{table}"
+    study = Study(CatalogCdm(spark, source), cfg)
+    study.cohorts.select(*C.COHORT_COLUMNS).write.mode("overwrite").saveAsTable(name)
+    return spark.read.table(name).groupBy("cohort_definition_id").agg(
+        F.count(F.lit(1)).alias("cohort_entries"), F.countDistinct("subject_id").alias("cohort_subjects"),
+        F.min("cohort_start_date").alias("first_start"), F.max("cohort_start_date").alias("last_start"))
+
+
 def run_pathway_stage(study: Study, out: str, targets: Iterable[int] | None = None) -> dict:
     """Write pathway steps and stats (partitioned by target), labelled and cleaned path CSVs and
     the line prescriptions of the main target."""

@@ -8,7 +8,7 @@ that their lineage is cut and they are computed once.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from cohortlane.operators import cohorts as C
 from cohortlane.operators import estimation as E
 from cohortlane.operators import features as F_
 from cohortlane.operators import results as R
+from cohortlane.operators import sensitivity as W
 from cohortlane.operators import survival as S
 from cohortlane.operators import pathways as P
 from cohortlane.operators import therapy as T
@@ -312,19 +313,26 @@ class Study:
         return F_.population_funnel(self.spark, self.cdm.person, dx, self.cfg)
 
     @cached_property
-    def fracture_history(self) -> DataFrame:
+    def fracture_group_members(self) -> DataFrame:
         groups = self._frame(self.cfg.fracture_group_codesets(), "group long, codeset_id long")
-        members = self.resolved.join(F.broadcast(groups), "codeset_id").select("group", "concept_id")
-        return F_.fracture_history_covariates(self.new_users, self.cdm.condition_occurrence, members, self.cfg)
+        return self.resolved.join(F.broadcast(groups), "codeset_id").select("group", "concept_id")
 
     @cached_property
-    def long_term_use(self) -> DataFrame:
-        rx = (self.current_drugs
+    def fracture_history(self) -> DataFrame:
+        return F_.fracture_history_covariates(self.new_users, self.cdm.condition_occurrence,
+                                              self.fracture_group_members, self.cfg)
+
+    @cached_property
+    def steroid_exposures(self) -> DataFrame:
+        return (self.current_drugs
               .join(F.broadcast(self.members(self.cfg.steroid_codeset).select(
                   F.col("concept_id").alias("drug_concept_id"))), "drug_concept_id")
               .select("person_id", F.col("drug_exposure_start_date").alias("start"),
                       C.exposure_end().alias("end")))
-        return F_.long_term_drug_use(self.new_users, rx, self.cfg)
+
+    @cached_property
+    def long_term_use(self) -> DataFrame:
+        return F_.long_term_drug_use(self.new_users, self.steroid_exposures, self.cfg)
 
     @cached_property
     def prior_conditions(self) -> DataFrame:
@@ -345,6 +353,24 @@ class Study:
     def prevalence(self) -> DataFrame:
         return F_.covariate_prevalence(self.covariates, self.new_users)
 
+    @cached_property
+    def first_line_profile(self) -> DataFrame:
+        """Share of each class's first-line patients with each feature at treatment start."""
+        cohort = materialize(self.episodes.filter(F.col("line") == 1).select(
+            F.col("class_id").alias("cohort_definition_id"), F.col("person_id").alias("subject_id"),
+            F.col("line_start").alias("cohort_start_date")).distinct())
+        conditions = self.cdm.condition_occurrence
+        features = [
+            F_.baseline_covariates(cohort, self.cdm.person, conditions, self.current_drugs,
+                                   self.cdm.concept_ancestor, self._frame([], "concept_id long")),
+            F_.fracture_history_covariates(cohort, conditions, self.fracture_group_members, self.cfg),
+            F_.long_term_drug_use(cohort, self.steroid_exposures, self.cfg).select(
+                "cohort_definition_id", "subject_id", F.lit(self.cfg.long_term_covariate).alias("covariate_id"),
+                F.lit(1.0).alias("covariate_value"))]
+        return F_.covariate_prevalence(reduce(DataFrame.unionByName, features), cohort).select(
+            F.col("cohort_definition_id").alias("class_id"), "covariate_id",
+            F.col("sum_value").alias("person_count"), F.col("average_value").alias("share"))
+
     # ------------------------------------------------------------------ estimation
     @cached_property
     def settings(self) -> DataFrame:
@@ -362,10 +388,13 @@ class Study:
     def persons(self) -> DataFrame:
         return materialize(E.comparison_persons(self.settings, self.new_users))
 
+    @cached_property
+    def outcome_events(self) -> DataFrame:
+        return E.outcome_events(self.fracture_outcomes.unionByName(self.negative_control_outcomes))
+
     @cached_property
     def outcome_stats(self) -> DataFrame:
-        outcomes = self.fracture_outcomes.unionByName(self.negative_control_outcomes)
-        return materialize(E.outcome_stats(self.persons, self.grid, E.outcome_events(outcomes)))
+        return materialize(E.outcome_stats(self.persons, self.grid, self.outcome_events))
 
     @cached_property
     def population(self) -> DataFrame:
@@ -406,6 +435,14 @@ class Study:
     def matched(self) -> DataFrame:
         return E.match_on_score(self.scores, self.cfg.caliper_sd)
 
+    @cached_property
+    def matched_sets(self) -> DataFrame:
+        return E.match_on_score(self.scores, self.cfg.caliper_sd, self.cfg.max_ratio)
+
+    @cached_property
+    def matched_curves(self) -> DataFrame:
+        return S.weighted_curve(S.matched_day_counts(self.matched, self.persons, self.grid, self.outcome_stats))
+
     @cached_property
     def cox(self) -> DataFrame:
         return materialize(E.complete_grid(E.cox_outcome_model(self.day_counts), self.grid))
@@ -416,6 +453,53 @@ class Study:
         return materialize(E.complete_grid(
             E.stratified_outcome_model(self.day_counts, self.strata_day_counts), self.grid))
 
+    # ------------------------------------------------------------------ sensitivity
+    @cached_property
+    def observed_persons(self) -> DataFrame:
+        return materialize(W.with_period(self.persons, self.periods))
+
+    @cached_property
+    def risk_windows(self) -> dict[str, tuple[DataFrame, DataFrame]]:
+        """Persons and their outcome dates, on treatment and by intent to treat."""
+        itt = W.intent_to_treat(self.observed_persons)
+        return {"on_treatment": (self.observed_persons, self.outcome_stats),
+                "itt": (itt, materialize(E.outcome_stats(itt, self.grid, self.outcome_events)))}
+
+    @cached_property
+    def sensitivity(self) -> DataFrame:
+        """Unadjusted hazard ratios under both risk windows, without and then with a washout."""
+        runs = [(W.after_washout(persons, days), stats) for days in (0, self.cfg.washout_days)
+                for persons, stats in self.risk_windows.values()]
+        models = [E.complete_grid(E.cox_outcome_model(materialize(E.model_day_counts(persons, self.grid, stats))),
+                                  self.grid).select(F.lit(number).alias("analysis_id"), "*")
+                  for number, (persons, stats) in enumerate(runs, 1)]
+        return reduce(DataFrame.unionByName, models)
+
+    @cached_property
+    def subgroup_effects(self) -> DataFrame:
+        groups = materialize(W.subgroup_members(self.persons, self.cdm.person, self.long_term_use))
+        counts = {window: materialize(E.model_day_counts(persons, self.grid, stats, groups))
+                  for window, (persons, stats) in self.risk_windows.items()}
+        return W.subgroup_effects(counts, self.grid, self.negative_controls,
+                                  self.cfg.min_controls_for_calibration, self.cfg.min_cell_count)
+
+    @cached_property
+    def control_calibration(self) -> DataFrame:
+        """Estimates of all outcomes and positive controls, calibrated on controls of both kinds."""
+        catalog = E.control_catalog(self.cdm.negative_control, E.known_effects(self.cdm.table("positive_control")))
+        grid = materialize(E.comparison_grid(self.settings, catalog, self.cfg.analysis_id))
+        added = materialize(grid.join(self.grid, E.MODEL, "left_anti"))
+        events = E.outcome_events(self.cdm.table("positive_control_event").select(
+            F.col("outcome_id").alias("cohort_definition_id"), F.col("person_id").alias("subject_id"),
+            F.col("event_date").alias("cohort_start_date")))
+        counts = E.model_day_counts(self.persons, added, materialize(E.outcome_stats(self.persons, added, events)))
+        estimates = materialize(self.cox.unionByName(
+            E.complete_grid(E.cox_outcome_model(materialize(counts)), added)).select(
+            *E.MODEL, "log_rr", "se_log_rr"))
+        calibrated = Cal.calibrate_intervals(estimates, grid, self.cfg.min_controls_for_calibration)
+        return (grid.select(*E.MODEL, "true_effect_size").join(estimates, E.MODEL)
+                .join(calibrated, E.MODEL))
+
     @cached_property
     def risk_scores(self) -> DataFrame:
         categories = self.cdm.table("comorbidity_category").withColumnRenamed("score", "score_id")

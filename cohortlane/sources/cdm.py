@@ -64,6 +64,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("target_cohort_id", L), ("comparator_cohort_id", L), ("outcome_concept_id", L),
         ("outcome_name", S), ("control_type", S)),
     "comorbidity_category": _schema(("score", S), ("category", S), ("concept_id", L), ("weight", I)),
+    "positive_control": _schema(
+        ("target_cohort_id", L), ("comparator_cohort_id", L), ("outcome_id", L), ("true_effect_size", DB)),
+    "positive_control_event": _schema(
+        ("positive_control_event_id", L), ("outcome_id", L), ("person_id", L), ("event_date", D)),
     "comparison": _schema(
         ("target_cohort_id", L), ("comparator_cohort_id", L), ("outcome_cohort_ids", S),
         ("excluded_covariate_concept_ids", S), ("included_covariate_concept_ids", S)),
@@ -95,7 +99,11 @@ def read_table(spark: SparkSession, location: str, table: str, strict: bool = Tr
     only the declared columns must be present and castable, and the table is
     returned with exactly the declared columns.
     """
-    df = spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet")
+    return as_declared(spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet"), table, strict)
+
+
+def as_declared(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
+    """A stored table with exactly its declared columns, if it has one declared; see ``read_table``."""
     declared = SCHEMAS.get(table)
     if declared is None:
         return df
@@ -169,6 +177,13 @@ class Cdm:
         return self.table("comparison")
 
 
+class CatalogCdm(Cdm):
+    """The tables of one database held in the catalog; ``location`` is the name of their schema."""
+
+    def table(self, name: str) -> DataFrame:
+        return as_declared(self.spark.read.table(f"{self.location}.{name}"), name, self.strict)
+
+
 def load_cdm(spark: SparkSession, location: str, strict: bool = True) -> Cdm:
     return Cdm(spark, location, strict)
 
