@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.config import StudyConfig
@@ -148,16 +148,38 @@ def drug_eras(current_drugs: DataFrame, resolved: DataFrame, drug_class: DataFra
             .select("person_id", "class_id", "era_start", "era_end", "exposure_count"))
 
 
-def era_end_containing(points: DataFrame, eras: DataFrame, key: str, date_col: str) -> DataFrame:
-    """For distinct (person, key, date): the end of the era containing the date, or null.
+def exits_by_era(points: DataFrame, eras: DataFrame, key: str, date_col: str) -> DataFrame:
+    """Add to points of (person_id, ``key``, date, period_end) the end of the era containing the date, and
+    the exit: the earlier of that end and the period's.
 
-    Eras of one key are disjoint, so the containing era is the last one
-    starting on or before the date, provided it has not ended.
+    Points are unique.  Eras of one key are disjoint, so the containing era is the last one starting on or
+    before the date, provided it has not ended; without one the period end is the exit.
     """
-    found = as_of(points.select("person_id", key, date_col),
-                  eras.select("person_id", key, "era_start", "era_end"),
-                  ["person_id", key], date_col, "era_start", ["era_end"])
-    return found.withColumn("era_end", F.when(F.col("era_end") >= F.col(date_col), F.col("era_end")))
+    found = as_of(points, eras, ["person_id", key], date_col, "era_start", ["era_end"], carry=["period_end"])
+    return (found.withColumn("era_end", F.when(F.col("era_end") >= F.col(date_col), F.col("era_end")))
+            .withColumn("exit_date", F.least("era_end", "period_end")))
+
+
+def first_events(periods: DataFrame, events: DataFrame) -> DataFrame:
+    """Per observation period, the first event of each concept set on or after its start.
+
+    ``events`` has (person_id, codeset_id, event_date).  Returns (person_id, period_start, first_dates),
+    the dates in a map by concept set.  A set has an event between period start and some later day exactly
+    if its date here is not after that day, so such rules need no further look at the events.  Events are
+    reduced to the days of each person first, which bounds a person's rows by the calendar.
+    """
+    days = events.groupBy("person_id").agg(F.collect_set(F.struct("codeset_id", "event_date")).alias("days"))
+    within = (periods.select("person_id", "period_start").join(days, "person_id")
+              .select("person_id", "period_start", F.inline("days"))
+              .filter(F.col("event_date") >= F.col("period_start"))
+              .groupBy("person_id", "period_start", "codeset_id").agg(F.min("event_date").alias("first_date")))
+    return within.groupBy("person_id", "period_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("codeset_id", "first_date"))).alias("first_dates"))
+
+
+def seen_by(day: str, codeset) -> Column:
+    """Whether a set of ``first_events`` has an event from period start to ``day``, inclusive."""
+    return F.coalesce(F.try_element_at("first_dates", codeset) <= F.col(day), F.lit(False))
 
 
 # --------------------------------------------------------------------------- target cohorts
@@ -229,18 +251,24 @@ def index_window_counts(entries: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("diagnosis_count", F.coalesce("diagnosis_count", F.lit(0)).cast("long"))
 
 
-def continuous_exposure_exit(entries_with_counts: DataFrame, eras: DataFrame) -> DataFrame:
-    """Entries with a prior diagnosis, exiting at the end of the era containing the entry day.
+def daily_exits(qualifying: DataFrame, periods: DataFrame, diagnoses: DataFrame, eras: DataFrame,
+                diagnosis_codeset: int) -> DataFrame:
+    """Per person, class and day with an observed entry after a diagnosis: the exit of that entry.
 
-    The exit is capped at the observation period end, which is also the exit
-    when no era contains the day.
+    Entries of one day share period, era and exit, so they are one row here.  The exit is the end of the
+    era containing the day, capped at the period end, which is also the exit when no era contains the day.
     """
-    entries = entries_with_counts.filter(F.col("diagnosis_count") >= 1)
-    ends = era_end_containing(entries.select("person_id", "class_id", "start_date"),
-                              eras, "class_id", "start_date")
-    return (entries.join(ends, ["person_id", "class_id", "start_date"], "left")
-            .select("drug_exposure_id", "person_id", "class_id", "start_date", "era_end",
-                    F.least("era_end", "period_end").alias("exit_date")))
+    days = qualifying.select("person_id", "class_id", "start_date").distinct()
+    observed = (attach_period(days, periods, "start_date", ["class_id", "start_date"])
+                .join(first_events(periods, diagnoses), ["person_id", "period_start"])
+                .filter(seen_by("start_date", F.lit(diagnosis_codeset).cast("long"))))
+    return exits_by_era(observed, eras, "class_id", "start_date")
+
+
+def continuous_exposure_exit(qualifying: DataFrame, exits: DataFrame) -> DataFrame:
+    """Each entry event with a prior diagnosis and its exit (``daily_exits``)."""
+    return qualifying.join(exits, ["person_id", "class_id", "start_date"]).select(
+        "drug_exposure_id", "person_id", "class_id", "start_date", "era_end", "exit_date")
 
 
 def treatment_era_cohorts(exits: DataFrame) -> DataFrame:
@@ -248,41 +276,31 @@ def treatment_era_cohorts(exits: DataFrame) -> DataFrame:
     rows = exits.select(F.col("class_id").alias("cohort_definition_id"),
                         F.col("person_id").alias("subject_id"),
                         F.col("start_date").alias("cohort_start_date"),
-                        F.col("exit_date").alias("cohort_end_date"), "drug_exposure_id")
+                        F.col("exit_date").alias("cohort_end_date"))
     return collapse(rows, ["cohort_definition_id", "subject_id"], "cohort_start_date",
-                    "cohort_end_date", salt_on=["drug_exposure_id"]).select(*COHORT_COLUMNS)
+                    "cohort_end_date").select(*COHORT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- new users
 
-def rule_masks(candidates: DataFrame, eligible_diagnoses: DataFrame, fractures: DataFrame,
-               other_drugs: DataFrame) -> DataFrame:
+def rule_masks(candidates: DataFrame, first_dates: DataFrame, diagnosis_codeset: int,
+               fracture_codeset: int) -> DataFrame:
     """Evaluate the three new-user rules for candidate index events.
 
     ``candidates`` has (cohort_definition_id, person_id, drug_exposure_id,
     index_date, period_start, other_codeset).  In the window from period start
     to index day inclusive: rule 0 needs an eligible diagnosis, rule 1 no
     fracture, rule 2 no prescription from the cohort's other-drug set.
-    ``other_drugs`` has (person_id, other_codeset, event_date).  Bit i of
+    ``first_dates`` are the ``first_events`` of these sets.  Bit i of
     ``inclusion_mask`` is set when rule i passes.
     """
-    c = candidates
-    dx = count_between(c.select("person_id", "period_start", "index_date"),
-                       eligible_diagnoses, ["person_id"], "period_start", "index_date",
-                       "event_date", out="n_dx")
-    fx = count_between(c.select("person_id", "period_start", "index_date"),
-                       fractures, ["person_id"], "period_start", "index_date",
-                       "event_date", out="n_fx")
-    ox = count_between(c.select("person_id", "other_codeset", "period_start", "index_date"),
-                       other_drugs, ["person_id", "other_codeset"], "period_start", "index_date",
-                       "event_date", out="n_ox")
-    k = ["person_id", "period_start", "index_date"]
-    out = (c.join(dx, k, "left").join(fx, k, "left")
-           .join(ox, ["person_id", "other_codeset", "period_start", "index_date"], "left"))
-    mask = (F.when(F.coalesce("n_dx", F.lit(0)) >= 1, 1).otherwise(0)
-            + F.when(F.coalesce("n_fx", F.lit(0)) == 0, 2).otherwise(0)
-            + F.when(F.coalesce("n_ox", F.lit(0)) == 0, 4).otherwise(0))
-    return out.withColumn("inclusion_mask", mask.cast("int")).drop("n_dx", "n_fx", "n_ox")
+    def seen(codeset):
+        return seen_by("index_date", F.lit(codeset).cast("long") if isinstance(codeset, int) else codeset)
+    mask = (F.when(seen(diagnosis_codeset), 1).otherwise(0)
+            + F.when(seen(fracture_codeset), 0).otherwise(2)
+            + F.when(seen(F.col("other_codeset")), 0).otherwise(4))
+    return (candidates.join(first_dates, ["person_id", "period_start"], "left")
+            .withColumn("inclusion_mask", mask.cast("int")).drop("first_dates"))
 
 
 def new_user_candidates(entry_events: DataFrame, specs: DataFrame) -> DataFrame:
@@ -323,13 +341,10 @@ def new_user_cohorts(masks: DataFrame, eras: DataFrame, full_mask: int = 7) -> D
     no era contains the index day.
     """
     passed = masks.filter(F.col("inclusion_mask") == full_mask)
-    e = eras.withColumnRenamed("era_key", "cohort_definition_id")
-    ends = era_end_containing(passed.select("person_id", "cohort_definition_id", "index_date"),
-                              e, "cohort_definition_id", "index_date")
-    return (passed.join(ends, ["person_id", "cohort_definition_id", "index_date"], "left")
-            .select("cohort_definition_id", F.col("person_id").alias("subject_id"),
-                    F.col("index_date").alias("cohort_start_date"),
-                    F.least("era_end", "period_end").alias("cohort_end_date")))
+    exits = exits_by_era(passed, eras.withColumnRenamed("era_key", "cohort_definition_id"),
+                         "cohort_definition_id", "index_date")
+    return exits.select("cohort_definition_id", F.col("person_id").alias("subject_id"),
+                        F.col("index_date").alias("cohort_start_date"), F.col("exit_date").alias("cohort_end_date"))
 
 
 def inclusion_statistics(masks: DataFrame, rule_count: int = 3) -> DataFrame:

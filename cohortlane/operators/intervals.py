@@ -97,27 +97,32 @@ def collapse(df: DataFrame, keys: Sequence[str], start: str, end: str, pad: int
 
 
 def as_of(queries: DataFrame, events: DataFrame, keys: Sequence[str], query_date: str,
-          event_date: str, values: Sequence[str], strict: bool = False) -> DataFrame:
+          event_date: str, values: Sequence[str], strict: bool = False,
+          carry: Sequence[str] = ()) -> DataFrame:
     """For each distinct (keys, query_date): the values of the last event on or before it.
 
     With ``strict`` only events strictly before the query date count.  Events
     must have at most one row per (keys, event_date).  Queries and events are
     merged into one per-key timeline and scanned once; no pairs are formed.
     Returns (keys, query_date, values...), values null when no event precedes.
+    Queries with at most one row per (keys, query_date) may ``carry`` further
+    columns through the scan, which saves joining the answers back to them.
     """
-    keys = list(keys)
+    keys, carry = list(keys), list(carry)
     q_flag, e_flag = (0, 1) if strict else (1, 0)
-    q = (queries.select(*keys, F.col(query_date).alias("_d")).distinct()
+    asked = queries.select(*keys, F.col(query_date).alias("_d"), *carry)
+    q = ((asked if carry else asked.distinct())
          .withColumn("_f", F.lit(q_flag))
          .withColumn("_v", F.lit(None).cast(events.select(F.struct(*values)).schema[0].dataType)))
     e = events.select(*keys, F.col(event_date).alias("_d"), F.lit(e_flag).alias("_f"),
-                      F.struct(*values).alias("_v"))
+                      F.struct(*values).alias("_v"),
+                      *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in carry])
     w = (Window.partitionBy(*keys).orderBy("_d", "_f")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (q.unionByName(e)
             .withColumn("_last", F.last("_v", ignorenulls=True).over(w))
             .filter(F.col("_f") == q_flag)
-            .select(*keys, F.col("_d").alias(query_date),
+            .select(*keys, F.col("_d").alias(query_date), *carry,
                     *[F.col(f"_last.{v}").alias(v) for v in values]))
 
 

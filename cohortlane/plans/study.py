@@ -84,6 +84,10 @@ class Study:
         return C.condition_events(self.cdm.condition_occurrence, self.members(codeset)) \
             .drop("codeset_id")
 
+    def dated_conditions(self, *codesets: int) -> DataFrame:
+        return C.condition_events(self.cdm.condition_occurrence, self.members(*codesets)).select(
+            "person_id", "codeset_id", "event_date")
+
     # ------------------------------------------------------------------ prescriptions
     @cached_property
     def qualifying(self) -> DataFrame:
@@ -129,13 +133,18 @@ class Study:
         dx = self.condition_events(self.cfg.diagnosis_codeset)
         return C.index_window_counts(self.entries, dx)
 
+    @cached_property
+    def daily_exits(self) -> DataFrame:
+        codeset = self.cfg.diagnosis_codeset
+        return C.daily_exits(self.qualifying, self.periods, self.dated_conditions(codeset), self.drug_eras, codeset)
+
     @cached_property
     def exits(self) -> DataFrame:
-        return C.continuous_exposure_exit(self.window_counts, self.drug_eras)
+        return C.continuous_exposure_exit(self.qualifying, self.daily_exits)
 
     @cached_property
     def treatment_eras(self) -> DataFrame:
-        return materialize(C.treatment_era_cohorts(self.exits))
+        return materialize(C.treatment_era_cohorts(self.daily_exits))
 
     # ------------------------------------------------------------------ new users
     @cached_property
@@ -147,29 +156,31 @@ class Study:
     def candidates(self) -> DataFrame:
         return C.new_user_candidates(self.entries, self.new_user_specs)
 
-    def _rule_inputs(self):
+    @cached_property
+    def rule_events(self) -> DataFrame:
+        """First diagnosis at an eligible age, fracture and prescription of each other-drug set per period."""
         cfg = self.cfg
         people = self.cdm.person.filter(F.col("gender_concept_id") == cfg.female_concept_id) \
             .select("person_id", "year_of_birth")
-        dx = self.condition_events(cfg.diagnosis_codeset).join(people, "person_id").filter(
-            F.year("event_date") - F.col("year_of_birth") >= cfg.min_age).select("person_id", "event_date")
-        fx = self.condition_events(cfg.fracture_codeset).select("person_id", "event_date")
-        other_sets = sorted({s.other_codeset for s in cfg.new_users})
-        ox = (self.current_drugs.select("person_id", F.col("drug_concept_id").alias("concept_id"),
-                                        F.col("drug_exposure_start_date").alias("event_date"))
-              .join(F.broadcast(self.members(*other_sets)
-                                .withColumnRenamed("codeset_id", "other_codeset")), "concept_id")
-              .select("person_id", "other_codeset", "event_date"))
-        return dx, fx, ox
+        diagnoses = self.dated_conditions(cfg.diagnosis_codeset).join(people, "person_id").filter(
+            F.year("event_date") - F.col("year_of_birth") >= cfg.min_age).drop("year_of_birth")
+        drugs = (self.current_drugs.select("person_id", F.col("drug_concept_id").alias("concept_id"),
+                                           F.col("drug_exposure_start_date").alias("event_date"))
+                 .join(F.broadcast(self.members(*{s.other_codeset for s in cfg.new_users})), "concept_id")
+                 .select("person_id", "codeset_id", "event_date"))
+        return C.first_events(self.periods, diagnoses.unionByName(self.dated_conditions(cfg.fracture_codeset))
+                              .unionByName(drugs))
+
+    def rule_masks(self, candidates: DataFrame) -> DataFrame:
+        return C.rule_masks(candidates, self.rule_events, self.cfg.diagnosis_codeset, self.cfg.fracture_codeset)
 
     @cached_property
     def inclusion_masks(self) -> DataFrame:
-        first = C.first_candidates(self.candidates)
-        return materialize(C.rule_masks(first, *self._rule_inputs()))
+        return materialize(self.rule_masks(C.first_candidates(self.candidates)))
 
     @cached_property
     def best_events(self) -> DataFrame:
-        return C.best_events(C.rule_masks(self.candidates, *self._rule_inputs()))
+        return C.best_events(self.rule_masks(self.candidates))
 
     @cached_property
     def new_user_eras(self) -> DataFrame:
