@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing, in DataFrame expressions alone.
 
-Every run of ``k`` words is hashed, and from each window of consecutive hashes
-the smallest is kept with its position, the rightmost of equal ones.  Two texts
-that share a passage of at least ``window + k - 1`` words therefore share a kept
-hash, wherever the passage stands in either text.
+Every run of ``k`` characters is hashed, and from each window of consecutive
+hashes the smallest is kept with its position, the rightmost of equal ones.  Two
+texts that share a passage of at least ``window + k - 1`` characters therefore
+share a kept hash, wherever the passage stands in either text.  White space
+counts as one space between words, so layout alone changes nothing.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cohortlane.session import materialize
 
-GAPS = r"[\x20\x09-\x0D]+"
-# A hash is compared by its upper bits; the lower ones give way to the position.
-POSITION_BITS = 28
+# White space other than a single space between words.
+LAYOUT = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Hashes are compared by their upper bits; the lower ones give way to the place, a byte offset.
+PLACES = (1 << 31) - 1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,30 +27,44 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def winnow(text: Column, k: int = 4, window: int = 5) -> Column:
-    """The fingerprint of a text: an array of (``position``, ``hash``), positions counted in words from 0.
+def single_spaced(text: Column) -> Column:
+    """A text with one space between words and none around them; a null counts as empty."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), LAYOUT, " "))
 
-    A text under ``k`` words has one hash of all its words, and one with fewer hashes than a window
+
+def _code(spaced: Column) -> Column:
+    """Four bytes for each character, so that any run of characters is found by its offset."""
+    return F.encode(spaced, "UTF-32")
+
+
+def _minima(code: Column, k: int, window: int, first: Column) -> Column:
+    """The smallest key of each window from the window ``first`` on.  A key orders runs by hash, then from right to left."""
+    def least(keys: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(keys) - window, F.lit(0))),
+                           lambda i: F.least(*[F.get(keys, i + j) for j in range(window)]))
+
+    def keys(code: Column) -> Column:
+        places = F.sequence(4 * first + 1, F.greatest(F.length(code) - 4 * k, 4 * first) + 1, F.lit(4))
+        return F.transform(places, lambda at: F.xxhash64(F.substring(code, at, 4 * k)).bitwiseOR(F.lit(PLACES)) - at)
+
+    return F.when(F.length(code) == 0, F.array().cast("array<bigint>")).otherwise(_let(_let(code, keys), least))
+
+
+def _picked(code: Column, minima: Column, k: int) -> Column:
+    """Position and hash of the runs that ``minima`` names."""
+    places = F.transform(F.array_distinct(minima), lambda x: (F.lit(PLACES) - x.bitwiseAND(F.lit(PLACES))).cast("int"))
+    return _let(code, lambda code: F.transform(places, lambda at: F.struct(
+        F.shiftright(at, 2).alias("position"), F.xxhash64(F.substring(code, at, 4 * k)).alias("hash"))))
+
+
+def winnow(text: Column, k: int = 8, window: int = 4) -> Column:
+    """The fingerprint of a text: an array of (``position``, ``hash``), positions counted from 0 in characters
+    of the single-spaced text.
+
+    A text under ``k`` characters has one hash of all of them, and one with fewer hashes than a window
     is a single window.  A text without words, or a null, has an empty fingerprint.
     """
-    def grams(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(words) - k, F.lit(0)))
-        return F.when(F.size(words) == 0, F.array().cast("array<bigint>")).otherwise(
-            F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(k)])))
-
-    def picked(hashes: Column) -> Column:
-        late = (1 << POSITION_BITS) - 1
-        keys = F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, POSITION_BITS), POSITION_BITS)
-                           .bitwiseOR((F.lit(late) - i).cast("long")))
-        places = F.sequence(F.lit(0), F.greatest(F.size(hashes) - window, F.lit(0)))
-        least = _let(keys, lambda keys: F.array_distinct(
-            F.transform(places, lambda i: F.least(*[F.get(keys, i + j) for j in range(window)]))))
-        return F.transform(F.filter(least, lambda x: x.isNotNull()), lambda x: _let(
-            (F.lit(late) - x.bitwiseAND(F.lit(late))).cast("int"),
-            lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("hash"))))
-
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), GAPS), lambda w: w != "")
-    return _let(_let(F.transform(words, lambda w: F.xxhash64(w)), grams), picked)
+    return _let(_code(single_spaced(text)), lambda code: _picked(code, _minima(code, k, window, F.lit(0)), k))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -60,8 +76,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 def written(fingerprint: Column) -> Column:
     """A fingerprint as text: position and hash in hexadecimal, joined by ':' and separated by ','."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.concat(
-        F.lower(F.hex(x["position"])), F.lit(":"), F.lower(F.hex(x["hash"])))), ",")
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.concat(
+        F.hex(x["position"]), F.lit(":"), F.hex(x["hash"]))), ","))
 
 
 def followers(keys: DataFrame, key: str) -> DataFrame:
@@ -80,7 +96,7 @@ def followers(keys: DataFrame, key: str) -> DataFrame:
             .withColumn("next_key", F.coalesce("next_key", "_head")).drop("_part", "_head"))
 
 
-def edited_fingerprints(docs: DataFrame, k: int = 4, window: int = 5, key: str = "doc_id",
+def edited_fingerprints(docs: DataFrame, k: int = 8, window: int = 4, key: str = "doc_id",
                         text: str = "text") -> DataFrame:
     """How fingerprints react to an edit: every document's fingerprint beside that of its text with the
     last third replaced by the beginning of the next document.
@@ -90,13 +106,19 @@ def edited_fingerprints(docs: DataFrame, k: int = 4, window: int = 5, key: str =
     the first.  Keys must be unique and not null; a null text counts as empty.
     """
     whole = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text"))
-    order = followers(whole.select(key, F.char_length("_text").alias("n_chars")), key)
-    # What a document gives to the one before it: the text that goes there, and its own fingerprint.
-    wanted = order.select(F.col("next_key").alias(key), F.col(key).alias("_before"), "n_chars")
-    given = (whole.join(wanted, key)
-             .select(F.col("_before").alias(key), "n_chars", winnow(F.col("_text"), k, window)["hash"].alias("next_hashes"),
-                     F.expr("substring(_text, 1, cast(floor(n_chars / 3) as int))").alias("_end")))
+    order = followers(whole.select(key), key)
+    wanted = order.select(F.col("next_key").alias(key), F.col(key).alias("_before"))
+    following = whole.join(wanted, key).select(F.col("_before").alias(key), F.col("_text").alias("_next"))
     kept = F.expr("substring(_text, 1, cast(n_chars - floor(n_chars / 3) as int))")
-    return (whole.join(given, key).withColumn("edited", F.concat(kept, "_end"))
-            .select(key, "n_chars", "edited", winnow(F.col("_text"), k, window).alias("fingerprint"),
-                    winnow(F.col("edited"), k, window).alias("edited_fingerprint"), "next_hashes"))
+    end = F.expr("substring(_next, 1, cast(floor(n_chars / 3) as int))")
+    # Windows that lie within the kept part are the same in both texts and are looked at once.
+    same = F.greatest(F.char_length(single_spaced(kept)) - (k + window - 1), F.lit(0))
+    return (whole.join(following, key).withColumn("n_chars", F.char_length("_text"))
+            .withColumns({"edited": F.concat(kept, end), "_same": same, "_code": _code(single_spaced(F.col("_text")))})
+            .withColumns({"_edited_code": _code(single_spaced(F.col("edited"))),
+                          "_minima": _minima(F.col("_code"), k, window, F.lit(0))})
+            .withColumn("_edited_minima", F.concat(F.slice("_minima", F.lit(1), F.col("_same")),
+                                                   _minima(F.col("_edited_code"), k, window, F.col("_same"))))
+            .select(key, "n_chars", "edited", _picked(F.col("_code"), F.col("_minima"), k).alias("fingerprint"),
+                    _picked(F.col("_edited_code"), F.col("_edited_minima"), k).alias("edited_fingerprint"),
+                    winnow(F.col("_next"), k, window)["hash"].alias("next_hashes")))

@@ -145,21 +145,39 @@ def test_crowded_cells_are_split_without_losing_links(spark, monkeypatch):
     assert len({next(iter(m)) for m in members.values()}) == len(members)
 
 
-def test_winnowing_keeps_rightmost_minima(docs):
-    words = F.filter(F.split(F.coalesce("text", F.lit("")), winnowing.GAPS), lambda w: w != "")
-    shown = (docs.withColumn("w", words).where("size(w) < 300").withColumn("h", F.transform("w", lambda w: F.xxhash64(w)))
-             .select(winnowing.winnow(F.col("text"), 4, 5).alias("f"), F.when(F.size("w") > 0, F.transform(
-                 F.sequence(F.lit(0), F.greatest(F.size("w") - 4, F.lit(0))),
-                 lambda i: F.xxhash64(*[F.get("h", i + j) for j in range(4)]))).alias("g")))
+def test_winnowing_keeps_rightmost_minima(spark, docs):
+    texts = [" ".join(WORD.findall(r.text or "")) for r in docs.collect()]
+    rows = [(t, [t[i:i + 8] for i in range(max(1, len(t) - 7))] if t else []) for t in texts + ["\U0001F600é漢" * 9]]
+    shown = spark.createDataFrame(rows, "text string, grams array<string>").select(
+        winnowing.winnow(F.col("text"), 8, 4).alias("f"),
+        F.transform("grams", lambda g: F.xxhash64(F.encode(g, "UTF-32"))).alias("hashes"))
     for row in shown.collect():
-        hashes, want = row.g or [], []
-        for start in range(max(1, len(hashes) - 4) if hashes else 0):
-            at = -min((hashes[i] >> 28, -i) for i in range(start, min(start + 5, len(hashes))))[1]
-            if at not in want:
+        hashes, want = row.hashes, []
+        for start in range(max(1, len(hashes) - 3) if hashes else 0):
+            at = -min((hashes[i] >> 31, -i) for i in range(start, min(start + 4, len(hashes))))[1]
+            if not want or at != want[-1]:
                 want.append(at)
         assert [(x.position, x.hash) for x in row.f] == [(i, hashes[i]) for i in want]
 
 
+def test_short_and_unspaced_texts_are_recognised_after_an_edit(spark):
+    # Sentences made up for this test.
+    pairs = [("the small boat left the harbour early", "the small boat left the harbour never", True),
+             ("小船清晨离开了港口然后慢慢驶向远方的岛屿", "小船清晨离开了港口然后慢慢驶向一座城市里面", True),
+             ("two  words\nand\tmore of them", "two words and more of them", True),
+             ("the small boat left the harbour early", "quick foxes jump over my lazy dog", False)]
+    hashes = lambda c: winnowing.winnow(F.col(c))["hash"]
+    rows = spark.createDataFrame(pairs, "a string, b string, alike boolean").select(
+        "alike", winnowing.likeness(hashes("a"), hashes("b")).alias("likeness")).collect()
+    assert all((r.likeness > 0.3) == r.alike for r in rows)
+    assert rows[2].likeness == 1
+
+
+def test_edited_fingerprint_is_that_of_the_edited_text(docs):
+    rows = winnowing.edited_fingerprints(docs).withColumn("want", winnowing.winnow(F.col("edited"))).collect()
+    assert len(rows) == docs.count() and all(r.edited_fingerprint == r.want for r in rows)
+
+
 def test_edited_text_takes_its_end_from_the_next_document(docs):
     rows = {r.doc_id: r for r in winnowing.edited_fingerprints(docs).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
