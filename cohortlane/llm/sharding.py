@@ -91,8 +91,7 @@ def hilbert_shards(docs: DataFrame, shards: int, dimensions: Sequence[str] = ("l
         docs.withColumns({"_size": size, "_curve": curve_position(docs, dimensions, bits)}),
         [F.col("_curve"), F.col(key), F.xxhash64(text)], "_size")
     total = ordered.agg(F.max(F.col("_before") + F.col("_size"))).first()[0] or 1
-    middle = (2 * F.col("_before") + F.col("_size")).cast("decimal(38,0)") * shards
-    placed = ordered.withColumn("shard", F.floor(middle / F.lit(2 * total)).cast("int"))
+    placed = ordered.withColumn("shard", F.expr(f"cast((2 * _before + _size) * {shards} div {2 * total} as int)"))
     firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
     return (placed.join(F.broadcast(firsts), "shard")  # one row per shard
             .withColumn("slot", F.col("_row") - F.col("_first"))

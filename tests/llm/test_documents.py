@@ -71,6 +71,16 @@ def test_shards_are_equal_in_bytes_and_gapless(docs, empty):
     assert sharding.hilbert_shards(empty, 4).count() == 0
 
 
+def test_last_document_stays_in_the_last_shard_however_small(spark, monkeypatch):
+    # Two made-up documents, the first counted as 30 GB.
+    rows = spark.createDataFrame([(1, "a", 0, 0, 30 * 10 ** 9), (2, "b", 1, 30 * 10 ** 9, 2)],
+                                 "doc_id long, text string, _row long, _before long, _size long")
+    monkeypatch.setattr(sharding, "with_running_totals", lambda *_: rows.withColumn("_curve", F.lit(0)))
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    placed = sharding.hilbert_shards(docs, 16, dimensions=["doc_id"]).collect()
+    assert {r.doc_id: r.shard for r in placed} == {1: 7, 2: 15}
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     texts = {r.doc_id: WORD.findall(r.text or "") for r in docs.collect()}
     first, want = {}, {}
