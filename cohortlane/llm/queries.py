@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlane.llm import (maxscore, mixing, packing, quality, sharding, simhash, substrings, token_counts, toxicity,
-                            winnowing)
+from cohortlane.llm import (languages, maxscore, mixing, packing, quality, sharding, simhash, substrings,
+                            token_counts, toxicity, winnowing)
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
@@ -98,3 +98,11 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 512 tokens."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_file())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by a model that never saw a fixed quarter of them."""
+    docs = _table(spark, folder, "documents")
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    found = languages.predicted_languages(docs, languages.fit_languages(docs, remainder != 2))
+    return found.select("doc_id", (remainder == 2).alias("held_out"), "lang_pred", "score")
