@@ -44,11 +44,16 @@ def _joined_above(level: int) -> Column:
     return F.col("_size") > (1 << level)
 
 
-def _roll_up(nodes: DataFrame) -> DataFrame:
+def _block_levels(largest: int) -> int:
+    """Levels to roll up within a block where no tree has more than ``largest`` nodes."""
+    return min(BLOCK_LEVELS, (largest - 1).bit_length())
+
+
+def _roll_up(nodes: DataFrame, levels: int) -> DataFrame:
     """One row per block of ``nodes`` (``_tree``, ``_rank``, ``_size``, ``_digest``, ``_data``) with its subtree ``_node``."""
-    digits = [f"_digit{i}" for i in range(BLOCK_LEVELS)]
+    digits = [f"_digit{i}" for i in range(levels)]
     block = nodes.select(
-        "_tree", "_size", F.shiftright("_rank", BLOCK_LEVELS).alias("_block"),
+        "_tree", "_size", F.shiftright("_rank", levels).alias("_block"),
         *[F.shiftright("_rank", i).bitwiseAND(F.lit(1)).cast("int").alias(d) for i, d in enumerate(digits)],
         F.struct(F.col("_digest").alias("digest"), F.col("_data").alias("data")).alias("_node"),
     ).repartition("_tree", "_block")
@@ -80,21 +85,23 @@ def _with_steps(node: Column, level: int, steps: Sequence[Column]) -> Column:
     return F.flatten(F.transform(children, below))
 
 
-def _unfold(blocks: DataFrame, above: DataFrame) -> DataFrame:
+def _unfold(blocks: DataFrame, above: DataFrame, levels: int) -> DataFrame:
     """The rows of all blocks, each with its proof within the block followed by that of the block in ``above``."""
     return (blocks.join(bounded_broadcast(above, BROADCAST_WAYS), ["_tree", "_block"])
-            .withColumn("_row", F.explode(_with_steps(F.col("_node"), BLOCK_LEVELS, [])))
+            .withColumn("_row", F.explode(_with_steps(F.col("_node"), levels, [])))
             .withColumn("_proof", F.concat("_row.proof", "_proof")))
 
 
 def _above(blocks: DataFrame) -> DataFrame:
     """The way of each block to the top of its tree: ``_proof`` and ``_top``."""
-    if not blocks.agg(F.max("_block")).first()[0]:
+    last = blocks.agg(F.max("_block")).first()[0]
+    if not last:
         return blocks.select("_tree", "_block", F.array().cast(STEPS).alias("_proof"), F.col("_node.digest").alias("_top"))
     nodes = blocks.select("_tree", F.col("_block").alias("_rank"), F.ceil(F.col("_size") / (1 << BLOCK_LEVELS)).alias("_size"),
                           F.col("_node.digest").alias("_digest"), F.struct("_block").alias("_data"))
-    higher = materialize(_roll_up(nodes))
-    return _unfold(higher, _above(higher)).select("_tree", "_row.data._block", "_proof", "_top")
+    levels = _block_levels(last + 1)
+    higher = materialize(_roll_up(nodes, levels))
+    return _unfold(higher, _above(higher), levels).select("_tree", "_row.data._block", "_proof", "_top")
 
 
 def merkle_proofs(rows: DataFrame, leaf: str, group: str, order: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +116,7 @@ def merkle_proofs(rows: DataFrame, leaf: str, group: str, order: str, carry: Seq
     first group, nulls of ``order`` come first in theirs; rows equal in both stand in order of ``leaf``.
     A repeated row is a leaf of its own, and an empty table gives no rows.
     """
-    kept = F.struct(F.col(order).alias("order"), F.struct(F.lit(0), *carry).alias("carry"))
+    kept = F.struct(F.col(order).alias("order"), F.struct(F.lit(0).alias("_"), *carry).alias("carry"))
     leaves = materialize(rows.select(F.col(group).alias("_group"), F.col(order).alias("_order"),
                                      F.col(leaf).alias("_digest"), kept.alias("_data")))
     ordered = with_running_totals(leaves, [F.col("_group"), F.col("_order"), F.col("_digest")]).drop("_before", "_order")
@@ -117,18 +124,21 @@ def merkle_proofs(rows: DataFrame, leaf: str, group: str, order: str, carry: Seq
     same = F.col("rows._group").eqNullSafe(F.col("groups._group"))
     nodes = (ordered.alias("rows").join(bounded_broadcast(groups, BROADCAST_WAYS).alias("groups"), same)
              .select("_tree", "_size", (F.col("_row") - F.col("_tree")).alias("_rank"), "_digest", "_data"))
-    blocks = materialize(_roll_up(nodes))
+    levels = _block_levels(groups.agg(F.max("_size")).first()[0] or 1)
+    blocks = materialize(_roll_up(nodes, levels))
     above = materialize(_above(blocks))
 
     tops = with_running_totals(above.where("_block = 0").select("_tree", "_top"), [F.col("_tree")])
+    count = tops.count()
+    group_levels = _block_levels(count or 1)
     trees = materialize(_roll_up(tops.select(
-        F.lit(0).cast("long").alias("_tree"), F.lit(tops.count()).cast("long").alias("_size"), F.col("_row").alias("_rank"),
-        F.col("_top").alias("_digest"), F.struct(F.col("_tree").alias("tree")).alias("_data"))))
-    to_root = _unfold(trees, _above(trees)).select(
+        F.lit(0).cast("long").alias("_tree"), F.lit(count).cast("long").alias("_size"), F.col("_row").alias("_rank"),
+        F.col("_top").alias("_digest"), F.struct(F.col("_tree").alias("tree")).alias("_data")), group_levels))
+    to_root = _unfold(trees, _above(trees), group_levels).select(
         F.col("_row.data.tree").alias("_tree"), F.col("_proof").alias("_last"), F.col("_top").alias("_root"))
     above = (above.join(bounded_broadcast(to_root, BROADCAST_WAYS), "_tree")
              .select("_tree", "_block", F.concat("_proof", "_last").alias("_proof"), "_top", "_root"))
-    return _unfold(blocks, above).select(
+    return _unfold(blocks, above, levels).select(
         F.col("_row.data.order").alias(order), *[F.col(f"_row.data.carry.{c}") for c in carry],
         F.col("_row.digest").alias(leaf), F.col("_top").alias("subroot"), F.col("_root").alias("root"),
         F.col("_proof").alias("proof"))
