@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlane.session import materialize
+
+# ``monotonically_increasing_id`` has the partition above these bits and the row within it below.
+ROW_BITS = 33
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                     keep: Sequence[str]) -> DataFrame:
@@ -25,6 +30,25 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         *keys, *[F.col(f"_m.{k}").alias(k) for k in keep])
 
 
+def numbered(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Rows numbered 1, 2, ... per group by ``order``, with no group gathered in one task.
+
+    All rows are sorted across partitions, so a large group spans many of them.  A row's number is its
+    place in its partition plus the group's rows in the partitions before, which are counted per group and
+    partition.  ``order`` should tell the rows of a group apart, and group keys must not be null.
+    """
+    keys = [*group, *order]
+    part = F.shiftright("_row", ROW_BITS)
+    placed = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_row", F.monotonically_increasing_id())).withColumn("_part", part)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (placed.groupBy(*group, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+              .select(*group, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1)
+                      .alias("_shift")))
+    return (placed.join(shifts, [*group, "_part"]).withColumn(out, F.col("_row") + F.col("_shift"))
+            .drop("_row", "_part", "_shift"))
+
+
 def split_ids(col: Column) -> Column:
     """';'-separated id text to an array of longs: items trimmed, blanks dropped,
     each value kept once at its first place; null or empty text gives []."""

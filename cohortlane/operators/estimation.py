@@ -17,17 +17,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
 
 from cohortlane.config import StudyConfig
-from cohortlane.functions.frames import split_ids
+from cohortlane.functions.frames import numbered, split_ids
 from cohortlane.functions.stats import Z_975, exact_quantiles
+from cohortlane.operators.propensity import PAIR
 from cohortlane.session import bounded_broadcast, materialize
 
-PAIR = ["target_cohort_id", "comparator_cohort_id"]
 MODEL = PAIR + ["outcome_id"]
 
 
@@ -229,85 +229,6 @@ def attrition(persons: DataFrame, new_users: DataFrame, grid: DataFrame, stats:
 
 # --------------------------------------------------------------------------- propensity
 
-def propensity_features(persons: DataFrame, covariates: DataFrame) -> DataFrame:
-    """Per comparison and person: treatment and the list of baseline covariate ids (as text)."""
-    cov = covariates.select(F.col("cohort_definition_id").alias("arm_cohort_id"), "subject_id",
-                            F.col("covariate_id").cast("string").alias("cid"))
-    per = cov.groupBy("arm_cohort_id", "subject_id").agg(F.collect_list("cid").alias("covs"))
-    return (persons.select(*PAIR, "subject_id", "treatment", "arm_cohort_id")
-            .join(per, ["arm_cohort_id", "subject_id"], "left")
-            .select(*PAIR, "subject_id", "treatment",
-                    F.coalesce("covs", F.array().cast("array<string>")).alias("covs")))
-
-
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def _fit_one_comparison(features: DataFrame, t: int, c: int, cfg: StudyConfig, seed: int):
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.feature import CountVectorizer
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    data = features.filter((F.col("target_cohort_id") == t) & (F.col("comparator_cohort_id") == c)) \
-        .withColumn("label", F.col("treatment").cast("double")) \
-        .withColumn("fold", F.pmod(F.xxhash64("subject_id"), F.lit(cfg.cv_folds)).cast("int"))
-    # Every optimizer iteration is a pass over the training partitions: size them to the data
-    # (about ROWS_PER_FIT_PARTITION persons each), capped at the cluster's parallelism.
-    rows = data.count()
-    parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism,
-                       math.ceil(rows / ROWS_PER_FIT_PARTITION)))
-    data = materialize(data.repartition(parts))
-    every = data.select(F.explode("covs")).distinct().count()
-    vectorizer = CountVectorizer(inputCol="covs", outputCol="features", binary=True,
-                                 vocabSize=max(every, 1), minDF=1.0).fit(data)
-    vec = materialize(vectorizer.transform(data))
-    lr = LogisticRegression(elasticNetParam=1.0, standardization=False, fitIntercept=True,
-                            maxIter=40, tol=1e-5)
-    # Persons keep their fold however the rows are laid out; a small comparison may leave folds empty.
-    folds = sorted(r[0] for r in vec.select("fold").distinct().collect())
-    if len(folds) < 2 or vec.select("label").distinct().count() < 2:
-        model = lr.setRegParam(cfg.reg_grid[-1]).fit(vec)
-    else:
-        grid = ParamGridBuilder().addGrid(lr.regParam, list(cfg.reg_grid)).build()
-        cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
-                            evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
-                            numFolds=len(folds), foldCol="fold", parallelism=len(cfg.reg_grid), seed=seed)
-        number = F.array_position(F.array(*[F.lit(f) for f in folds]), F.col("fold")) - 1
-        model = cv.fit(vec.withColumn("fold", number.cast("int"))).bestModel
-    scored = model.transform(vec).select(
-        *PAIR, "subject_id", "treatment", vector_to_array("probability")[1].alias("propensity_score"))
-    vocab = vectorizer.vocabulary
-    w = model.coefficients.toArray()
-    rows = [(t, c, 0, float(model.intercept))]
-    rows += [(t, c, int(vocab[i]), float(w[i])) for i in np.flatnonzero(w)]
-    return materialize(scored), rows
-
-
-def fit_propensity(spark: SparkSession, features: DataFrame, cfg: StudyConfig, seed: int = 7):
-    """One L1-regularised logistic model per comparison; strength by k-fold cross-validated log loss.
-
-    Returns (scores, coefficients).  Features are the persons' binary
-    covariates as sparse vectors; the intercept is not penalised.  Each fit is
-    an MLlib job over the comparison's persons; the comparisons (a handful of
-    settings rows) are fitted concurrently.  Only coefficient vectors come back
-    to the driver.  Without any persons both tables are empty.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    pairs = sorted((int(r[0]), int(r[1])) for r in features.select(*PAIR).distinct().collect())
-    with ThreadPoolExecutor(max_workers=max(1, min(len(pairs), 4))) as pool:
-        fitted = list(pool.map(lambda tc: _fit_one_comparison(features, tc[0], tc[1], cfg, seed), pairs))
-    schema = "target_cohort_id long, comparator_cohort_id long, covariate_id long, coefficient double"
-    coef_df = spark.createDataFrame([r for _, rows in fitted for r in rows], schema)
-    out = spark.createDataFrame([], "target_cohort_id long, comparator_cohort_id long, subject_id long, "
-                                    "treatment int, propensity_score double")
-    for s, _ in fitted:
-        out = out.unionByName(s)
-    return out, coef_df
-
-
 def ranked_coefficients(coefs: DataFrame, concept: DataFrame) -> DataFrame:
     """Non-zero coefficients by descending absolute size, named by their concept."""
     names = concept.select((F.col("concept_id")).alias("_cid"), "concept_name")
@@ -349,9 +270,8 @@ def _matching_pass(left: DataFrame, cell, side, nearness) -> DataFrame:
     Returns all rows with ``stratum_id``, the target's id, or null for those not matched.
     """
     place = PAIR + ["_cell", "_place"]
-    ranked = left.withColumn("_cell", cell).withColumn("_side", side).withColumn("_near", nearness).withColumn(
-        "_place", F.row_number().over(Window.partitionBy(*PAIR, "_cell", "_side").orderBy(
-            "_near", "subject_id", "_slot")))
+    ranked = numbered(left.withColumns({"_cell": cell, "_side": side, "_near": nearness}), [*PAIR, "_cell", "_side"],
+                      ["_near", "subject_id", "_slot"], "_place")
     pairs = ranked.groupBy(*place).agg(
         F.max(F.when(F.col("treatment") == 1, F.col("subject_id"))).alias("_target"),
         ((F.countDistinct("treatment") == 2)

@@ -22,10 +22,11 @@ from cohortlane.operators import results as R
 from cohortlane.operators import sensitivity as W
 from cohortlane.operators import survival as S
 from cohortlane.operators import pathways as P
+from cohortlane.operators import propensity as M
 from cohortlane.operators import therapy as T
 from cohortlane.operators.vocabulary import resolve_concept_sets
 from cohortlane.session import bounded_broadcast, materialize
-from cohortlane.sources.cdm import Cdm, current_drug_exposure, load_cdm
+from cohortlane.sources.cdm import Cdm, load_cdm
 
 
 STAGE_DRUG_COLUMNS = ["drug_exposure_id", "person_id", "drug_concept_id", "drug_source_concept_id",
@@ -51,12 +52,12 @@ class Study:
     @cached_property
     def current_drugs(self) -> DataFrame:
         """Current prescriptions with the columns that study stages read; free text stays in the source."""
-        return materialize(current_drug_exposure(self.cdm.drug_exposure.select(*STAGE_DRUG_COLUMNS)))
+        return self.cdm.current_drugs(STAGE_DRUG_COLUMNS)
 
     @cached_property
     def all_current_drugs(self) -> DataFrame:
         """Current prescriptions with every column, as a table of their own."""
-        return materialize(current_drug_exposure(self.cdm.drug_exposure))
+        return self.cdm.current_drugs()
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -426,8 +427,7 @@ class Study:
 
     @cached_property
     def _propensity(self):
-        feats = E.propensity_features(self.persons, self.covariates)
-        scores, coefs = E.fit_propensity(self.spark, feats, self.cfg)
+        scores, coefs = M.fit_propensity(self.spark, M.propensity_features(self.persons, self.covariates), self.cfg)
         return materialize(scores), materialize(coefs)
 
     @cached_property

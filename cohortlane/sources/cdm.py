@@ -8,12 +8,15 @@ pushes filters into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlane.session import materialize
+
 L, I, D, S, B, DB, TS = (
     T.LongType(), T.IntegerType(), T.DateType(), T.StringType(), T.BooleanType(),
     T.DoubleType(), T.TimestampNTZType(),
@@ -144,6 +147,10 @@ class Cdm:
         """Prescription rows as loaded, re-sent copies and corrections included."""
         return self.table("drug_exposure")
 
+    def current_drugs(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current row of each prescription, with the given or all columns, kept for reuse."""
+        return materialize(current_drug_exposure(self.drug_exposure.select(*columns or ["*"])))
+
     @property
     def procedure_occurrence(self) -> DataFrame:
         return self.table("procedure_occurrence")

@@ -12,6 +12,7 @@ import pytest
 from cohortlane.config import DEFAULT_STUDY
 from cohortlane.operators import calibration as Cal
 from cohortlane.operators import estimation as E
+from cohortlane.operators import propensity
 from cohortlane.operators import results as R
 
 PAIR = "target_cohort_id long, comparator_cohort_id long"
@@ -28,7 +29,7 @@ def test_propensity_scores_follow_the_covariates(spark):
         told, noise = rng.random() < 0.5, rng.random() < 0.5
         treated = int(rng.random() < (0.8 if told else 0.2))
         rows.append((1, 2, i, treated, ["7000"] * told + ["8000"] * noise))
-    scores, weights = E.fit_propensity(spark, spark.createDataFrame(rows, FEATURES), QUICK)
+    scores, weights = propensity.fit_propensity(spark, spark.createDataFrame(rows, FEATURES), QUICK)
     got = {r.subject_id: r for r in scores.collect()}
     assert len(got) == 400 and all(0 < r.propensity_score < 1 for r in got.values())
     mean = sum(r.propensity_score for r in got.values()) / 400
@@ -41,10 +42,32 @@ def test_propensity_scores_follow_the_covariates(spark):
 
 
 def test_propensity_without_persons(spark):
-    scores, weights = E.fit_propensity(spark, spark.createDataFrame([], FEATURES), QUICK)
+    scores, weights = propensity.fit_propensity(spark, spark.createDataFrame([], FEATURES), QUICK)
     assert scores.count() == 0 and weights.count() == 0
 
 
+def test_all_fits_of_all_comparisons_reach_their_optimum(spark):
+    """At the optimum of an L1 fit, a zero coefficient's gradient is within the penalty and another's equals it."""
+    rng = random.Random(8)
+    rows = []
+    for pair, n in (((1, 2), 500), ((3, 2), 260)):
+        for i in range(n):
+            covs = [c for c in range(1000, 1030) if rng.random() < 0.3]
+            rows.append((*pair, i, int(rng.random() < (0.3 + 0.05 * sum(c < 1006 for c in covs))), [str(c) for c in covs]))
+    cfg = dataclasses.replace(QUICK, reg_grid=(0.01,))
+    scores, weights = propensity.fit_propensity(spark, spark.createDataFrame(rows, FEATURES).repartition(3), cfg)
+    found = {(r.target_cohort_id, r.covariate_id): r.coefficient for r in weights.collect()}
+    score = {(r.target_cohort_id, r.subject_id): r.propensity_score for r in scores.collect()}
+    for target, n in ((1, 500), (3, 260)):
+        own = [r for r in rows if r[0] == target]
+        gradient = {c: sum(score[target, r[2]] - r[3] for r in own if c == 0 or str(c) in r[4]) / n
+                    for c in (0, *range(1000, 1030))}
+        assert abs(gradient.pop(0)) < 1e-3
+        for covariate, slope in gradient.items():
+            weight = found.get((target, covariate), 0)
+            assert abs(slope + 0.01 * np.sign(weight)) < 1e-3 if weight else abs(slope) < 0.011
+
+
 def test_trimming_keeps_the_middle_scores(spark):
     scores = spark.createDataFrame([(1, 2, i, i % 2, i / 101) for i in range(1, 101)],
                                    f"{PAIR}, subject_id long, treatment int, propensity_score double")
