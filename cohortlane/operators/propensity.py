@@ -30,7 +30,11 @@ PAIR = ["target_cohort_id", "comparator_cohort_id"]
 # Persons whose coefficients are looked up at a time, and tasks whose sums the driver adds up itself.
 BLOCK_PERSONS = 2048
 LAST_SUMS = 16
-MOST_PASSES = 150
+MOST_PASSES = 60
+# A descent ends when a step lowers its loss by no more than this share.
+TOLERANCE, FINAL_TOLERANCE = 1e-4, 1e-7
+# Stands for the fold that a model on all persons leaves out.
+NO_FOLD = 255
 BLOCKS = "comparison int, treated binary, fold binary, sizes binary, ids binary"
 
 
@@ -50,7 +54,7 @@ class Descent:
     gradient there.  The intercept is not penalised.
     """
 
-    def __init__(self, size: int, penalty: float, tolerance: float = 1e-7):
+    def __init__(self, size: int, penalty: float, tolerance: float = TOLERANCE):
         self.penalty = np.full(size, penalty)
         self.penalty[0] = 0
         self.tolerance, self.done, self.step = tolerance, False, 1.0
@@ -173,38 +177,57 @@ def _totals(blocks: DataFrame, weights: Sequence[np.ndarray], left_out: Sequence
     return totals
 
 
+class Fit(NamedTuple):
+    """One model: the fold it leaves out, its penalty, its persons and the state of its descent."""
+
+    left_out: int
+    penalty: float
+    persons: int
+    descent: Descent
+
+
+def _weights(fits: Sequence[Fit], size: int, field: str) -> np.ndarray:
+    return np.stack([getattr(f.descent, field) for f in fits], axis=1) if fits else np.zeros((size, 0))
+
+
+def _descend(blocks: DataFrame, tasks: int, plans: Sequence[Sequence[Fit]]) -> None:
+    """Take steps with all fits of all comparisons until none is open."""
+    sizes = [len(plan[0].descent.trial) for plan in plans]
+    for _ in range(MOST_PASSES):
+        still = [[fit for fit in plan if not fit.descent.done] for plan in plans]
+        if not any(still):
+            return
+        totals = _totals(blocks, [_weights(fits, n, "trial") for fits, n in zip(still, sizes)],
+                         [np.array([f.left_out for f in fits], dtype=np.uint8) for fits in still], tasks)
+        for fits, total in zip(still, totals):
+            for column, fit in enumerate(fits):
+                fit.descent.learn(total[0, column] / fit.persons, total[1:, column] / fit.persons)
+
+
 def _fitted(blocks: DataFrame, comparisons: Sequence[Comparison], cfg: StudyConfig) -> list[np.ndarray]:
     """Each comparison's coefficients, intercept first, at the penalty with the best held-out likelihood."""
-    tasks, no_fold = blocks.select(F.spark_partition_id()).distinct().count(), 255
-    plans = []
+    tasks, plans = blocks.select(F.spark_partition_id()).distinct().count(), []
     for comparison in comparisons:
         persons = sum(comparison.folds.values())
         folds = sorted(comparison.folds) if len(comparison.folds) > 1 and 0 < comparison.treated < persons else []
-        penalties = cfg.reg_grid if folds else cfg.reg_grid[-1:]
-        plans.append([(fold, penalty, persons - comparison.folds.get(fold, 0), Descent(len(comparison.ids) + 1, penalty))
-                      for fold in [*folds, no_fold] for penalty in penalties])
-    left_out = [np.array([fold for fold, *_ in plan], dtype=np.uint8) for plan in plans]
-    for _ in range(MOST_PASSES):
-        open_fits = [[i for i, (*_, fit) in enumerate(plan) if not fit.done] for plan in plans]
-        if not any(open_fits):
-            break
-        weights = [np.stack([plan[i][3].trial for i in fits], axis=1) if fits else np.zeros((len(plan[0][3].trial), 0))
-                   for plan, fits in zip(plans, open_fits)]
-        totals = _totals(blocks, weights, [out[fits] for out, fits in zip(left_out, open_fits)], tasks)
-        for plan, fits, total in zip(plans, open_fits, totals):
-            for column, i in enumerate(fits):
-                _, _, persons, fit = plan[i]
-                fit.learn(total[0, column] / persons, total[1:, column] / persons)
-    best = [np.stack([fit.best for *_, fit in plan], axis=1) for plan in plans]
-    losses = _totals(blocks, best, left_out, tasks, held_out=True)
+        plans.append([Fit(fold, penalty, persons - comparison.folds.get(fold, 0), Descent(len(comparison.ids) + 1, penalty))
+                      for fold in [*folds, NO_FOLD] for penalty in (cfg.reg_grid if folds else cfg.reg_grid[-1:])])
+    _descend(blocks, tasks, plans)
+    losses = _totals(blocks, [_weights(plan, 0, "best") for plan in plans],
+                     [np.array([f.left_out for f in plan], dtype=np.uint8) for plan in plans], tasks, held_out=True)
     chosen = []
-    for comparison, plan, weights, loss in zip(comparisons, plans, best, losses):
-        held: dict[float, float] = {}
-        for (fold, penalty, *_), value in zip(plan, loss[0]):
-            held[penalty] = held.get(penalty, 0.0) + (value / comparison.folds[fold] if fold != no_fold else 0.0)
+    for comparison, plan, loss in zip(comparisons, plans, losses):
+        held = dict.fromkeys((f.penalty for f in plan), 0.0)
+        for fit, value in zip(plan, loss[0]):
+            if fit.left_out != NO_FOLD:
+                held[fit.penalty] += value / comparison.folds[fit.left_out]
         penalty = min(held, key=held.get)
-        chosen.append(next(weights[:, i] for i, (fold, own, *_) in enumerate(plan) if (fold, own) == (no_fold, penalty)))
-    return chosen
+        chosen.append(next(f for f in plan if (f.left_out, f.penalty) == (NO_FOLD, penalty)))
+    # Choosing a penalty needs no exact optimum; the chosen models go on to theirs.
+    for fit in chosen:
+        fit.descent.done, fit.descent.tolerance = False, FINAL_TOLERANCE
+    _descend(blocks, tasks, [[fit] for fit in chosen])
+    return [fit.descent.best for fit in chosen]
 
 
 def _scored(persons: DataFrame, comparisons: Sequence[Comparison], weights: Sequence[np.ndarray]) -> DataFrame:
