@@ -8,7 +8,7 @@ operators stay free of study constants.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,10 @@ class StudyConfig:
     long_term_lookback: int = 365
     long_term_min_span: int = 90
     long_term_covariate: int = 200_000_802
+    # Continuous features: age in years and the comorbidity scores.
+    age_covariate: int = 1002
+    score_covariates: dict[str, int] = field(
+        default_factory=lambda: {"charlson": 1901, "dcsi": 1902, "cha2ds2_vasc": 1904})
     # Pathways: depth of a path; label order of class bits (highest bits first,
     # then bit 0 before bit 1) as the study reports combinations.
     pathway_depth: int = 3

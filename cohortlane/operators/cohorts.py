@@ -9,6 +9,7 @@ partitioning by person carries through the whole plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -363,6 +364,47 @@ def inclusion_statistics(masks: DataFrame, rule_count: int = 3) -> DataFrame:
                           ["pass_count", "gain_count", "base_count", "final_count"]])
 
 
+def mask_counts(modes: Sequence[DataFrame]) -> DataFrame:
+    """Events per cohort, mode (place in ``modes``) and inclusion mask: all that rule reports need."""
+    return reduce(DataFrame.unionByName, [
+        masks.groupBy("cohort_definition_id", "inclusion_mask").agg(F.count("*").alias("n")).select(
+            "cohort_definition_id", F.lit(mode).alias("mode"), "inclusion_mask", "n") for mode, masks in enumerate(modes)])
+
+
+def rule_combinations(counts: DataFrame, cohorts: DataFrame, modes: int, rule_count: int = 3) -> DataFrame:
+    """Events that pass exactly, and at least, the rules of every possible mask, from ``mask_counts``.
+
+    Every cohort of ``cohorts`` has all masks in every mode, with 0 where no event fits.
+    """
+    def every(n):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    wanted = (cohorts.select("cohort_definition_id", every(modes).alias("mode"))
+              .select("*", every(1 << rule_count).alias("rule_mask")))
+    passed, rules = F.col("inclusion_mask"), F.col("rule_mask")
+
+    def total(fits):
+        return F.coalesce(F.sum(F.when(fits, F.col("n"))), F.lit(0))
+    return (wanted.join(counts, ["cohort_definition_id", "mode"], "left").groupBy("cohort_definition_id", "mode", "rule_mask")
+            .agg(total(passed == rules).alias("exact_count"),
+                 total(passed.bitwiseAND(rules) == rules).alias("at_least_count")))
+
+
+def rule_attrition(combinations: DataFrame, rule_count: int = 3) -> tuple[DataFrame, DataFrame]:
+    """From ``rule_combinations``: passing and gain count per rule, and base and final count, per cohort and mode.
+
+    A rule's gain are the events that fail it alone, which would be won without it.
+    """
+    full, keys = (1 << rule_count) - 1, ["cohort_definition_id", "mode"]
+    rules = combinations.select("*", F.explode(F.sequence(F.lit(0), F.lit(rule_count - 1))).alias("rule_id"))
+    bit, mask = bit_of("rule_id"), F.col("rule_mask")
+    per_rule = rules.groupBy(*keys, "rule_id").agg(
+        F.max(F.when(mask == bit, F.col("at_least_count"))).alias("pass_count"),
+        F.max(F.when(mask == F.lit(full) - bit, F.col("exact_count"))).alias("gain_count"))
+    totals = combinations.groupBy(*keys).agg(F.max(F.when(mask == 0, F.col("at_least_count"))).alias("base_count"),
+                                             F.max(F.when(mask == full, F.col("exact_count"))).alias("final_count"))
+    return per_rule, totals
+
+
 # --------------------------------------------------------------------------- outcomes
 
 def fracture_outcome_cohorts(conditions: DataFrame, resolved: DataFrame, periods: DataFrame,

@@ -9,7 +9,9 @@ partition by person and later de-duplication reuses that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlane.config import StudyConfig
@@ -242,6 +244,59 @@ def covariate_prevalence(covariates: DataFrame, cohort: DataFrame) -> DataFrame:
         (F.col("sum_value") / F.col("n")).alias("average_value"))
 
 
+def value_distributions(values: DataFrame, cohort: DataFrame, covariate_ids: Sequence[int]) -> DataFrame:
+    """Distribution of the given continuous features over all members of each cohort, absent values counting as 0.
+
+    ``values`` has (cohort_definition_id, subject_id, covariate_id, covariate_value), at most one row per
+    member and feature.  Zeros are never written out: equal values are counted first, and whoever is missing
+    from the counts of a feature is added to its zeros.  Meant for features with a bounded number of
+    different values, such as ages, scores and day counts.
+    """
+    sizes = cohort.select("cohort_definition_id", "subject_id").distinct().groupBy("cohort_definition_id").agg(
+        F.count("*").alias("person_count"))
+    zeros = sizes.select("cohort_definition_id", F.explode(F.array(*[F.lit(i).cast("long") for i in covariate_ids]))
+                         .alias("covariate_id"), F.lit(0.0).alias("v"), F.lit(0).alias("n"))
+    counts = values.where("covariate_value <> 0").groupBy(
+        "cohort_definition_id", "covariate_id", F.col("covariate_value").cast("double").alias("v")).agg(F.count("*").alias("n"))
+    keys = ["cohort_definition_id", "covariate_id"]
+    nonzero = F.sum("n").over(Window.partitionBy(*keys))
+    weighted = (counts.unionByName(zeros).withColumn("nonzero_count", nonzero).join(sizes, "cohort_definition_id")
+                .withColumn("n", F.when(F.col("v") == 0, F.col("person_count") - F.col("nonzero_count")).otherwise(F.col("n")))
+                .where("n > 0"))
+    shares = (0.1, 0.25, 0.5, 0.75, 0.9)
+    found = weighted.groupBy(*keys, "person_count", "nonzero_count").agg(
+        (F.sum(F.col("v") * F.col("n")) / F.first("person_count")).alias("average_value"),
+        F.sum(F.col("v") * F.col("v") * F.col("n")).alias("squares"), F.min("v").alias("min_value"),
+        F.percentile("v", F.array(*[F.lit(p) for p in shares]), F.col("n")).alias("q"), F.max("v").alias("max_value"))
+    spread = F.col("squares") - F.col("person_count") * F.col("average_value") * F.col("average_value")
+    return found.select(
+        *keys, "person_count", "nonzero_count", "average_value",
+        F.when(F.col("person_count") > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (F.col("person_count") - 1)))
+        .alias("standard_deviation"), "min_value",
+        *[F.col("q")[i].alias(f"{n}_value") for i, n in enumerate(("p10", "p25", "median", "p75", "p90"))], "max_value")
+
+
+def age_and_scores(cohort: DataFrame, person: DataFrame, scores: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Age and comorbidity scores of each member at index, as continuous features.
+
+    ``scores`` are the ``risk_scores`` of the cohort.  The stroke score adds points for women and for age.
+    """
+    members = cohort.join(person.select(F.col("person_id").alias("subject_id"), "gender_concept_id", "year_of_birth"),
+                          "subject_id")
+    age = F.year("cohort_start_date") - F.col("year_of_birth")
+    points = (F.when(F.col("gender_concept_id") == cfg.female_concept_id, 1).otherwise(0)
+              + F.when(age >= 75, 2).when(age >= 65, 1).otherwise(0))
+    own = members.select("cohort_definition_id", "subject_id", F.inline(F.array(
+        F.struct(F.lit(cfg.age_covariate).cast("long").alias("covariate_id"), age.cast("double").alias("covariate_value")),
+        F.struct(F.lit(cfg.score_covariates["cha2ds2_vasc"]).cast("long").alias("covariate_id"),
+                 points.cast("double").alias("covariate_value")))))
+    ids = F.create_map(*[F.lit(x) for pair in cfg.score_covariates.items() for x in pair])
+    summed = scores.select("cohort_definition_id", "subject_id", ids[F.col("score_id")].cast("long").alias("covariate_id"),
+                           F.col("score_value").alias("covariate_value"))
+    return own.unionByName(summed).groupBy("cohort_definition_id", "subject_id", "covariate_id").agg(
+        F.sum("covariate_value").alias("covariate_value"))
+
+
 def risk_scores(cohort: DataFrame, conditions: DataFrame, concept_ancestor: DataFrame,
                 categories: DataFrame) -> DataFrame:
     """Comorbidity scores at index as weighted sums over condition categories.

@@ -201,6 +201,10 @@ def table_one(balance: DataFrame, concept: DataFrame, families: Sequence[tuple[s
             .orderBy(*PAIR, "position"))
 
 
+COVARIATE_FAMILIES = {1: "Gender", 3: "Age group", 4: "Race", 5: "Ethnicity", 210: "Condition group, prior year",
+                      410: "Drug group, prior year"}
+
+
 def covariate_name(concept_name: Column) -> Column:
     """A covariate's readable name: the five years of an age group, else its concept's name."""
     first = F.floor(F.col("covariate_id") / 1000) * 5

@@ -14,7 +14,9 @@ from cohortlane.config import DEFAULT_STUDY
 from cohortlane.operators import cohorts as C
 from cohortlane.operators import therapy as T
 from cohortlane.operators.vocabulary import descendants
+from cohortlane.plans import stages
 from cohortlane.plans.study import Study
+from cohortlane.sources.writers import run_folder
 
 _SHARED: dict[tuple[int, str], Study] = {}
 
@@ -135,7 +137,10 @@ def negative_control_outcome_cohorts(spark: SparkSession, location: str) -> Data
 
 
 def cohort_generation(spark: SparkSession, location: str) -> DataFrame:
-    return shared_study(spark, location).cohorts
+    """All study cohorts, as the cohort stage wrote them beside the prescription ledger and the counts."""
+    written = stages.run_cohort_stage(shared_study(spark, location), run_folder(spark, "cohorts"))
+    table = spark.read.parquet(written["cohort"][0])
+    return table.withColumn("cohort_definition_id", F.col("cohort_definition_id").cast("long")).select(*C.COHORT_COLUMNS)
 
 
 def cohort_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -383,7 +388,10 @@ def approx_follow_up_quantiles(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- results
 
 def main_results(spark: SparkSession, location: str) -> DataFrame:
-    return shared_study(spark, location).main
+    """The shareable main results, written as CSV and by comparison."""
+    s = shared_study(spark, location)
+    stages.run_main_results_stage(s, run_folder(spark, "main-results"))
+    return s.main
 
 
 def blinded_results(spark: SparkSession, location: str) -> DataFrame:
@@ -444,8 +452,11 @@ def table_one(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- stages and runs
 
 def pathway_analysis(spark: SparkSession, location: str) -> DataFrame:
-    """Labelled path counts of all target cohorts (the pathway stage's main result)."""
-    return shared_study(spark, location).labelled_paths
+    """Labelled path counts of all target cohorts; steps, statistics, cleaned paths and line prescriptions
+    are written beside them."""
+    s = shared_study(spark, location)
+    stages.run_pathway_stage(s, run_folder(spark, "pathways"))
+    return s.labelled_paths
 
 
 def persistence_analysis(spark: SparkSession, location: str) -> DataFrame:
@@ -498,31 +509,68 @@ def filtered_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def covariate_dimensions(spark: SparkSession, location: str) -> DataFrame:
-    """The baseline covariates with their family and readable name."""
-    from cohortlane.operators.results import covariate_dimensions as dimensions
+    """The baseline covariates with their family and readable name; the tables of families, analyses and
+    databases are written beside them."""
     s = shared_study(spark, location)
-    return dimensions(s.covariates, s.cdm.concept, s.cfg.database_id, s.cfg.analysis_id)
+    stages.run_dimension_stage(s, run_folder(spark, "dimensions"))
+    return s.covariate_dimensions
 
 
 def result_export(spark: SparkSession, location: str) -> DataFrame:
-    """The shareable main results, small counts suppressed."""
-    return shared_study(spark, location).main
+    """The shareable main results, after all result tables were written with small counts suppressed."""
+    s = shared_study(spark, location)
+    stages.run_export_stage(s, run_folder(spark, "export"))
+    return s.main
+
+
+def inclusion_rule_combinations(spark: SparkSession, location: str) -> DataFrame:
+    """Entry events of the new-user cohorts per combination of inclusion rules, over all events and over each
+    person's best one; the attrition by rule is written beside it."""
+    s = shared_study(spark, location)
+    stages.run_inclusion_stage(s, run_folder(spark, "inclusion"))
+    return s.rule_combinations
+
+
+def first_line_feature_distributions(spark: SparkSession, location: str) -> DataFrame:
+    """Age and comorbidity scores of each class's first-line patients, those without any score included."""
+    return shared_study(spark, location).first_line_distributions
+
+
+def refill_gap_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Days between refills per drug class, beside the gap that its eras allow."""
+    return shared_study(spark, location).refill_gaps
+
+
+def first_year_adherence(spark: SparkSession, location: str) -> DataFrame:
+    """Share of the first treatment year that prescriptions cover, per new starter and class."""
+    return shared_study(spark, location).first_year_adherence
+
+
+def fracture_incidence_rates(spark: SparkSession, location: str) -> DataFrame:
+    """First fractures per 1,000 person-years by type, calendar year, gender and age."""
+    return shared_study(spark, location).fracture_incidence
+
+
+def comparison_dossier(spark: SparkSession, location: str) -> DataFrame:
+    """All stored evidence on comparison 967 against 966 for any fragility fracture (443)."""
+    from cohortlane.plans.evidence import dossier, store_evidence
+    stored = store_evidence(shared_study(spark, location), run_folder(spark, "evidence"))
+    return dossier(spark, stored, target=967, comparator=966, outcome=443)
 
 
 def study_run(spark: SparkSession, location: str) -> DataFrame:
     """Run every stage into a fresh run folder; returns the tables written with their row counts."""
-    from cohortlane.plans.stages import run_study
-    from cohortlane.sources.writers import run_folder
-    return run_study(spark, location, run_folder(spark, "study-run"),
+    return stages.run_study(spark, location, run_folder(spark, "study-run"),
                      study=shared_study(spark, location))
 
 
 # ---------------------------------------------------------------- ingest and profiles
 
 def cdm_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
-    """Rows per clinical table and validation reason (valid, unknown person or concept, bad dates)."""
-    from cohortlane.sources.validation import validate_cdm, validation_report
-    return validation_report(validate_cdm(spark, location))
+    """Rows per clinical table and validation reason (valid, unknown person or concept, bad dates); valid rows
+    are written per table and the others to quarantine."""
+    from cohortlane.sources.validation import ingest_cdm
+    return ingest_cdm(spark, location, run_folder(spark, "ingest"))
 
 
 def approx_concept_prevalence(spark: SparkSession, location: str) -> DataFrame:

@@ -9,8 +9,9 @@ switches, in the order cohorts, pathways, persistence, estimation, export.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,46 @@ def run_cohort_stage(study: Study, out: str, only: Iterable[int] | None = None,
             "cohort_counts": (_join(out, "cohort_counts"), "csv")}
 
 
+def run_inclusion_stage(study: Study, out: str) -> dict:
+    """Write how the new users' entry events fare under the inclusion rules, as CSV: all combinations of
+    rules, the attrition by rule, and base and final counts."""
+    per_rule, totals = C.rule_attrition(study.rule_combinations)
+    tables = {"rule_combinations": study.rule_combinations, "rule_attrition": per_rule, "rule_totals": totals}
+    for name, df in tables.items():
+        write_csv(df, _join(out, name))
+    return {name: (_join(out, name), "csv") for name in tables}
+
+
+def run_dimension_stage(study: Study, out: str) -> dict:
+    """Write the tables that results refer to by id, as CSV: covariates, their families, the analysis with
+    its settings, and the database."""
+    cfg, spark = study.cfg, study.spark
+    settings = json.dumps({f.name: getattr(cfg, f.name) for f in fields(cfg)}, default=str, sort_keys=True)
+    tables = {
+        "covariate": study.covariate_dimensions,
+        "covariate_family": spark.createDataFrame(sorted(R.COVARIATE_FAMILIES.items()),
+                                                  "covariate_analysis_id int, covariate_analysis_name string"),
+        "analysis": spark.createDataFrame(
+            [(cfg.analysis_id, "Cox model on treatment, adjusted by propensity score stratum", settings)],
+            "analysis_id int, description string, definition string"),
+        "database": spark.createDataFrame(
+            [(cfg.database_id, cfg.database_id, f"Patient records at {study.cdm.location}", 0)],
+            "database_id string, database_name string, description string, is_meta_analysis int"),
+    }
+    for name, df in tables.items():
+        write_csv(df, _join(out, name))
+    return {name: (_join(out, name), "csv") for name in tables}
+
+
+def run_main_results_stage(study: Study, out: str) -> dict:
+    """Write the shareable main results as CSV, and by comparison for selective reads."""
+    pair = ["target_cohort_id", "comparator_cohort_id"]
+    write_csv(study.main, _join(out, "main_results"))
+    write_parquet(study.main, _join(out, "main_results_by_comparison"), pair)
+    return {"main_results": (_join(out, "main_results"), "csv"),
+            "main_results_by_comparison": (_join(out, "main_results_by_comparison"), "parquet")}
+
+
 def build_cohort_table(spark: SparkSession, source: str, results: str, table: str = "cohort",
                        cfg: StudyConfig = DEFAULT_STUDY) -> DataFrame:
     """Build all cohorts from the clinical tables of catalog schema ``source`` and write them to a table of
@@ -164,9 +205,7 @@ def run_estimation_stage(study: Study, out: str) -> dict:
 
 def export_tables(study: Study) -> dict[str, DataFrame]:
     cfg = study.cfg
-    main = study.main
     return {
-        "main_results": main,
         "balance": R.balance_export(study.balance, study.arm_sizes, cfg.min_cell_count),
         "preference_score_dist": E.preference_density(study.scores),
         "kaplan_meier_dist": S.survival_table(study.km, study.day_counts),
@@ -188,10 +227,7 @@ def run_export_stage(study: Study, out: str) -> dict:
     for name, df in export_tables(study).items():
         paths[name] = (_join(out, name), "csv")
         write_csv(df, paths[name][0])
-    paths["main_results_by_comparison"] = (_join(out, "main_results_by_comparison"), "parquet")
-    write_parquet(study.main, paths["main_results_by_comparison"][0],
-                  ["target_cohort_id", "comparator_cohort_id"])
-    return paths
+    return paths | run_main_results_stage(study, out) | run_dimension_stage(study, _join(out, "dimensions"))
 
 
 @dataclass(frozen=True)

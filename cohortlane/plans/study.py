@@ -22,6 +22,7 @@ from cohortlane.operators import results as R
 from cohortlane.operators import sensitivity as W
 from cohortlane.operators import survival as S
 from cohortlane.operators import pathways as P
+from cohortlane.operators import profiles as O
 from cohortlane.operators import propensity as M
 from cohortlane.operators import therapy as T
 from cohortlane.operators.vocabulary import resolve_concept_sets
@@ -183,6 +184,13 @@ class Study:
     def best_events(self) -> DataFrame:
         return C.best_events(self.rule_masks(self.candidates))
 
+    @cached_property
+    def rule_combinations(self) -> DataFrame:
+        """Events per combination of inclusion rules: all candidates (mode 0), one per person (mode 1)."""
+        masks = materialize(self.rule_masks(self.candidates))
+        cohorts = self._frame([(i,) for i in self.cfg.new_user_ids], "cohort_definition_id long")
+        return materialize(C.rule_combinations(C.mask_counts([masks, C.best_events(masks)]), cohorts, modes=2))
+
     @cached_property
     def new_user_eras(self) -> DataFrame:
         specs = self._frame([(s.cohort_id, s.era_codeset, s.era_gap) for s in self.cfg.new_users],
@@ -361,16 +369,33 @@ class Study:
             self.new_users, self.cdm.person, self.cdm.condition_occurrence, self.current_drugs,
             self.cdm.concept_ancestor, self.excluded))
 
+    @cached_property
+    def covariate_dimensions(self) -> DataFrame:
+        return R.covariate_dimensions(self.covariates, self.cdm.concept, self.cfg.database_id, self.cfg.analysis_id)
+
     @cached_property
     def prevalence(self) -> DataFrame:
         return F_.covariate_prevalence(self.covariates, self.new_users)
 
     @cached_property
-    def first_line_profile(self) -> DataFrame:
-        """Share of each class's first-line patients with each feature at treatment start."""
-        cohort = materialize(self.episodes.filter(F.col("line") == 1).select(
+    def first_line_cohort(self) -> DataFrame:
+        """First-line patients by drug class, from the start of their treatment."""
+        return materialize(self.episodes.filter(F.col("line") == 1).select(
             F.col("class_id").alias("cohort_definition_id"), F.col("person_id").alias("subject_id"),
             F.col("line_start").alias("cohort_start_date")).distinct())
+
+    @cached_property
+    def first_line_distributions(self) -> DataFrame:
+        """Age and comorbidity scores of each class's first-line patients at treatment start."""
+        scores = self.risk_scores_of(self.first_line_cohort)
+        values = F_.age_and_scores(self.first_line_cohort, self.cdm.person, scores, self.cfg)
+        ids = [self.cfg.age_covariate, *self.cfg.score_covariates.values()]
+        return F_.value_distributions(values, self.first_line_cohort, ids).withColumnRenamed("cohort_definition_id", "class_id")
+
+    @cached_property
+    def first_line_profile(self) -> DataFrame:
+        """Share of each class's first-line patients with each feature at treatment start."""
+        cohort = self.first_line_cohort
         conditions = self.cdm.condition_occurrence
         features = [
             F_.baseline_covariates(cohort, self.cdm.person, conditions, self.current_drugs,
@@ -383,6 +408,21 @@ class Study:
             F.col("cohort_definition_id").alias("class_id"), "covariate_id",
             F.col("sum_value").alias("person_count"), F.col("average_value").alias("share"))
 
+    # ------------------------------------------------------------------ profiles
+    @cached_property
+    def refill_gaps(self) -> DataFrame:
+        return O.refill_gap_profile(materialize(O.refill_gaps(self.current_drugs, self.resolved, self.drug_class)))
+
+    @cached_property
+    def first_year_adherence(self) -> DataFrame:
+        return O.first_year_adherence(self.qualifying, self.periods)
+
+    @cached_property
+    def fracture_incidence(self) -> DataFrame:
+        outcomes = self._frame(self.cfg.outcome_codesets, "outcome_id long, codeset_id long")
+        fractures = self.dated_conditions(*[s for _, s in self.cfg.outcome_codesets]).join(F.broadcast(outcomes), "codeset_id")
+        return O.fracture_incidence(self.cdm.person, self.periods, fractures, [o for o, _ in self.cfg.outcome_codesets])
+
     # ------------------------------------------------------------------ estimation
     @cached_property
     def settings(self) -> DataFrame:
@@ -511,10 +551,13 @@ class Study:
         return (grid.select(*E.MODEL, "true_effect_size").join(estimates, E.MODEL)
                 .join(calibrated, E.MODEL))
 
+    def risk_scores_of(self, cohort: DataFrame) -> DataFrame:
+        categories = self.cdm.table("comorbidity_category").withColumnRenamed("score", "score_id")
+        return F_.risk_scores(cohort, self.cdm.condition_occurrence, self.cdm.concept_ancestor, categories)
+
     @cached_property
     def risk_scores(self) -> DataFrame:
-        categories = self.cdm.table("comorbidity_category").withColumnRenamed("score", "score_id")
-        return F_.risk_scores(self.new_users, self.cdm.condition_occurrence, self.cdm.concept_ancestor, categories)
+        return self.risk_scores_of(self.new_users)
 
     @cached_property
     def negative_controls(self) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlane.session import materialize
 from cohortlane.sources.cdm import read_table
 
 
@@ -79,7 +80,7 @@ def validation_report(checked: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_cdm(spark: SparkSession, location: str, out: str) -> DataFrame:
     """Write valid rows per table and quarantined rows with their reason; return the report."""
-    checked = validate_cdm(spark, location)
+    checked = {name: materialize(df) for name, df in validate_cdm(spark, location).items()}
     for name, df in checked.items():
         df.filter(F.col("reason") == "valid").drop("reason").write.mode("overwrite") \
             .parquet(f"{out.rstrip('/')}/valid/{name}")
