@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlane.functions.shipping import ship_by_value
@@ -20,6 +22,23 @@ ship_by_value(sys.modules[__name__])
 # Documents that one task packs together: enough for tight sequences, few enough for one task.
 DOCS_PER_PACKER = 16384
 
+# Runs of white space too long for the look-ahead of the split pattern.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text.  A very long run of white space is encoded apart, as the one piece that the split
+    pattern makes of it: all of it at the end of a text, else all but its last character."""
+    ids: list[int] = []
+    at = 0
+    for run in LONG_BLANK.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() if ends else run.end() - 1
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
 
 class SumOfSquares:
     """Open sequences by the gap they have left.
@@ -65,11 +84,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(encoder(read_byte_pairs(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encode_to_numpy
         for part in row_parts(batches, 256):
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(part.column(1).to_pylist()):
-                tokens = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                tokens = np.array([*token_ids(shared.value, text or ""), end_id], dtype="<u4")
                 cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)
@@ -102,18 +120,23 @@ def pack(pieces: DataFrame, packers: int, capacity: int = 1024, key: str = "doc_
                 [*batch.columns, pa.array([base + s for s, _ in places], pa.int64()),
                  pa.array([o for _, o in places], pa.int64())], names=[*batch.schema.names, "sequence_id", "offset"])
 
-    dealt = (pieces.withColumn("_share", F.xxhash64(key, "piece", "ids")).repartition(packers, "_share")
+    dealt = (pieces.withColumn("_share", F.xxhash64(*pieces.columns)).repartition(packers, "_share")
              .sortWithinPartitions(F.desc("length"), "_share", key, "piece").drop("_share"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.mapInArrow(run, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", content: Column | None = None) -> DataFrame:
     """Every document's pieces with their token ids and place in the packed sequences.
 
+    Where ``content``, an expression over ``ids``, is all that is wanted of them, it travels in their place.
+
     A null or empty text is one piece that holds only the end id.  Repeated rows are packed as
     documents of their own.  An empty table gives no sequences.
     """
     packers = max(1, -(-docs.count() // DOCS_PER_PACKER))
-    return pack(token_pieces(docs, vocabulary, capacity, end_id, key, text), packers, capacity, key)
+    pieces = token_pieces(docs, vocabulary, capacity, end_id, key, text)
+    if content is not None:
+        pieces = pieces.select(key, "piece", "start", "length", content)
+    return pack(pieces, packers, capacity, key)

@@ -70,8 +70,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 1024 tokens."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), vocabulary_file())
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    packed = packing.pack_documents(_table(spark, folder, "documents"), vocabulary_file(),
+                                    content=F.crc32("ids").alias("ids_crc32"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,7 +251,14 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id",
                             text: str = "text") -> DataFrame:
-    """``docs`` with one document per near-duplicate group: the one with the smallest key.  Rows without
-    a key stay."""
-    groups = simhash_groups(docs, shingle, radius, key, text)
-    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti")
+    """``docs`` with one row per near-duplicate group: the one with the smallest key.
+
+    Rows are told apart by numbers of their own, so of a repeated row one stays, and of different texts
+    with the same key each is judged by itself.  A row without a key stays only if its group has none with one.
+    """
+    numbered = materialize(docs.withColumn("_number", F.monotonically_increasing_id()))
+    groups = simhash_groups(numbered, shingle, radius, "_number", text).select("_number", "component_id")
+    order = F.struct(F.col(key).isNull(), F.col(key), F.col("_number").alias("number"))
+    kept = (groups.join(numbered.select("_number", F.col(key)), "_number").groupBy("component_id")
+            .agg(F.min(order)["number"].alias("_number")))
+    return numbered.join(kept, "_number", "left_semi").drop("_number")
