@@ -16,32 +16,40 @@ from cohortlane.llm.queries import GOOD_FROM, vocabulary_file
 from cohortlane.session import checkpoint_dir
 
 
+def documents_in_small_batches(docs: DataFrame) -> DataFrame:
+    """The documents, for Python workers that take a thousand at a time: ten thousand whole texts, Spark's
+    usual batch, would stand several times in an executor's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    docs = documents_in_small_batches(docs)
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.quality_scores(docs, model).where(F.col("quality") >= GOOD_FROM).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return simhash.without_near_duplicates(docs).select(*docs.columns)
+    return simhash.without_near_duplicates(documents_in_small_batches(docs)).select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    kept = substrings.without_repeats(docs)
+    kept = substrings.without_repeats(documents_in_small_batches(docs))
     n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of the documents in the proportions of the source weights, repeats as rows of their own."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(documents_in_small_batches(docs))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents and their places in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, vocabulary_file())
+    return packing.pack_documents(documents_in_small_batches(docs), vocabulary_file())
 
 
 STAGES = [
