@@ -20,6 +20,8 @@ from cohortlane.session import materialize
 LAYOUT = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 # Hashes are compared by their upper bits; the lower ones give way to the place, a byte offset.
 PLACES = (1 << 31) - 1
+# Documents that are looked at together with their followers.
+GROUP_ROWS = 1024
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -75,25 +77,30 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def written(fingerprint: Column) -> Column:
-    """A fingerprint as text: position and hash in hexadecimal, joined by ':' and separated by ','."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.concat(
-        F.hex(x["position"]), F.lit(":"), F.hex(x["hash"]))), ","))
+    """A fingerprint as text: its pairs of position and hash in braces, in brackets."""
+    return fingerprint.cast("string")
 
 
-def followers(keys: DataFrame, key: str) -> DataFrame:
-    """Each row with ``next_key``, the next smaller key; the smallest is followed by the largest.
+def neighbourhoods(keys: DataFrame, key: str) -> DataFrame:
+    """Each key with the ``_group`` of neighbours it belongs to, in descending order of the keys.
 
-    Rows are range-partitioned and looked at within their range; only the largest key of each range
-    (one row per partition) is put in order across ranges.
+    A group has at most ``GROUP_ROWS`` members.  The first member of the next group also comes as a guest
+    (``_guest``), as does the largest key in the last group, so every member's follower is at hand.  Rows
+    are numbered within their range; across ranges only the last group of each is put in order.
     """
-    ranged = materialize(keys.repartitionByRange(F.desc(key)).withColumn("_part", F.spark_partition_id()))
-    heads = ranged.groupBy("_part").agg(F.max(key).alias("_head"))
+    placed = materialize(keys.repartitionByRange(F.desc(key)).sortWithinPartitions(F.desc(key))
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.select(key, F.shiftright("_row", 33).alias("_part"), F.floor(F.col("_row") / GROUP_ROWS).alias("_group"),
+                           (F.col("_row") % GROUP_ROWS == 0).alias("_first"))
     across = Window.orderBy("_part")
-    heads = heads.select("_part", F.coalesce(F.lead("_head").over(across), F.first("_head").over(
-        across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_head"))
-    within = F.lead(key).over(Window.partitionBy("_part").orderBy(F.desc(key)))
-    return (ranged.withColumn("next_key", within).join(F.broadcast(heads), "_part")  # one row per partition
-            .withColumn("next_key", F.coalesce("next_key", "_head")).drop("_part", "_head"))
+    ends = placed.groupBy("_part").agg(F.min("_group").alias("_begin"), F.max("_group").alias("_end"))
+    ends = ends.select("_part", "_begin", F.coalesce(F.lag("_end").over(across), F.last("_end").over(
+        across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_before"))
+    before = F.when(F.col("_group") == F.col("_begin"), F.col("_before")).otherwise(F.col("_group") - 1)
+    own = F.struct("_group", F.lit(False).alias("_guest"))
+    guest = F.struct(before.alias("_group"), F.lit(True).alias("_guest"))
+    return (placed.join(F.broadcast(ends), "_part")  # one row per partition
+            .select(key, F.inline(F.when(F.col("_first"), F.array(own, guest)).otherwise(F.array(own)))))
 
 
 def edited_fingerprints(docs: DataFrame, k: int = 8, window: int = 4, key: str = "doc_id",
@@ -106,19 +113,22 @@ def edited_fingerprints(docs: DataFrame, k: int = 8, window: int = 4, key: str =
     the first.  Keys must be unique and not null; a null text counts as empty.
     """
     whole = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("_text"))
-    order = followers(whole.select(key), key)
-    wanted = order.select(F.col("next_key").alias(key), F.col(key).alias("_before"))
-    following = whole.join(wanted, key).select(F.col("_before").alias(key), F.col("_text").alias("_next"))
+    order = Window.partitionBy("_group").orderBy("_guest", F.desc(key))
+    # Texts are hashed once, where their group meets, and handed to the document before.
+    grouped = (whole.join(neighbourhoods(whole.select(key), key), key).repartition("_group")
+               .sortWithinPartitions("_group", "_guest", F.desc(key))
+               .withColumn("_code", _code(single_spaced(F.col("_text"))))
+               .withColumn("_minima", _minima(F.col("_code"), k, window, F.lit(0)))
+               .withColumn("fingerprint", _picked(F.col("_code"), F.col("_minima"), k)).drop("_code")
+               .withColumns({"_next": F.lead("_text").over(order), "next_hashes": F.lead("fingerprint").over(order)["hash"]})
+               .where(~F.col("_guest")).withColumn("n_chars", F.char_length("_text")))
     kept = F.expr("substring(_text, 1, cast(n_chars - floor(n_chars / 3) as int))")
     end = F.expr("substring(_next, 1, cast(floor(n_chars / 3) as int))")
     # Windows that lie within the kept part are the same in both texts and are looked at once.
     same = F.greatest(F.char_length(single_spaced(kept)) - (k + window - 1), F.lit(0))
-    return (whole.join(following, key).withColumn("n_chars", F.char_length("_text"))
-            .withColumns({"edited": F.concat(kept, end), "_same": same, "_code": _code(single_spaced(F.col("_text")))})
-            .withColumns({"_edited_code": _code(single_spaced(F.col("edited"))),
-                          "_minima": _minima(F.col("_code"), k, window, F.lit(0))})
-            .withColumn("_edited_minima", F.concat(F.slice("_minima", F.lit(1), F.col("_same")),
-                                                   _minima(F.col("_edited_code"), k, window, F.col("_same"))))
-            .select(key, "n_chars", "edited", _picked(F.col("_code"), F.col("_minima"), k).alias("fingerprint"),
-                    _picked(F.col("_edited_code"), F.col("_edited_minima"), k).alias("edited_fingerprint"),
-                    winnow(F.col("_next"), k, window)["hash"].alias("next_hashes")))
+    return (grouped.withColumns({"edited": F.concat(kept, end), "_same": same})
+            .withColumn("_code", _code(single_spaced(F.col("edited"))))
+            .withColumn("_minima", F.concat(F.slice("_minima", F.lit(1), F.col("_same")),
+                                            _minima(F.col("_code"), k, window, F.col("_same"))))
+            .select(key, "n_chars", "edited", "fingerprint",
+                    _picked(F.col("_code"), F.col("_minima"), k).alias("edited_fingerprint"), "next_hashes"))
