@@ -18,8 +18,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlane.functions.shipping import ship_by_value
+from cohortlane.llm.columns import row_of, spread_out
 from cohortlane.llm.ordering import with_running_totals
 from cohortlane.llm.textbatch import mix as scramble
 from cohortlane.llm.textbatch import row_parts
@@ -88,19 +90,20 @@ def mixed_spans(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     The first table has a row per piece of a document in the mix: ``shard`` and ``slot`` in it,
     ``copy`` (how often the source had been used up before), ``_row`` (the document) and its words
-    ``first`` to ``last``.  The second has all rows of ``docs`` with ``_row``, ``size`` in words,
-    ``source_size`` and the source's ``target``; without ``with_text`` it leaves the texts out.
+    ``first`` to ``last``.  The second has all rows of ``docs`` as ``_doc`` with ``_row``, ``size`` in
+    words, ``source_size`` and the source's ``target``; without ``with_text`` it leaves the texts out.
 
     Sources are ordered by name, null last, and take ``weights`` in turn.  One row per source is
     held on the driver.  A null or empty text has size 0 and is in no block; without any words the
     mix is empty.  Equal arguments give equal mixes.
     """
-    sized = docs.withColumns({"_tie": F.xxhash64(text), "size": F.coalesce(
-        F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")})
-    ordered = with_running_totals(sized if with_text else sized.drop(text),
-                                  [F.col(source).isNull(), F.col(source), F.col(key), F.col("_tie")], "size")
-    sources = (ordered.groupBy(source).agg(F.sum("size").alias("size"), F.min("_before").alias("begin"))
-               .orderBy(F.col(source).isNull(), F.col(source)).collect())
+    size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    ordered = with_running_totals(
+        docs.select(row_of(docs, *[] if with_text else [text]), F.col(source).alias("_name"), F.col(key).alias("_key"),
+                    F.xxhash64(text).alias("_tie"), size.alias("size")),
+        [F.col("_name").isNull(), F.col("_name"), F.col("_key"), F.col("_tie")], "size")
+    sources = (ordered.groupBy("_name").agg(F.sum("size").alias("size"), F.min("_before").alias("begin"))
+               .orderBy(F.col("_name").isNull(), "_name").collect())
     size = np.array([s["size"] for s in sources], dtype=np.int64)
     targets = target_sizes(size, [weights[i % len(weights)] for i in range(len(size))], share, most)
     blocks = -(-size // block)
@@ -110,13 +113,11 @@ def mixed_spans(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
     spark = docs.sparkSession
     table = spark.createDataFrame(
-        [(i, s[source], int(s["size"]), s["begin"], float(t), int(b))
+        [(i, s["_name"], int(s["size"]), s["begin"], float(t), int(b))
          for i, (s, t, b) in enumerate(zip(sources, targets, blocks))],
-        f"_source int, `{source}` {docs.schema[source].dataType.simpleString()}, source_size long, _begin long, "
+        f"_source int, _named {docs.schema[source].dataType.simpleString()}, source_size long, _begin long, "
         "target double, _blocks long")
-    known = (ordered.withColumnRenamed(source, "_name")
-             .join(F.broadcast(table), F.col("_name").eqNullSafe(F.col(source)))  # one row per source
-             .drop("_name"))
+    known = ordered.join(F.broadcast(table), F.col("_name").eqNullSafe(F.col("_named")))  # one row per source
 
     begins = np.cumsum(counts, axis=0) - counts
     places = np.cumsum(counts, axis=1) - counts
@@ -147,16 +148,17 @@ def mixed_spans(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                       (F.least((F.col("_block") + 1) * block - F.col("_at"), "size") - 1).alias("last")))
     # Both sides grow with the documents, though the slots start from a short table.
     spans = taken.hint("merge").join(pieces, ["_source", "_block"]).drop("_source", "_block")
-    return spans, known.drop("_source", "_before", "_begin", "_blocks", "_tie")
+    return spans, known.select("_row", "_doc", "size", "source_size", "target")
 
 
 def words_taken(docs: DataFrame, **settings) -> DataFrame:
     """Every document with ``size``, ``source_size``, ``target`` and ``taken``, the words that the mix
-    takes from it, repeats counted.  Takes the settings of ``mixed_spans``."""
+    takes from it, repeats counted, in place of columns with these names.  Takes the settings of ``mixed_spans``."""
     spans, known = mixed_spans(docs, with_text=False, **settings)
     taken = spans.groupBy("_row").agg(F.sum(F.col("last") - F.col("first") + 1).alias("taken"))
-    return (known.join(taken, "_row", "left")
-            .withColumn("taken", F.coalesce("taken", F.lit(0))).drop("_row"))
+    added = {c: F.col(c) for c in ("size", "source_size", "target")} | {"taken": F.coalesce("taken", F.lit(0))}
+    return known.join(taken, "_row", "left").select(
+        *spread_out(docs.drop(settings.get("text", "text")), {}, added))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -191,15 +193,15 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
                         passages.append(passage[a:b])
             picked = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(passages, pa.binary()).cast(pa.string()),
-                                              *[c.take(picked) for c in batch.columns[2:]]],
-                                             names=["_passage", *batch.schema.names[2:]])
+                                              batch.column(2).take(picked)], names=["_passage", "_doc"])
 
-    fields = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
-    out = (known.join(spans, "_row").select(text, "_copies", *others)
-           .mapInArrow(run, f"_passage string{fields}").withColumnRenamed("_passage", text))
+    rows = known.join(spans, "_row").select(F.col("_doc").getField(text).alias("_text"), "_copies", F.struct(
+        *[F.col("_doc").getField(c).alias(c) for c in others]).alias("_doc"))
+    out = rows.mapInArrow(run, T.StructType([T.StructField("_passage", T.StringType()), rows.schema["_doc"]]))
+    out = out.select(*spread_out(docs, {text: F.col("_passage")}, {}))
     if "n_chars" in others:
         out = out.withColumn("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out
 
 
 def word_ranges(text: bytes) -> list[tuple[int, int]]:

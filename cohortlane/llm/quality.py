@@ -5,23 +5,30 @@ page around it: source, language, length and lines.  Each labels unlabelled
 documents it is sure about, and the other learns from them in the next round.
 At the end both are calibrated on labelled documents that neither learnt from,
 and the calibrated views together score every document.
+
+All unlabelled documents take part.  Their features are written once; each step
+of a fit is one pass over them in which the tasks add up gradients, so only sums
+reach the driver.
 """
 
 from __future__ import annotations
 
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlane.functions.shipping import ship_by_value
+from cohortlane.llm.columns import row_of, spread_out
 from cohortlane.llm.labelled import labelled_sample
 from cohortlane.llm.textbatch import TextBlock, mix, split_words, text_blocks, word_hashes
+from cohortlane.session import materialize
 
 ship_by_value(sys.modules[__name__])
 
@@ -29,7 +36,12 @@ SOURCE_SLOTS = 32
 LANG_SLOTS = 8
 CONTENT_FEATURES = 13
 PAGE_FEATURES = SOURCE_SLOTS + LANG_SLOTS + 5
+INPUTS = ("text", "source", "lang", "n_chars")
 LEAST_SURE = 0.9
+# All unlabelled documents together weigh this many times as much as the labelled ones, but none more than one of those.
+UNLABELLED_WEIGHT = 3.0
+# Classes of 0.05 in which logits between -30 and 30 are counted.
+CLASSES = 1201
 
 
 def _per_doc(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,22 +100,35 @@ class Logistic(NamedTuple):
     def chance(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.logit(x)))
 
+    def sums(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Hessian of the rows' log-likelihood, with the gradient as its last column."""
+        z, p = np.column_stack([np.ones(len(x)), (x - self.centre) / self.spread]), self.chance(x)
+        return np.column_stack([(z * (weight * p * (1 - p))[:, None]).T @ z, z.T @ (weight * (y - p))])
+
+    def step(self, sums: np.ndarray, penalty: float) -> tuple[Logistic, float]:
+        """The model after a Newton step, and the largest change.  The intercept is hardly penalised, so
+        without any rows the chance is one half."""
+        ridge = np.full(len(self.weights), penalty)
+        ridge[0] = 1e-2
+        step = np.linalg.solve(sums[:, :-1] + np.diag(ridge), sums[:, -1] - ridge * self.weights)
+        step *= min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        return self._replace(weights=self.weights + step), float(np.abs(step).max())
+
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-    """Ridge logistic regression by Newton steps.  The intercept is hardly penalised, so without any
-    rows the chance is one half."""
-    centre = x.mean(axis=0) if len(x) else np.zeros(x.shape[1])
-    spread = np.maximum(x.std(axis=0), 1e-3) if len(x) else np.ones(x.shape[1])
-    z = np.column_stack([np.ones(len(x)), (x - centre) / spread])
-    weights, ridge = np.zeros(z.shape[1]), np.full(z.shape[1], penalty)
-    ridge[0] = 1e-2
+def untrained(n: float, total: np.ndarray, squares: np.ndarray) -> Logistic:
+    """A model without weights that knows the mean and spread of ``n`` rows from their sums."""
+    centre = total / max(n, 1)
+    spread = np.sqrt(np.maximum(squares / max(n, 1) - centre ** 2, 1e-6)) if n else np.ones(len(total))
+    return Logistic(centre, spread, np.zeros(len(total) + 1))
+
+
+def fit_logistic(model: Logistic, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
+    """Ridge logistic regression on rows at hand."""
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-        step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge), z.T @ (y - p) - ridge * weights)
-        weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-6:
+        model, change = model.step(model.sums(x, y, np.ones(len(x))), penalty)
+        if change < 1e-6:
             break
-    return Logistic(centre, spread, weights)
+    return model
 
 
 class QualityModel(NamedTuple):
@@ -115,38 +140,106 @@ class QualityModel(NamedTuple):
         return self.joint.chance(np.column_stack([self.content.logit(content), self.page.logit(page)]))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pools: tuple[np.ndarray, np.ndarray],
-             rounds: int = 5, share: float = 0.05) -> QualityModel:
-    """Fit both views on labelled rows and on each other's confident labels for the pool.
+def _views(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return x[:, :CONTENT_FEATURES], x[:, CONTENT_FEATURES:]
+
+
+def _added_up(features: DataFrame, of_rows: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all rows of the ``size`` numbers that ``of_rows`` finds for a block of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float)
+                total += of_rows(x.reshape(batch.num_rows, -1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(total)],
+                                         names=["place", "value"])
+
+    sums = (features.select("x").mapInArrow(run, "place int, value double")
+            .groupBy("place").agg(F.sum("value").alias("value")).toArrow())  # ``size`` rows
+    out = np.zeros(size)
+    out[sums["place"].to_numpy()] = sums["value"].to_numpy()
+    return out
+
 
-    In every round each view hands on the rows it is surest about, up to ``share`` of the pool per
-    label and in proportion to the labels' frequency, if their chance is at least 0.9.  Every third labelled row is
-    kept back for calibration.
+class Handed(NamedTuple):
+    """What a view hands on: label 0 up to one logit and label 1 from another, with a weight for each."""
+    low: float
+    high: float
+    low_weight: float
+    high_weight: float
+
+    def labels(self, logit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ((logit >= self.high).astype(float),
+                np.where(logit >= self.high, self.high_weight, np.where(logit < self.low, self.low_weight, 0.0)))
+
+
+def handed_on(counts: np.ndarray, share: float, good: float) -> Handed:
+    """The surest documents by their number per class of logits: ``share`` of all, in proportion to the
+    labels' frequency, if their chance is at least ``LEAST_SURE``.  Documents in the class at the border
+    all count, with less weight, so it makes no difference how many are equal."""
+    edges, sure = np.linspace(-30, 30, CLASSES) - 0.025, np.log(LEAST_SURE / (1 - LEAST_SURE))
+
+    def border(ordered: np.ndarray, allowed: np.ndarray, quota: float) -> tuple[int, float]:
+        upto = np.cumsum(ordered)[:int(allowed.sum())]
+        taken = min(int(np.searchsorted(upto, quota)) + 1, len(upto))
+        return taken, min(1.0, quota / max(upto[taken - 1], 1e-12))
+
+    total = share * counts.sum()
+    low, low_weight = border(counts, edges + 0.05 <= -sure, total * (1 - good))
+    high, high_weight = border(counts[::-1], edges[::-1] >= sure, total * good)
+    return Handed(edges[low], edges[CLASSES - high], low_weight, high_weight)
+
+
+def co_train(x: np.ndarray, labels: np.ndarray, held: np.ndarray, unlabelled: DataFrame, rounds: int = 5,
+             share: float = 0.05) -> QualityModel:
+    """Fit both views on labelled rows and on each other's confident labels for all unlabelled ones.
+
+    In every round each view labels the rows it is surest about, a further ``share`` of all of them.
+    Rows that are ``held`` back serve for calibration alone.
     """
-    held = np.arange(len(labels)) % 3 == 2
-    known = [(v[~held], labels[~held].astype(float)) for v in views]
-    open_rows = [np.arange(len(pools[0])) for _ in views]
-    models = [fit_logistic(*k) for k in known]
-    good = labels[~held].mean() if (~held).any() else 0.5
-    for _ in range(rounds):
-        handed = []
-        for view in (0, 1):
-            rows = open_rows[1 - view]
-            chance = models[view].chance(pools[view][rows])
-            order = np.argsort(chance)
-            low = order[:int(share * len(pools[0]) * (1 - good))]
-            high = order[len(order) - int(share * len(pools[0]) * good):]
-            low, high = low[chance[low] <= 1 - LEAST_SURE], high[chance[high] >= LEAST_SURE]
-            handed.append((rows[low], rows[high], np.concatenate([low, high])))
-        for view, (low, high, places) in enumerate(handed):
-            other = 1 - view
-            x, y = known[other]
-            known[other] = (np.concatenate([x, pools[other][low], pools[other][high]]),
-                            np.concatenate([y, np.zeros(len(low)), np.ones(len(high))]))
-            open_rows[other] = np.delete(open_rows[other], places)
-        models = [fit_logistic(*k) for k in known]
-    logits = np.column_stack([m.logit(v[held]) for m, v in zip(models, views)])
-    return QualityModel(*models, fit_logistic(logits, labels[held].astype(float), 0.1))
+    width = x.shape[1]
+    moments = _added_up(unlabelled, lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x ** 2).sum(axis=0)]),
+                        2 * width + 1)
+    everything = moments + np.concatenate([[len(x)], x.sum(axis=0), (x ** 2).sum(axis=0)])
+    models = [untrained(everything[0], *view) for view in _views(everything[1:].reshape(2, width))]
+    known, y = _views(x[~held]), labels[~held].astype(float)
+    models = [fit_logistic(m, v, y) for m, v in zip(models, known)]
+    if moments[0] and len(y):
+        weight = min(1.0, UNLABELLED_WEIGHT * len(y) / moments[0])
+        for turn in range(1, rounds + 1):
+            models = _taught(models, known, y, unlabelled, share * turn, weight)
+    logits = np.column_stack([m.logit(v) for m, v in zip(models, _views(x[held]))])
+    joint = untrained(len(logits), logits.sum(axis=0), (logits ** 2).sum(axis=0))
+    return QualityModel(*models, fit_logistic(joint, logits, labels[held].astype(float), 0.1))
+
+
+def _taught(models: list[Logistic], known: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: DataFrame,
+            share: float, weight: float) -> list[Logistic]:
+    """Both views after one exchange of labels."""
+    teachers = list(models)
+
+    def classes(x: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(np.rint((m.logit(v) + 30) * 20).astype(int), minlength=CLASSES)
+                               for m, v in zip(teachers, _views(x))])
+
+    counts = _added_up(unlabelled, classes, 2 * CLASSES).reshape(2, CLASSES)
+    handed = [handed_on(c, share, y.mean()) for c in counts]
+    sizes = [len(m.weights) * (len(m.weights) + 1) for m in models]
+    for _ in range(8):
+        def learnt(x: np.ndarray, models: list[Logistic] = models) -> np.ndarray:
+            views = _views(x)
+            given = [h.labels(t.logit(v)) for h, t, v in zip(handed, teachers, views)]
+            return np.concatenate([m.sums(v, label, weight * sure).ravel()
+                                   for m, v, (label, sure) in zip(models, views, given[::-1])])
+
+        parts = np.split(_added_up(unlabelled, learnt, sum(sizes)), [sizes[0]])
+        moved = [m.step(m.sums(v, y, np.ones(len(y))) + part.reshape(len(m.weights), -1), 1.0)
+                 for m, v, part in zip(models, known, parts)]
+        models = [m for m, _ in moved]
+        if max(change for _, change in moved) < 1e-2:
+            break
+    return models
 
 
 def _batch_features(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,39 +252,42 @@ def _batch_features(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: p
                                                   np.concatenate(lines))
 
 
-def _features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both views and the labels (-1: none) of a bounded sample."""
+def _features(docs: DataFrame, *others: str) -> DataFrame:
+    """Both views of each document in one array ``x``, and the columns ``others``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = np.column_stack(_batch_features(*batch.columns[:4]))
-            yield pa.RecordBatch.from_arrays([pa.array(list(both), pa.list_(pa.float64())), batch.column(4)],
-                                             names=["x", "y"])
+            both = np.column_stack(_batch_features(*batch.columns[:4])).astype(np.float32)
+            rows = pa.ListArray.from_arrays(np.arange(len(both) + 1, dtype=np.int32) * both.shape[1], both.ravel())
+            yield pa.RecordBatch.from_arrays([rows, *batch.columns[4:]], names=["x", *others])
 
-    rows = docs.select("text", "source", "lang", "n_chars", "_label").mapInArrow(run, "x array<double>, y int").toArrow()
-    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, CONTENT_FEATURES + PAGE_FEATURES)
-    return x[:, :CONTENT_FEATURES], x[:, CONTENT_FEATURES:], rows["y"].to_numpy()
+    picked = docs.select(*INPUTS, *others)
+    return picked.mapInArrow(run, T.StructType([T.StructField("x", T.ArrayType(T.FloatType())), *picked.schema.fields[4:]]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 3000, pool: int = 6000) -> QualityModel:
-    """Co-train on at most ``labelled`` rows of ``labels`` (column ``quality``, 0 or 1) and about ``pool``
-    other documents."""
-    content, page, known = _features(labelled_sample(docs, labels, "quality", labelled))
-    share = min(1.0, pool / max(docs.count(), 1))
-    unlabelled = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("pool")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    pool_content, pool_page, _ = _features(unlabelled.withColumn("_label", F.lit(-1)))
-    return co_train((content, page), known, (pool_content, pool_page))
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 3000) -> QualityModel:
+    """Co-train on at most ``labelled`` rows of ``labels`` (column ``quality``, 0 or 1) and on all documents
+    that have no label.  A third of the labelled rows, chosen by a hash of their key, is kept back for calibration."""
+    docs = docs.select("doc_id", *INPUTS)
+    sample = labelled_sample(docs, labels, "quality", labelled).withColumn("_place", F.xxhash64("doc_id", F.lit("place")))
+    rows = _features(sample, "_label", "_place").toArrow().sort_by("_place")
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, CONTENT_FEATURES + PAGE_FEATURES).astype(float)
+    marked = labels.where(F.col("quality").isNotNull()).select("doc_id")
+    unlabelled = materialize(_features(docs, "doc_id").join(marked, "doc_id", "left_anti").select("x"))
+    return co_train(x, rows["_label"].to_numpy(), rows["_place"].to_numpy() % 3 == 2, unlabelled)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """All documents with ``quality``, the chance that they are good.  Needs the columns ``text``,
-    ``source``, ``lang`` and ``n_chars``; a null text counts as empty, other nulls are a value of
-    their own."""
+    """All documents with ``quality``, the chance that they are good, in place of a column of that name.  Needs
+    the columns ``text``, ``source``, ``lang`` and ``n_chars``; a null text counts as empty, other nulls are
+    a value of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = _batch_features(*[batch.column(batch.schema.get_field_index(c))
-                                      for c in ("text", "source", "lang", "n_chars")])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.chance(*views))],
-                                             names=[*batch.schema.names, "quality"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, quality double")
+            views = _batch_features(*batch.columns[:4])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), pa.array(model.chance(*views))],
+                                             names=["_text", "_doc", "_quality"])
+
+    # The text travels once, beside the row of all other columns.
+    rows = docs.select(F.col("text").alias("_text"), *INPUTS[1:], row_of(docs, "text"))
+    scored = rows.mapInArrow(run, T.StructType([rows.schema["_text"], rows.schema["_doc"],
+                                                T.StructField("_quality", T.DoubleType())]))
+    return scored.select(*spread_out(docs, {"text": F.col("_text")}, {"quality": F.col("_quality")}))

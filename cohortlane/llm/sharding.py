@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlane.functions.shipping import ship_by_value
+from cohortlane.llm.columns import row_of, spread_out
 from cohortlane.llm.ordering import with_running_totals
 
 ship_by_value(sys.modules[__name__])
@@ -85,14 +86,15 @@ def hilbert_shards(docs: DataFrame, shards: int, dimensions: Sequence[str] = ("l
     counting its UTF-8 text plus one.  The document at a cut goes where its middle lies, so a
     shard misses its share by at most one document.  A null text counts as empty, null metadata
     sorts first, rows that are equal in everything may swap places, and an empty table stays empty.
+    Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
     ordered = with_running_totals(
-        docs.withColumns({"_size": size, "_curve": curve_position(docs, dimensions, bits)}),
-        [F.col("_curve"), F.col(key), F.xxhash64(text)], "_size")
+        docs.select(row_of(docs), size.alias("_size"), curve_position(docs, dimensions, bits).alias("_curve"),
+                    F.col(key).alias("_key"), F.xxhash64(text).alias("_tie")),
+        [F.col("_curve"), F.col("_key"), F.col("_tie")], "_size")
     total = ordered.agg(F.max(F.col("_before") + F.col("_size"))).first()[0] or 1
-    placed = ordered.withColumn("shard", F.expr(f"cast((2 * _before + _size) * {shards} div {2 * total} as int)"))
-    firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
-    return (placed.join(F.broadcast(firsts), "shard")  # one row per shard
-            .withColumn("slot", F.col("_row") - F.col("_first"))
-            .drop("_size", "_curve", "_row", "_before", "_first"))
+    placed = ordered.withColumn("_shard", F.expr(f"cast((2 * _before + _size) * {shards} div {2 * total} as int)"))
+    firsts = placed.groupBy("_shard").agg(F.min("_row").alias("_first"))
+    return (placed.join(F.broadcast(firsts), "_shard")  # one row per shard
+            .select(*spread_out(docs, {}, {"shard": F.col("_shard"), "slot": F.col("_row") - F.col("_first")})))

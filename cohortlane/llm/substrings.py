@@ -24,8 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlane.functions.shipping import ship_by_value
+from cohortlane.llm.columns import row_of, spread_out
 from cohortlane.llm.textbatch import (SpacedText, SpanHasher, TextBlock, Words, mix, row_parts, single_spaced,
                                       split_words, text_blocks, word_hashes)
 
@@ -346,15 +348,16 @@ def without_repeats(docs: DataFrame, k: int = 13, keep_layout: bool = True, key:
     Windows are judged on the input, so what is removed does not depend on any order of work.  The
     remaining words are joined by single spaces; with ``keep_layout`` a text that loses nothing
     stays as it is, a null included (else it becomes empty).  Texts under ``k`` words never change.
-    Rows with equal keys keep their common windows, and a row without a key comes last.
+    Rows with equal keys keep their common windows, and a row without a key comes last.  Columns of ``docs``
+    named ``n_words`` or ``n_removed`` are replaced.
     """
-    rest = [c for c in docs.columns if c != text]
     keyed = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_key"),
-                        F.xxhash64(text).alias("_mark"), F.col(text).alias("_text"), *rest)
+                        F.xxhash64(text).alias("_mark"), F.col(text).alias("_text"), row_of(docs, text))
     ranges = (repeated_ranges(keyed, k).groupBy(F.col("key").alias("_key"))
               .agg(F.collect_list(F.struct("mark", "first", "last")).alias("_ranges")))
-    joined = keyed.join(ranges, "_key", "left").select("_text", "_mark", "_ranges", *rest)
-    cut = joined.mapInArrow(_cut(keep_layout), "_kept string, _n_words long, _n_removed long"
-                            + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in rest))
-    return cut.select(*[F.col("_kept").alias(text) if c == text else F.col(c) for c in docs.columns],
-                      F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"))
+    joined = keyed.join(ranges, "_key", "left").select("_text", "_mark", "_ranges", "_doc")
+    cut = joined.mapInArrow(_cut(keep_layout), T.StructType([
+        T.StructField("_kept", T.StringType()), T.StructField("_n_words", T.LongType()),
+        T.StructField("_n_removed", T.LongType()), joined.schema["_doc"]]))
+    return cut.select(*spread_out(docs, {text: F.col("_kept")},
+                                  {"n_words": F.col("_n_words"), "n_removed": F.col("_n_removed")}))

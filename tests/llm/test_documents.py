@@ -75,7 +75,8 @@ def test_last_document_stays_in_the_last_shard_however_small(spark, monkeypatch)
     # Two made-up documents, the first counted as 30 GB.
     rows = spark.createDataFrame([(1, "a", 0, 0, 30 * 10 ** 9), (2, "b", 1, 30 * 10 ** 9, 2)],
                                  "doc_id long, text string, _row long, _before long, _size long")
-    monkeypatch.setattr(sharding, "with_running_totals", lambda *_: rows.withColumn("_curve", F.lit(0)))
+    monkeypatch.setattr(sharding, "with_running_totals", lambda *_: rows.select(
+        F.struct("doc_id", "text").alias("_doc"), "_row", "_before", "_size"))
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     placed = sharding.hilbert_shards(docs, 16, dimensions=["doc_id"]).collect()
     assert {r.doc_id: r.shard for r in placed} == {1: 7, 2: 15}
@@ -269,3 +270,15 @@ def test_token_counts_equal_the_library(spark, empty):
     encoded = library.encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert got == {i: (len((t or "").encode()), len(e.ids)) for i, (t, e) in enumerate(zip(texts, encoded))}
     assert token_counts.count_tokens(empty, vocabulary()).count() == 0
+
+
+def test_extra_columns_may_have_any_name(docs):
+    names = ["_before", "_row", "_part", "_size", "_key", "_tie", "_text", "_doc", "_name", "_named", "a b.c", "other"]
+    replaced = ["shard", "slot", "n_words", "n_removed", "size", "source_size", "target", "taken"]
+    extra = docs.withColumns({c: F.lit(c) for c in names + replaced})
+    for operator, added in ((lambda d: sharding.hilbert_shards(d, 4), replaced[:2]),
+                            (substrings.without_repeats, replaced[2:4]), (mixing.words_taken, replaced[4:])):
+        want = {(r.doc_id, *[r[c] for c in added]) for r in operator(docs).collect()}
+        rows = operator(extra).collect()
+        assert {(r.doc_id, *[r[c] for c in added]) for r in rows} == want
+        assert all(r[c] == c for r in rows for c in names)

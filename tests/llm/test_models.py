@@ -112,3 +112,21 @@ def test_top_k_with_few_or_no_vectors(spark):
     got = maxscore.top_k(vectors, vectors.where("vec_id = 0"), 10).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(1, 3 * 1024 * 1024), (5, 512 * 1024 - 2 * 1024 * 1024)]
     assert maxscore.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_quality_does_not_depend_on_row_order_or_clashing_names(pages):
+    docs = pages.drop("label")
+    labels = pages.where("doc_id % 2 = 0").select("doc_id", F.col("label").alias("quality"))
+    named = docs.repartition(7, "text").withColumns({c: F.lit("mine") for c in ("quality", "_label", "_doc", "_text", "x")})
+    found = [{r.doc_id: r.quality for r in quality.quality_scores(d, quality.fit_quality(d, labels)).collect()}
+             for d in (docs, named)]
+    assert found[0].keys() == found[1].keys()
+    assert max(abs(found[0][k] - found[1][k]) for k in found[0]) < 1e-4
+
+
+def test_equal_documents_share_the_weight_of_those_handed_on():
+    counts = np.zeros(quality.CLASSES, dtype=int)
+    counts[[100, 600, 1100]] = 500, 100, 400  # logits of -25, 0 and 25
+    handed = quality.handed_on(counts, share=0.1, good=0.5)
+    labels, weights = handed.labels(np.array([-25.0, 0.0, 25.0]))
+    assert labels.tolist() == [0, 0, 1] and np.allclose(weights, [50 / 500, 0, 50 / 400])

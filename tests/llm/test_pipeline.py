@@ -37,6 +37,17 @@ def test_pipeline_runs_with_nulls_and_repeated_rows_and_without_rows(spark, tmp_
         assert lengths.where("n > 1024 or n <> end").count() == 0
 
 
+def test_stages_keep_columns_whose_names_they_use_themselves(spark, tmp_path):
+    names = ["quality", "n_words", "n_removed", "size", "taken", "_text", "_doc", "_row", "_key"]
+    docs = spark.createDataFrame(made_up_documents(), SCHEMA).withColumns({c: F.lit(c) for c in names})
+    (docs.where("doc_id < 60").groupBy("doc_id").agg((F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+     .write.parquet(f"{tmp_path}/labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert [tuple(r) for r in kept.select(*names).distinct().collect()] == [tuple(names)], name
+
+
 def test_of_repeated_rows_one_stays(spark):
     docs = spark.createDataFrame(made_up_documents(), SCHEMA).repartition(3)
     shared_id = docs.unionByName(docs.where("doc_id = 5").withColumn("text", F.lit("another text with the same id as before")))
