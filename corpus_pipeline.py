@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlane.llm import mixing, packing, quality, simhash, substrings
+from cohortlane.llm.columns import row_of, spread_out
 from cohortlane.llm.queries import GOOD_FROM, vocabulary_file
 from cohortlane.session import checkpoint_dir
 
@@ -27,7 +28,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents that the quality classifier accepts."""
     docs = documents_in_small_batches(docs)
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.quality_scores(docs, model).where(F.col("quality") >= GOOD_FROM).select(*docs.columns)
+    scored = quality.quality_scores(docs.select(*quality.INPUTS, row_of(docs, "text")), model)
+    return scored.where(F.col("quality") >= GOOD_FROM).select(*spread_out(docs, {"text": F.col("text")}, {}))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    kept = substrings.without_repeats(documents_in_small_batches(docs))
-    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    docs = documents_in_small_batches(docs)
+    kept = substrings.without_repeats(docs.select("doc_id", "text", row_of(docs, "text")))
+    n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("_doc.n_chars"))
+    return kept.select(*spread_out(docs, {
+        "text": F.col("text"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}, {}))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
