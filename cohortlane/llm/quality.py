@@ -191,12 +191,21 @@ def handed_on(counts: np.ndarray, share: float, good: float) -> Handed:
     return Handed(edges[low], edges[CLASSES - high], low_weight, high_weight)
 
 
+def trusted(handed: Handed, teacher: np.ndarray, student: np.ndarray, y: np.ndarray) -> Handed:
+    """Without the labels on which the teacher is wrong more often than the student, judged by both views'
+    logits for labelled rows that neither learnt from.  A weak view could else spoil a strong one."""
+    label, weight = handed.labels(teacher)
+    wrong = [[((said != y) & (weight > 0) & (label == side)).sum() for said in (label, student >= 0)] for side in (0, 1)]
+    return handed._replace(low_weight=handed.low_weight * bool(wrong[0][0] <= wrong[0][1]),
+                           high_weight=handed.high_weight * bool(wrong[1][0] <= wrong[1][1]))
+
+
 def co_train(x: np.ndarray, labels: np.ndarray, held: np.ndarray, unlabelled: DataFrame, rounds: int = 5,
              share: float = 0.05) -> QualityModel:
     """Fit both views on labelled rows and on each other's confident labels for all unlabelled ones.
 
     In every round each view labels the rows it is surest about, a further ``share`` of all of them.
-    Rows that are ``held`` back serve for calibration alone.
+    Rows that are ``held`` back decide which labels are passed on, and serve for calibration.
     """
     width = x.shape[1]
     moments = _added_up(unlabelled, lambda x: np.concatenate([[len(x)], x.sum(axis=0), (x ** 2).sum(axis=0)]),
@@ -208,14 +217,15 @@ def co_train(x: np.ndarray, labels: np.ndarray, held: np.ndarray, unlabelled: Da
     if moments[0] and len(y):
         weight = min(1.0, UNLABELLED_WEIGHT * len(y) / moments[0])
         for turn in range(1, rounds + 1):
-            models = _taught(models, known, y, unlabelled, share * turn, weight)
+            models = _taught(models, known, y, _views(x[held]), labels[held], unlabelled, share * turn, weight)
     logits = np.column_stack([m.logit(v) for m, v in zip(models, _views(x[held]))])
     joint = untrained(len(logits), logits.sum(axis=0), (logits ** 2).sum(axis=0))
     return QualityModel(*models, fit_logistic(joint, logits, labels[held].astype(float), 0.1))
 
 
-def _taught(models: list[Logistic], known: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: DataFrame,
-            share: float, weight: float) -> list[Logistic]:
+def _taught(models: list[Logistic], known: tuple[np.ndarray, np.ndarray], y: np.ndarray,
+            held: tuple[np.ndarray, np.ndarray], held_y: np.ndarray, unlabelled: DataFrame, share: float,
+            weight: float) -> list[Logistic]:
     """Both views after one exchange of labels."""
     teachers = list(models)
 
@@ -224,7 +234,9 @@ def _taught(models: list[Logistic], known: tuple[np.ndarray, np.ndarray], y: np.
                                for m, v in zip(teachers, _views(x))])
 
     counts = _added_up(unlabelled, classes, 2 * CLASSES).reshape(2, CLASSES)
-    handed = [handed_on(c, share, y.mean()) for c in counts]
+    logits = [m.logit(v) for m, v in zip(teachers, held)]
+    handed = [trusted(handed_on(c, share, y.mean()), own, other, held_y)
+              for c, own, other in zip(counts, logits, logits[::-1])]
     sizes = [len(m.weights) * (len(m.weights) + 1) for m in models]
     for _ in range(8):
         def learnt(x: np.ndarray, models: list[Logistic] = models) -> np.ndarray:

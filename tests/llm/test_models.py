@@ -130,3 +130,11 @@ def test_equal_documents_share_the_weight_of_those_handed_on():
     handed = quality.handed_on(counts, share=0.1, good=0.5)
     labels, weights = handed.labels(np.array([-25.0, 0.0, 25.0]))
     assert labels.tolist() == [0, 0, 1] and np.allclose(weights, [50 / 500, 0, 50 / 400])
+
+
+def test_a_view_passes_on_no_labels_that_the_other_knows_better():
+    y = np.array([0, 0, 1, 1])
+    handed, right = quality.Handed(-2, 2, 1.0, 1.0), np.array([-9.0, -9.0, 9.0, 9.0])
+    weak = np.array([-3.0, 3.0, 3.0, 0.0])  # sure of a bad document that it is good
+    assert quality.trusted(handed, weak, right, y) == handed._replace(high_weight=0)
+    assert quality.trusted(handed, right, weak, y) == handed
