@@ -235,9 +235,18 @@ def filtered_results(main: DataFrame, targets: Sequence[int] = (), comparators:
     return rows.select("database_id", *MODEL, "rr", "ci95_lb", "ci95_ub", "p", "calibrated_p")
 
 
-def merge_site_results(tables: Sequence[DataFrame]) -> DataFrame:
-    """One result table stacked across databases (columns matched by name), duplicates dropped."""
+def merge_site_results(tables: Sequence[DataFrame], site: str = "database_id", uploaded: str | None = None) -> DataFrame:
+    """One result table stacked across databases, duplicates dropped.
+
+    Columns are matched by name; where an export lacks one, its rows have null there.  With ``uploaded``, a
+    column that tells when an export was sent, only the newest upload of each database counts, so a row that
+    a site has withdrawn or corrected doesn't stay.  An upload without a time is older than all others.
+    """
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
+    if uploaded:
+        newest = out.groupBy(F.col(site).alias("_site")).agg(F.max(uploaded).alias("_newest"))
+        out = out.join(newest, F.col(site).eqNullSafe(F.col("_site")) & F.col(uploaded).eqNullSafe(F.col("_newest")),
+                       "left_semi")
     return out.distinct()
