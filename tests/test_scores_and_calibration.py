@@ -68,6 +68,15 @@ def test_all_fits_of_all_comparisons_reach_their_optimum(spark):
             assert abs(slope + 0.01 * np.sign(weight)) < 1e-3 if weight else abs(slope) < 0.011
 
 
+def test_sums_of_many_tasks_reach_the_driver_as_one_per_comparison(spark):
+    person = [np.array(v, t).tobytes() for v, t in (([1], np.uint8), ([0], np.uint8), ([1], np.int32), ([0], np.int32))]
+    blocks = spark.createDataFrame([(i % 2, *map(bytearray, person)) for i in range(40)], propensity.BLOCKS).repartition(20)
+    weights, none = [np.zeros((2, 1))] * 2, [np.array([propensity.NO_FOLD], np.uint8)] * 2
+    rows = propensity._added(blocks, weights, none, 20).collect()
+    assert sorted(r.comparison for r in rows) == [0, 1]
+    assert all(np.allclose(np.frombuffer(r.sums), [20 * math.log(2), -10, -10]) for r in rows)
+
+
 def test_trimming_keeps_the_middle_scores(spark):
     scores = spark.createDataFrame([(1, 2, i, i % 2, i / 101) for i in range(1, 101)],
                                    f"{PAIR}, subject_id long, treatment int, propensity_score double")
@@ -104,6 +113,18 @@ def test_subgroup_ratio_is_the_ratio_of_both_fits(spark):
     assert (row.target_subgroup_subjects, row.comparator_other_subjects) == (50, 50)
 
 
+def test_subgroup_ratio_from_counts_by_day(spark):
+    rng = random.Random(6)
+    people = [(1, 2, 3, i, i % 2, rng.randint(1, 50), int(rng.random() < 0.5), int(i % 4 < 2)) for i in range(200)]
+    population = spark.createDataFrame([p[:7] for p in people], f"{MODEL}, subject_id long, treatment int, "
+                                       "survival_time int, outcome_count int")
+    levels = spark.createDataFrame([(1, 2, p[3], p[7]) for p in people], f"{PAIR}, subject_id long, level int")
+    by_day = spark.createDataFrame([(*p[:3], p[7], p[4], p[5], 1, p[6]) for p in people],
+                                   f"{MODEL}, stratum_id long, treatment int, time int, n long, d long")
+    assert (E.subgroup_interactions(by_day, None, "older").first().asDict()
+            == pytest.approx(E.subgroup_interactions(population, levels, "older").first().asDict()))
+
+
 @pytest.fixture(scope="module")
 def biased(spark):
     """Estimates that are 0.3 too high on the log scale, of controls with true ratios 1, 2 and 4."""
