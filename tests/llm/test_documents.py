@@ -199,6 +199,18 @@ def test_edited_text_takes_its_end_from_the_next_document(docs):
         assert rows[key].next_hashes == [x.hash for x in rows[following].fingerprint]
 
 
+def test_next_document_is_found_across_groups_and_texts_move_once(docs, monkeypatch):
+    monkeypatch.setattr(winnowing, "NEIGHBOURS", 3)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    paired = winnowing.with_next_text(texts, "doc_id")
+    own = {r.doc_id: r["_text"] for r in texts.collect()}
+    order = sorted(own, reverse=True)
+    assert sorted(map(tuple, paired.collect())) == sorted(
+        (key, own[key], own[following]) for key, following in zip(order, order[1:] + order[:1]))
+    plan = winnowing.edited_fingerprints(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_mix_comes_near_its_targets_and_is_repeatable(docs, empty):
     taken = mixing.words_taken(docs, block=16).collect()
     sizes = {r.doc_id: len(WORD.findall(r.text or "")) for r in docs.collect()}
